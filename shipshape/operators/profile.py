@@ -103,24 +103,35 @@ def distinct_counts(df: DataFrame) -> DataFrame:
 
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """column_name and n_unique_approx, a HyperLogLog++ estimate of the distinct
-    present values with relative standard deviation ``rsd``."""
+    present values with relative standard deviation ``rsd``.
+
+    Each value is hashed in its own type (so numbers equal in value hash
+    alike), the hashes of all columns are unpivoted into one column, and one
+    sketch per column is built by a grouped aggregation, which keeps a single
+    sketch buffer per group however many columns the table has.
+    """
     _check_flat(df)
+    spark = df.sparkSession
     fields = df.schema.fields
-    agg = df.agg(
-        *[
-            F.approx_count_distinct(nan_to_null(col(f.name), f.dataType), rsd).alias(f"d{i}")
-            for i, f in enumerate(fields)
-        ]
+    pairs = []
+    for i, f in enumerate(fields):
+        v = nan_to_null(col(f.name), f.dataType)
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            v = v + F.lit(0.0)
+        pairs.append(F.struct(F.lit(i).alias("position"), F.when(v.isNotNull(), F.xxhash64(v)).alias("h")))
+    sketches = df.select(_long(pairs)).groupBy("position").agg(
+        F.approx_count_distinct("h", rsd).alias("n_unique_approx")
+    )
+    names = spark.createDataFrame(
+        [(i, f.name) for i, f in enumerate(fields)], "position int, column_name string"
+    )
+    # One row per column of the input schema.
+    return (
+        names.join(F.broadcast(sketches), "position", "left")
+        .select("position", "column_name", F.coalesce("n_unique_approx", F.lit(0)).alias("n_unique_approx"))
+        .orderBy("position")
+        .drop("position")
     )
-    rows = [
-        F.struct(
-            F.lit(i).alias("position"),
-            F.lit(f.name).alias("column_name"),
-            F.col(f"d{i}").alias("n_unique_approx"),
-        )
-        for i, f in enumerate(fields)
-    ]
-    return agg.select(_long(rows)).orderBy("position").drop("position")
 
 
 def incomplete_columns(df: DataFrame) -> DataFrame:
