@@ -300,3 +300,54 @@ TOP_VOYAGES_SQL = """
 SELECT voyage_id, count(*) AS est_count FROM manifest
 GROUP BY voyage_id ORDER BY est_count DESC, voyage_id LIMIT 10
 """
+
+_TEXT_SUMMARY = """
+  SELECT '{c}' AS column_name, count(v) AS count, count(DISTINCT v) AS n_unique,
+    (SELECT v2 FROM (SELECT {v} AS v2 FROM {t}) WHERE v2 IS NOT NULL
+     GROUP BY v2 ORDER BY count(*) DESC, v2 LIMIT 1) AS top,
+    (SELECT max(c) FROM (SELECT count(*) AS c FROM (SELECT {v} AS v3 FROM {t}) WHERE v3 IS NOT NULL GROUP BY v3)) AS freq
+  FROM (SELECT {v} AS v FROM {t})
+"""
+
+_TS_TEXT = (
+    "CASE WHEN {c} IS NOT NULL THEN strftime({c}, '%Y-%m-%d %H:%M:%S') || "
+    "CASE WHEN epoch_us({c}) % 1000000 <> 0 THEN '.' || lpad(CAST(epoch_us({c}) % 1000000 AS VARCHAR), 6, '0') ELSE '' END END"
+)
+
+
+def _describe_all_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    parts = []
+    for pos, (c, kind) in enumerate(columns):
+        if kind == "number":
+            num = _NUMERIC_SUMMARY.format(c=c, t=table)
+            parts.append(
+                f"SELECT {pos} AS position, column_name, count, CAST(NULL AS BIGINT) AS n_unique, "
+                f"CAST(NULL AS VARCHAR) AS top, CAST(NULL AS BIGINT) AS freq, mean, std, min, p25, p50, p75, max FROM ({num})"
+            )
+        else:
+            v = _TS_TEXT.format(c=c) if kind == "time" else c
+            txt = _TEXT_SUMMARY.format(c=c, t=table, v=v)
+            parts.append(
+                f"SELECT {pos} AS position, column_name, count, n_unique, top, freq, "
+                "CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS std, CAST(NULL AS DOUBLE) AS min, "
+                "CAST(NULL AS DOUBLE) AS p25, CAST(NULL AS DOUBLE) AS p50, CAST(NULL AS DOUBLE) AS p75, "
+                f"CAST(NULL AS DOUBLE) AS max FROM ({txt})"
+            )
+    body = "\nUNION ALL\n".join(parts)
+    return (
+        "SELECT column_name, CAST(count AS BIGINT) AS count, CAST(n_unique AS BIGINT) AS n_unique, top, "
+        f"CAST(freq AS BIGINT) AS freq, mean, std, min, p25, p50, p75, max FROM ({body}) ORDER BY position"
+    )
+
+
+_MANIFEST_KINDS = [
+    ("passenger_id", "number"), ("voyage_id", "number"), ("survived", "number"), ("pclass", "number"),
+    ("name", "text"), ("sex", "text"), ("age", "number"), ("sibsp", "number"), ("parch", "number"),
+    ("ticket", "text"), ("fare", "number"), ("cabin", "text"), ("embarked", "text"),
+    ("boarded_at", "time"), ("recorded_at", "time"),
+]
+
+DESCRIBE_ALL_SQL = _describe_all_sql("manifest", _MANIFEST_KINDS)
+HOLDOUT_DESCRIBE_ALL_SQL = _describe_all_sql(
+    "manifest_holdout", [k for k in _MANIFEST_KINDS if k[0] != "survived"]
+)

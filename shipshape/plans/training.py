@@ -331,3 +331,80 @@ def score_holdout(spark: SparkSession, data_dir: str, out_path: str | None = Non
         out_path = new_work_path(spark, "holdout_predictions")
     write_csv(scored, out_path)
     return spark.read.csv(out_path, header=True, schema="passenger_id bigint, survived bigint")
+
+
+# --- The same results in DuckDB SQL over views named like the tables. ---
+
+_PORT_MODE = (
+    "(SELECT embarked FROM manifest WHERE embarked IS NOT NULL "
+    "GROUP BY embarked ORDER BY count(*) DESC, embarked LIMIT 1)"
+)
+_AGE_MEAN = "(SELECT avg(CASE WHEN NOT isnan(age) THEN age END) FROM manifest)"
+_FILLED_AGE = f"CASE WHEN age IS NULL OR isnan(age) THEN {_AGE_MEAN} ELSE age END"
+
+FILL_PORTS_SQL = f"""
+SELECT passenger_id, recorded_at, coalesce(embarked, {_PORT_MODE}) AS embarked FROM manifest
+"""
+
+FILL_AGES_SQL = f"""
+SELECT passenger_id, recorded_at, {_FILLED_AGE} AS age FROM manifest
+"""
+
+CLEAN_MANIFEST_SQL = f"""
+SELECT passenger_id, voyage_id, survived, pclass, name, sex, {_FILLED_AGE} AS age, sibsp, parch,
+  ticket, fare, coalesce(embarked, {_PORT_MODE}) AS embarked, boarded_at, recorded_at
+FROM manifest
+"""
+
+MISSING_AFTER_CLEANING_SQL = f"""
+WITH cleaned AS ({CLEAN_MANIFEST_SQL}),
+c AS (
+  SELECT count(*) AS n,
+    count(*) FILTER (WHERE passenger_id IS NULL) AS passenger_id,
+    count(*) FILTER (WHERE voyage_id IS NULL) AS voyage_id,
+    count(*) FILTER (WHERE survived IS NULL) AS survived,
+    count(*) FILTER (WHERE pclass IS NULL) AS pclass,
+    count(*) FILTER (WHERE name IS NULL) AS name,
+    count(*) FILTER (WHERE sex IS NULL) AS sex,
+    count(*) FILTER (WHERE age IS NULL OR isnan(age)) AS age,
+    count(*) FILTER (WHERE sibsp IS NULL) AS sibsp,
+    count(*) FILTER (WHERE parch IS NULL) AS parch,
+    count(*) FILTER (WHERE ticket IS NULL) AS ticket,
+    count(*) FILTER (WHERE fare IS NULL OR isnan(fare)) AS fare,
+    count(*) FILTER (WHERE embarked IS NULL) AS embarked,
+    count(*) FILTER (WHERE boarded_at IS NULL) AS boarded_at,
+    count(*) FILTER (WHERE recorded_at IS NULL) AS recorded_at
+  FROM cleaned)
+SELECT column_name, CAST(missing_count AS BIGINT) AS missing_count,
+  CASE WHEN n = 0 THEN NULL
+       ELSE round_even(CAST(missing_count AS DOUBLE) / n * CAST(1e4 AS DOUBLE), 0) / CAST(1e4 AS DOUBLE) + 0.0
+  END AS missing_rate
+FROM c UNPIVOT (missing_count FOR column_name IN (
+  passenger_id, voyage_id, survived, pclass, name, sex, age, sibsp, parch,
+  ticket, fare, embarked, boarded_at, recorded_at))
+"""
+
+_LEVELS = (
+    "(SELECT CAST(row_number() OVER (ORDER BY v) - 1 AS INTEGER) AS code, v AS level "
+    "FROM (SELECT DISTINCT {c} AS v FROM manifest WHERE {c} IS NOT NULL))"
+)
+
+SEX_LEVELS_SQL = f"""
+SELECT code, level FROM {_LEVELS.format(c="sex")} ORDER BY code
+"""
+
+HOLDOUT_CODES_SQL = f"""
+SELECT h.passenger_id, h.recorded_at,
+  CAST(coalesce(s.code, -1) AS INTEGER) AS sex_code,
+  CAST(coalesce(e.code, -1) AS INTEGER) AS embarked_code
+FROM manifest_holdout h
+LEFT JOIN {_LEVELS.format(c="sex")} s ON h.sex = s.level
+LEFT JOIN {_LEVELS.format(c="embarked")} e ON h.embarked = e.level
+"""
+
+ENCODE_FEATURES_SQL = f"""
+SELECT m.passenger_id, m.recorded_at, {_FILLED_AGE} AS age,
+  CAST(coalesce(s.code, -1) AS INTEGER) AS sex_code, m.survived AS label
+FROM manifest m LEFT JOIN {_LEVELS.format(c="sex")} s ON m.sex = s.level
+WHERE m.survived IS NOT NULL
+"""

@@ -28,7 +28,7 @@ INTEGER_PATTERN = r"^-?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 BOOLEAN_TEXTS = ("True", "False", "TRUE", "FALSE", "true", "false")
 
-# A table of bad-header files at most this long is broadcast to the lines.
+# A table of file headers at most this long is broadcast to the lines.
 BROADCAST_FILES = 1_000_000
 
 
@@ -113,30 +113,54 @@ def parse_lines(
     Returns (records, quarantine). Records carry the file and line number and
     the typed fields; the quarantine carries the raw line and a reason.
     """
-    spark = lines.sparkSession
-    expected = ",".join(header)
     n = len(header)
-    f_name, f_no, f_line = col(file_col), col(line_no_col), col(line_col)
-    # Per file: whether its header is the expected one. Two-phase, so a file
-    # holding a large share of the lines still costs one partial row per task.
-    per_file = lines.groupBy(f_name.alias("__file")).agg(
-        F.max(F.when(f_no == 1, f_line)).alias("__header"),
-        F.max((f_no == 1).cast("int")).alias("__has_header"),
-    )
-    bad_files = per_file.where(
-        (F.col("__has_header") == 0) | (F.col("__header") != F.lit(expected))
-    ).select(
-        "__file",
-        F.when(F.col("__has_header") == 0, F.lit("file has no header line"))
-        .otherwise(F.lit("file header differs from the expected header"))
-        .alias("__file_problem"),
+    f_no = col(line_no_col)
+    # One status row per file that has a header line; files without one are
+    # missing from it and their lines are quarantined.
+    status = header_status(lines.where(f_no == 1), header, file_col, line_col)
+    return parse_with_headers(lines.where(f_no > 1), status, n, fields, file_col, line_no_col, line_col)
+
+
+def header_status(lines: DataFrame, header: Sequence[str], file_col: str = "file_name", line_col: str = "line") -> DataFrame:
+    """(__file, __file_problem) of header lines: NULL problem for a header
+    equal to ``header``."""
+    expected = ",".join(header)
+    return lines.select(
+        col(file_col).alias("__file"),
+        F.when(col(line_col) != F.lit(expected), F.lit("file header differs from the expected header")).alias(
+            "__file_problem"
+        ),
     )
-    bad_files = bad_files.persist()
-    if bad_files.count() <= BROADCAST_FILES:
-        bad_files = F.broadcast(bad_files)
-    body = lines.where(f_no > 1)
-    tagged = body.join(bad_files, f_name == F.col("__file"), "left")
+
+
+def parse_with_headers(
+    body: DataFrame,
+    status: DataFrame,
+    n: int,
+    fields: Sequence[tuple[str, str]],
+    file_col: str = "file_name",
+    line_no_col: str = "line_no",
+    line_col: str = "line",
+    keep_unknown: bool = False,
+):
+    """Parse record lines given a (__file, __file_problem) table of files.
+
+    Lines of files missing from ``status`` are quarantined, or returned as a
+    third table of pending lines with ``keep_unknown``.
+    """
+    f_name, f_no, f_line = col(file_col), col(line_no_col), col(line_col)
+    status = status.select("__file", "__file_problem", F.lit(True).alias("__known")).persist()
+    if status.count() <= BROADCAST_FILES:
+        status = F.broadcast(status)
+    tagged = body.join(status, f_name == F.col("__file"), "left")
+    if keep_unknown:
+        pending = tagged.where(F.col("__known").isNull()).select(
+            f_name.alias(file_col), f_no.alias(line_no_col), f_line.alias(line_col)
+        )
+        tagged = tagged.where(F.col("__known").isNotNull())
     problem = F.coalesce(F.col("__file_problem"), line_problem(f_line, n))
+    if not keep_unknown:
+        problem = F.when(F.col("__known").isNull(), F.lit("file has no header line")).otherwise(problem)
     tagged = tagged.withColumn("__problem", problem)
     values = field_values(f_line, n)
     records = tagged.where(F.col("__problem").isNull()).select(
@@ -147,6 +171,8 @@ def parse_lines(
     quarantine = tagged.where(F.col("__problem").isNotNull()).select(
         f_name.alias(file_col), f_no.alias(line_no_col), f_line.alias(line_col), F.col("__problem").alias("reason")
     )
+    if keep_unknown:
+        return records, quarantine, pending
     return records, quarantine
 
 
