@@ -239,7 +239,10 @@ def fit_tree(
     nodes = {"": Node("", tuple(counts))}
     grower = _Grower(spark, rows, k, len(classes), max_depth, min_samples_leaf, max_leaf_nodes, nodes)
     grower.grow()
-    rows.unpersist()
+    grower.release()
+    # Children searched ahead for a node that best-first never split are not
+    # part of the tree.
+    nodes = {p: n for p, n in nodes.items() if all(nodes[p[:i]].expanded for i in range(len(p)))}
     params = {"max_depth": max_depth, "min_samples_leaf": min_samples_leaf, "max_leaf_nodes": max_leaf_nodes}
     return TreeModel(features, list(classes), nodes, n_train, params)
 
@@ -315,6 +318,11 @@ class _Grower:
                 best.expanded = True
                 n_leaves += 1
 
+    def release(self) -> None:
+        for df in [*self.garbage, self.rows]:
+            df.unpersist()
+        self.garbage = []
+
     def _is_open(self, n: Node) -> bool:
         return (not n.expanded) and n.searched and n.split is not None and self._reachable(n)
 

@@ -46,7 +46,7 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
 def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int, only_last: bool = False) -> DataFrame:
     """Rows that batches before ``batch_id`` wrote to ``path``."""
     try:
-        df = spark.read.parquet(path)
+        df = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
     except AnalysisException:
         # No earlier batch has written this table yet.
         return spark.createDataFrame([], schema)
@@ -91,9 +91,12 @@ def run_ingest(lines: DataFrame, work_dir: str) -> None:
     run_until_caught_up(query)
 
 
+_RECORDS_SCHEMA = "file_name string, line_no bigint, " + ", ".join(f"{n} {t}" for n, t in MANIFEST_FIELDS)
+
+
 def ingested_records(spark: SparkSession, work_dir: str) -> DataFrame:
     """Every typed record ingested so far."""
-    return spark.read.parquet(f"{work_dir}/records").drop("batch_id")
+    return _earlier(spark, f"{work_dir}/records", _RECORDS_SCHEMA, 2**62)
 
 
 def stream_load_manifest_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
