@@ -54,6 +54,12 @@ def survival_by_voyage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def survival_by_voyage_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival count and rate per (voyage, class): the per-sailing breakdown
+    of the class rates, over a key where one voyage holds a large share."""
+    return rates.rate_by_group(manifest(spark, data_dir), ["voyage_id", "pclass"], "survived")
+
+
 def survival_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival count and rate per ten-year age band, empty bands kept."""
     return rates.rate_by_bin(manifest(spark, data_dir), "age", AGE_EDGES, "survived")
@@ -102,6 +108,13 @@ SELECT voyage_id, count(*) AS n_records, count(survived) AS total,
 FROM manifest GROUP BY voyage_id ORDER BY voyage_id
 """
 
+SURVIVAL_BY_VOYAGE_CLASS_SQL = f"""
+SELECT voyage_id, pclass, count(survived) AS total,
+  CAST(coalesce(sum(survived), 0) AS BIGINT) AS positives, {_RATE} AS rate
+FROM manifest WHERE voyage_id IS NOT NULL AND pclass IS NOT NULL
+GROUP BY voyage_id, pclass ORDER BY voyage_id, pclass
+"""
+
 SURVIVAL_BY_AGE_BAND_SQL = f"""
 WITH bands AS (
   SELECT CAST(i AS INTEGER) AS bin_index, CAST(i * 10 AS VARCHAR) || '-' || CAST(i * 10 + 10 AS VARCHAR) AS bin_label

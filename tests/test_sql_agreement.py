@@ -31,6 +31,7 @@ CASES = [
     (mr.survival_by_sex_class, mr.SURVIVAL_BY_SEX_CLASS_SQL, True),
     (mr.survival_by_port_class, mr.SURVIVAL_BY_PORT_CLASS_SQL, True),
     (mr.survival_by_voyage, mr.SURVIVAL_BY_VOYAGE_SQL, False),
+    (mr.survival_by_voyage_class, mr.SURVIVAL_BY_VOYAGE_CLASS_SQL, True),
     (mr.survival_by_age_band, mr.SURVIVAL_BY_AGE_BAND_SQL, True),
     (mr.survival_by_fare_band, mr.SURVIVAL_BY_FARE_BAND_SQL, True),
     (mr.age_bands, mr.AGE_BANDS_SQL, False),
