@@ -52,6 +52,15 @@ from shipshape.sources.tables import checkpoint_or_persist
 EXPRESSION_NODES = 4096
 # The routed training rows are checkpointed every this many rounds.
 CHECKPOINT_EVERY = 4
+# Above this many weighted training rows, the running counts of a node and
+# feature are computed over value ranges instead of one window.
+WINDOW_VALUES = 1_000_000
+RANGE_BUCKETS = 256
+RANGE_ACCURACY = 20_000
+# Most label values a classification tree accepts.
+MAX_CLASSES = 1000
+# Per-round tables with at most this many rows are broadcast.
+BROADCAST_NODES = 1_000_000
 
 
 @dataclass
@@ -200,6 +209,7 @@ def fit_tree(
     min_samples_leaf: int = 1,
     max_leaf_nodes: int | None = None,
     classes: Sequence[int] | None = None,
+    window_values: int = WINDOW_VALUES,
 ) -> TreeModel:
     """Fit a Gini tree on the numeric ``features`` to predict ``label``.
 
@@ -218,14 +228,17 @@ def fit_tree(
     check = rows.agg(
         F.count_if(F.greatest(*[F.col(f"f{i}").isNull() for i in range(k)], F.col("y").isNull())).alias("bad"),
         F.sum("w").alias("n"),
-        F.collect_set("y").alias("labels"),
+        F.count_distinct("y").alias("n_labels"),
+        F.count(F.lit(1)).alias("distinct_rows"),
     ).collect()[0]
     if check["bad"]:
         raise ValueError("training rows hold a missing feature or label value")
     n_train = int(check["n"] or 0)
     if n_train == 0:
         raise ValueError("no training rows")
-    labels = sorted(check["labels"])
+    if check["n_labels"] > MAX_CLASSES:
+        raise ValueError(f"{check['n_labels']} label values: a classification label needs at most {MAX_CLASSES}")
+    labels = sorted(r["y"] for r in rows.select("y").distinct().collect())
     classes = sorted(classes) if classes is not None else labels
     unknown = set(labels) - set(classes)
     if unknown:
@@ -238,6 +251,7 @@ def fit_tree(
         counts[r["yk"]] = int(r["c"])
     nodes = {"": Node("", tuple(counts))}
     grower = _Grower(spark, rows, k, len(classes), max_depth, min_samples_leaf, max_leaf_nodes, nodes)
+    grower.bucketed = check["distinct_rows"] > window_values
     grower.grow()
     grower.release()
     # Children searched ahead for a node that best-first never split are not
@@ -259,6 +273,7 @@ class _Grower:
         self.nodes = nodes
         self.rounds = 0
         self.garbage: list[DataFrame] = []
+        self.bucketed = False
 
     # A node may be searched for a split only if it could be split at all.
     def splittable(self, node: Node) -> bool:
@@ -370,6 +385,53 @@ class _Grower:
             self.rows = routed.persist()
         self.garbage.append(old)
 
+    def running_counts(self, per_value: DataFrame, n_nodes: int) -> DataFrame:
+        """(node, fi, x, nx, l_k): per distinct value, the next larger value
+        and the class counts of the rows at or below it.
+
+        Small inputs use one window per (node, feature). Large ones split
+        each (node, feature) into value ranges at sketched quantiles: running
+        counts within a range, plus the totals of the ranges before it, so
+        no task holds all values of a feature.
+        """
+        classes = range(self.n_classes)
+        if not self.bucketed:
+            window = "PARTITION BY node, fi ORDER BY x"
+            running = f"({window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+            return per_value.selectExpr(
+                "node", "fi", "x", f"lead(x) OVER ({window}) AS nx",
+                *[f"sum(c{c}) OVER {running} AS l{c}" for c in classes],
+            )
+        grid = ", ".join(str(i / RANGE_BUCKETS) for i in range(1, RANGE_BUCKETS))
+        bounds = per_value.groupBy("node", "fi").agg(
+            F.expr(f"percentile_approx(x, array({grid}), {RANGE_ACCURACY}) AS bounds")
+        )
+        # One row of bounds per searched node and feature.
+        if n_nodes * self.k <= BROADCAST_NODES:
+            bounds = F.broadcast(bounds)
+        ranged = per_value.join(bounds, ["node", "fi"]).selectExpr(
+            "*", "size(filter(bounds, t -> t < x)) AS b"
+        ).drop("bounds")
+        inner = "PARTITION BY node, fi, b ORDER BY x"
+        within = ranged.selectExpr(
+            "node", "fi", "b", "x", f"lead(x) OVER ({inner}) AS nx_in",
+            *[f"sum(c{c}) OVER ({inner} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS li{c}" for c in classes],
+        )
+        totals = ranged.groupBy("node", "fi", "b").agg(
+            F.min("x").alias("b_min"), *[F.sum(f"c{c}").alias(f"bc{c}") for c in classes]
+        )
+        outer = "PARTITION BY node, fi ORDER BY b"
+        offsets = totals.selectExpr(
+            "node", "fi", "b", f"lead(b_min) OVER ({outer}) AS next_min",
+            *[
+                f"coalesce(sum(bc{c}) OVER ({outer} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS o{c}"
+                for c in classes
+            ],
+        )
+        return within.join(offsets, ["node", "fi", "b"]).selectExpr(
+            "node", "fi", "x", "coalesce(nx_in, next_min) AS nx", *[f"li{c} + o{c} AS l{c}" for c in classes]
+        )
+
     def search(self, targets: list[Node]) -> None:
         """Find the best split of every node in ``targets`` in one query."""
         nk = self.n_classes
@@ -385,16 +447,8 @@ class _Grower:
         per_value = long.groupBy("node", "fi", "x").agg(
             *[F.expr(f"sum(CASE WHEN yk = {c} THEN w ELSE 0 END) AS c{c}") for c in classes]
         )
-        window = "PARTITION BY node, fi ORDER BY x"
-        running = f"({window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
-        cum = per_value.join(F.broadcast(info), F.col("node") == F.col("t_node")).selectExpr(
-            "node",
-            "fi",
-            "x",
-            f"lead(x) OVER ({window}) AS nx",
-            *[f"sum(c{c}) OVER {running} AS l{c}" for c in classes],
-            "t_n",
-            *[f"t_{c}" for c in classes],
+        cum = self.running_counts(per_value, len(targets)).join(
+            F.broadcast(info), F.col("node") == F.col("t_node")
         )
         n_l = " + ".join(f"l{c}" for c in classes)
         dec = "decimal(20,0)"

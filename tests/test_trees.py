@@ -176,3 +176,19 @@ def test_prune_at_exact_boundary(cells):
     assert pruning.prune(full, 0.01).node_count() == 7
     assert pruning.prune(full, 0.0099).node_count() == 9
     assert pruning.prune(full, 0.0).node_count() == 13
+
+
+def test_value_ranges_give_the_same_tree(spark, monkeypatch):
+    rnd = random.Random(11)
+    rows = [(float(rnd.randint(0, 300)), float(rnd.randint(0, 3)), rnd.randint(0, 1)) for _ in range(600)]
+    rows += [rows[0]] * 20
+    df = spark.createDataFrame(rows, "a double, b double, y int").repartition(4)
+    whole = tree.fit_tree(df, ["a", "b"], "y", max_depth=6)
+    monkeypatch.setattr(tree, "RANGE_BUCKETS", 8)
+    ranged = tree.fit_tree(df, ["a", "b"], "y", max_depth=6, window_values=0)
+
+    def table(m):
+        return {p: (n.counts, (n.split.feature, n.split.threshold) if n.expanded else None) for p, n in m.nodes.items()}
+
+    assert table(ranged) == table(whole)
+    assert table(whole) == brute_fit(rows, 2, 6)
