@@ -57,6 +57,10 @@ CHECKPOINT_EVERY = 4
 WINDOW_VALUES = 1_000_000
 RANGE_BUCKETS = 256
 RANGE_ACCURACY = 20_000
+# Up to this many splits are looked up in a literal map instead of a join,
+# and up to this many node paths are filtered with a literal set.
+LITERAL_SPLITS = 64
+LITERAL_NODES = 10_000
 # Most label values a classification tree accepts.
 MAX_CLASSES = 1000
 # Per-round tables with at most this many rows are broadcast.
@@ -359,15 +363,26 @@ class _Grower:
         The routed rows are kept in memory and on disk; every few rounds they
         are checkpointed to cut the lineage.
         """
-        splits = self.spark.createDataFrame(
-            [(p.path, p.split.feature, float(p.split.threshold)) for p in parents],
-            "s_node string, s_fi int, s_thr double",
-        )
         feats = ", ".join(f"f{i}" for i in range(self.k))
-        # One row per node split in this round: bounded by the model's size.
-        routed = self.rows.join(F.broadcast(splits), F.col("node") == F.col("s_node"), "left").selectExpr(
-            "CASE WHEN s_node IS NULL THEN node "
-            f"WHEN element_at(array({feats}), s_fi + 1) <= s_thr THEN concat(node, 'L') "
+        if len(parents) <= LITERAL_SPLITS:
+            # A handful of splits travel inside the expression itself.
+            entries = ", ".join(
+                f"'{p.path}', named_struct('fi', {p.split.feature}, 'thr', CAST('{float(p.split.threshold)!r}' AS DOUBLE))"
+                for p in parents
+            )
+            looked_up = self.rows.selectExpr("*", f"element_at(map({entries}), node) AS s")
+        else:
+            splits = self.spark.createDataFrame(
+                [(p.path, p.split.feature, float(p.split.threshold)) for p in parents],
+                "s_node string, s_fi int, s_thr double",
+            )
+            # One row per node split in this round: bounded by the model's size.
+            looked_up = self.rows.join(F.broadcast(splits), F.col("node") == F.col("s_node"), "left").selectExpr(
+                "*", "CASE WHEN s_node IS NOT NULL THEN named_struct('fi', s_fi, 'thr', s_thr) END AS s"
+            )
+        routed = looked_up.selectExpr(
+            "CASE WHEN s IS NULL THEN node "
+            f"WHEN element_at(array({feats}), s.fi + 1) <= s.thr THEN concat(node, 'L') "
             "ELSE concat(node, 'R') END AS node",
             *[f"f{i}" for i in range(self.k)],
             "y",
@@ -375,8 +390,11 @@ class _Grower:
             "w",
         )
         if dead:
-            gone = self.spark.createDataFrame([(d,) for d in dead], "node string")
-            routed = routed.join(F.broadcast(gone), "node", "left_anti")
+            if len(dead) <= LITERAL_NODES:
+                routed = routed.where(~F.col("node").isin(dead))
+            else:
+                gone = self.spark.createDataFrame([(d,) for d in dead], "node string")
+                routed = routed.join(F.broadcast(gone), "node", "left_anti")
         old = self.rows
         self.rounds += 1
         if self.rounds % CHECKPOINT_EVERY == 0:
@@ -401,6 +419,7 @@ class _Grower:
             return per_value.selectExpr(
                 "node", "fi", "x", f"lead(x) OVER ({window}) AS nx",
                 *[f"sum(c{c}) OVER {running} AS l{c}" for c in classes],
+                *[f"sum(c{c}) OVER (PARTITION BY node, fi) AS t_{c}" for c in classes],
             )
         grid = ", ".join(str(i / RANGE_BUCKETS) for i in range(1, RANGE_BUCKETS))
         bounds = per_value.groupBy("node", "fi").agg(
@@ -427,28 +446,31 @@ class _Grower:
                 f"coalesce(sum(bc{c}) OVER ({outer} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS o{c}"
                 for c in classes
             ],
+            *[f"sum(bc{c}) OVER (PARTITION BY node, fi) AS t_{c}" for c in classes],
         )
         return within.join(offsets, ["node", "fi", "b"]).selectExpr(
-            "node", "fi", "x", "coalesce(nx_in, next_min) AS nx", *[f"li{c} + o{c} AS l{c}" for c in classes]
+            "node", "fi", "x", "coalesce(nx_in, next_min) AS nx", *[f"li{c} + o{c} AS l{c}" for c in classes],
+            *[f"t_{c}" for c in classes],
         )
 
     def search(self, targets: list[Node]) -> None:
         """Find the best split of every node in ``targets`` in one query."""
         nk = self.n_classes
         classes = range(nk)
-        info = self.spark.createDataFrame(
-            [(t.path, t.n, *t.counts) for t in targets],
-            "t_node string, t_n bigint, " + ", ".join(f"t_{c} bigint" for c in classes),
-        )
-        # One row per searched node: bounded by the model's size.
-        rows = self.rows.join(F.broadcast(info.select(F.col("t_node").alias("node"))), "node", "left_semi")
+        paths = [t.path for t in targets]
+        if len(paths) <= LITERAL_NODES:
+            rows = self.rows.where(F.col("node").isin(paths))
+        else:
+            wanted = self.spark.createDataFrame([(p,) for p in paths], "node string")
+            # One row per searched node: bounded by the model's size.
+            rows = self.rows.join(F.broadcast(wanted), "node", "left_semi")
         pairs = ", ".join(f"struct({i} AS fi, f{i} AS x)" for i in range(self.k))
         long = rows.selectExpr("node", "yk", "w", f"inline(array({pairs}))")
         per_value = long.groupBy("node", "fi", "x").agg(
             *[F.expr(f"sum(CASE WHEN yk = {c} THEN w ELSE 0 END) AS c{c}") for c in classes]
         )
-        cum = self.running_counts(per_value, len(targets)).join(
-            F.broadcast(info), F.col("node") == F.col("t_node")
+        cum = self.running_counts(per_value, len(targets)).selectExpr(
+            "*", " + ".join(f"t_{c}" for c in classes) + " AS t_n"
         )
         n_l = " + ".join(f"l{c}" for c in classes)
         dec = "decimal(20,0)"
