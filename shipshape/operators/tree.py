@@ -624,8 +624,9 @@ def tree_report(
     )
     w = Window.partitionBy("node_path")
     totals = joined.withColumn("n_samples", F.sum("class_count").over(w))
-    sq = F.sum(F.col("class_count").cast("double") * F.col("class_count").cast("double")).over(w)
-    n = F.col("n_samples").cast("double")
+    # Integer numerator and denominator, one correctly rounded division.
+    sq = F.sum(F.col("class_count") * F.col("class_count")).over(w)
+    n2 = F.col("n_samples") * F.col("n_samples")
     majority = F.min_by("class_name", F.struct((-F.col("class_count")).alias("nc"), F.col("label"))).over(w)
     return totals.select(
         "node_path",
@@ -634,6 +635,6 @@ def tree_report(
         F.col("n_samples").cast("bigint").alias("n_samples"),
         "class_name",
         "class_count",
-        F.when(n > 0, F.lit(1.0) - sq / (n * n)).alias("gini"),
+        F.when(n2 > 0, (n2 - sq).cast("double") / n2.cast("double")).alias("gini"),
         majority.alias("majority_class"),
     ).orderBy("node_path", "class_name")
