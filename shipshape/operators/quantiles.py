@@ -115,7 +115,6 @@ def _narrow(spark, long: DataFrame, targets: list[dict]) -> None:
         p_lo = max(0.0, (t["k_lo"] - t["below"]) / span - margin)
         p_hi = min(1.0, (t["k_hi"] - t["below"]) / span + margin)
         probe_rows.append((t["ci"], t["qi"], p_lo, p_hi))
-    probes = spark.createDataFrame(probe_rows, "ci int, qi int, p_lo double, p_hi double")
     # percentile_approx needs constant percentages, so sketch a fine grid of
     # them per bracket and pick the grid points around each target.
     grid = [i / 1000 for i in range(1001)]
@@ -155,22 +154,45 @@ def _count_brackets(spark, long: DataFrame, targets: list[dict]) -> dict:
 
 
 def _select_ranks(spark, long: DataFrame, targets: list[dict]) -> dict:
-    """Exact values at ranks k_lo and k_hi inside each bracket."""
-    inside = _bracket_filter(spark, long, targets)
-    per_value = inside.groupBy("ci", "qi", "x").agg(
-        F.count("*").alias("c"),
-        F.first("below").alias("below"),
-        F.first("k_lo").alias("k_lo"),
-        F.first("k_hi").alias("k_hi"),
-    )
-    w = Window.partitionBy("ci", "qi").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = per_value.withColumn("upto", F.col("below") + F.sum("c").over(w))
-    res = ranked.groupBy("ci", "qi").agg(
-        F.min(F.when(F.col("upto") > F.col("k_lo"), F.col("x"))).alias("v_lo"),
-        F.min(F.when(F.col("upto") > F.col("k_hi"), F.col("x"))).alias("v_hi"),
-    )
+    """Exact values at ranks k_lo and k_hi inside each target's bracket.
+
+    Columns small enough to rank whole are ranked once for all their
+    quantiles; narrowed brackets are ranked one target at a time.
+    """
+    whole = [t for t in targets if t["lo"] is None and t["hi"] is None]
+    narrowed = [t for t in targets if not (t["lo"] is None and t["hi"] is None)]
     out = {}
-    for r in res.collect():
-        out[(r["ci"], r["qi"], "lo")] = r["v_lo"]
-        out[(r["ci"], r["qi"], "hi")] = r["v_hi"]
+    ranked_parts = []
+    if whole:
+        cis = sorted({t["ci"] for t in whole})
+        per_value = long.where(F.col("ci").isin(cis)).groupBy("ci", "x").agg(F.count("*").alias("c"))
+        w = Window.partitionBy("ci").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+        ranked = per_value.withColumn("upto", F.sum("c").over(w))
+        wanted = spark.createDataFrame(
+            [(t["ci"], t["qi"], t["k_lo"], t["k_hi"]) for t in whole], "ci int, qi int, k_lo long, k_hi long"
+        )
+        # One row per column and quantile.
+        ranked_parts.append(ranked.join(F.broadcast(wanted), "ci"))
+    if narrowed:
+        inside = _bracket_filter(spark, long, narrowed)
+        per_value = inside.groupBy("ci", "qi", "x").agg(
+            F.count("*").alias("c"),
+            F.first("below").alias("below"),
+            F.first("k_lo").alias("k_lo"),
+            F.first("k_hi").alias("k_hi"),
+        )
+        w = Window.partitionBy("ci", "qi").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+        ranked_parts.append(
+            per_value.withColumn("upto", F.col("below") + F.sum("c").over(w)).select(
+                "ci", "x", "c", "upto", "qi", "k_lo", "k_hi"
+            )
+        )
+    for ranked in ranked_parts:
+        res = ranked.groupBy("ci", "qi").agg(
+            F.min(F.when(F.col("upto") > F.col("k_lo"), F.col("x"))).alias("v_lo"),
+            F.min(F.when(F.col("upto") > F.col("k_hi"), F.col("x"))).alias("v_hi"),
+        )
+        for r in res.collect():
+            out[(r["ci"], r["qi"], "lo")] = r["v_lo"]
+            out[(r["ci"], r["qi"], "hi")] = r["v_hi"]
     return out

@@ -195,3 +195,25 @@ def test_describe_all_text_top_and_timestamps(spark):
     d = as_dict(profile.describe_all(df), "column_name")
     assert (d["s"]["count"], d["s"]["n_unique"], d["s"]["top"], d["s"]["freq"]) == (4, 2, "a", 2)
     assert (d["t"]["count"], d["t"]["n_unique"], d["t"]["top"], d["t"]["freq"]) == (3, 2, "2024-05-02 10:00:00", 2)
+
+
+def test_exact_quartiles_through_narrowed_brackets(spark, monkeypatch):
+    import random
+
+    from shipshape.operators import quantiles
+
+    rnd = random.Random(5)
+    values = [float(rnd.randint(0, 2000)) for _ in range(6000)] + [7.0] * 1500
+    df = spark.createDataFrame([(v, v * 3 - 1) for v in values], "a double, b double").repartition(4)
+    whole = quantiles.exact_quantiles(df, ["a", "b"], (0.25, 0.5, 0.75, 0.01))
+    monkeypatch.setattr(quantiles, "EXACT_LIMIT", 40)
+    monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", 200)
+    narrowed = quantiles.exact_quantiles(df, ["a", "b"], (0.25, 0.5, 0.75, 0.01))
+    ordered = sorted(values)
+    n = len(ordered)
+    for qi, q in enumerate((0.25, 0.5, 0.75, 0.01)):
+        pos = (n - 1) * q
+        lo, hi = ordered[math.floor(pos)], ordered[math.ceil(pos)]
+        want = lo + (hi - lo) * (pos - math.floor(pos))
+        assert whole[(0, qi)] == pytest.approx(want) and narrowed[(0, qi)] == pytest.approx(want)
+        assert narrowed[(1, qi)] == pytest.approx(want * 3 - 1)
