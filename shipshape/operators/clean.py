@@ -86,14 +86,17 @@ def category_levels(df: DataFrame, column: str) -> DataFrame:
 
 
 def encode_category(
-    df: DataFrame, column: str, levels: DataFrame, code_name: str | None = None
+    df: DataFrame, column: str, levels: DataFrame | None = None, code_name: str | None = None
 ) -> DataFrame:
     """Add (or replace ``column`` with) the code of each row's value.
 
     A missing value, or one absent from ``levels``, gets -1. ``levels`` is a
-    (code, level) table such as category_levels returns; it is broadcast when
-    it holds at most BROADCAST_LEVELS rows and joined by a shuffle otherwise.
+    (code, level) table such as category_levels returns (by default the
+    levels of ``df`` itself); it is broadcast when it holds at most
+    BROADCAST_LEVELS rows and joined by a shuffle otherwise.
     """
+    if levels is None:
+        levels = checkpoint_or_persist(category_levels(df, column))
     code_name = code_name or column
     n_levels = levels.count()
     lv = levels.select(F.col("level").alias("__level"), F.col("code").alias("__code"))

@@ -124,6 +124,15 @@ def prune(model: TreeModel, ccp_alpha: float) -> TreeModel:
     return pr.pruned_model()
 
 
+def fit_pruned_tree(
+    df: DataFrame, features: Sequence[str], label: str, ccp_alpha: float, **limits
+) -> TreeModel:
+    """Grow a tree (no limits unless given) and prune it at ``ccp_alpha``."""
+    from shipshape.operators.tree import fit_tree
+
+    return prune(fit_tree(df, features, label, **limits), ccp_alpha)
+
+
 def _ancestor_leaf(pruned: TreeModel, leaf: str) -> str:
     for i in range(len(leaf) + 1):
         p = leaf[:i]

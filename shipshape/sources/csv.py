@@ -210,12 +210,21 @@ def infer_schema_frame(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "position int, column_name string, dtype string")
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read headed, comma-separated UTF-8 files with inferred column types.
-
-    Values are read as text without trimming, missing-value tokens become
-    NULL, and each column's type is inferred by one aggregation. ``multiline``
-    allows quoted line breaks, at the cost of reading each file in one task.
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str | None = None,
+    multiline: bool = False,
+    row_id: str | None = None,
+) -> DataFrame:
+    """Read headed, comma-separated UTF-8 files.
+
+    Values are read as text without trimming and missing-value tokens become
+    NULL. Without ``schema`` each column's type is inferred by one
+    aggregation; with it the text is converted to the given types.
+    ``multiline`` allows quoted line breaks, at the cost of reading each file
+    in one task. ``row_id`` adds a column numbering the rows from 0 in file
+    order (files by path, then position within the file).
     """
     raw = (
         spark.read.option("header", True)
@@ -230,9 +239,55 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
-    texts = raw.select(*[null_tokens(col(c)).alias(c) for c in raw.columns])
-    types = infer_types(texts)
-    return texts.select(*[convert(col(c), t).alias(c) for c, t in types])
+    names = raw.columns
+    if row_id:
+        raw = _with_file_order(raw, row_id)
+    texts = raw.select(*[null_tokens(col(c)).alias(c) for c in names], *([col(row_id)] if row_id else []))
+    if schema is None:
+        types = infer_types(texts.select(*[col(c) for c in names]))
+    else:
+        struct = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+        types = [(f.name, f.dataType.simpleString()) for f in struct.fields]
+        if [n for n, _ in types] != names:
+            raise ValueError(f"schema names {[n for n, _ in types]} differ from the header {names}")
+    typed = [convert(col(c), t).alias(c) if t in ("bigint", "double", "boolean", "string") else col(c).cast(t).alias(c) for c, t in types]
+    return texts.select(*([col(row_id)] if row_id else []), *typed)
+
+
+def _with_file_order(df: DataFrame, name: str) -> DataFrame:
+    """Number rows from 0 in file order.
+
+    Rows of one file split are read in order and get consecutive ids within
+    their partition, so a row's number is its offset inside the split plus
+    the row counts of all splits before it (by file path, then split start).
+    The split sizes form a table with one row per split; the scan is cut from
+    its lineage first so that both passes see the same ids.
+    """
+    from shipshape.sources.tables import checkpoint_or_persist
+
+    tagged = checkpoint_or_persist(
+        df.select(
+            "*",
+            F.col("_metadata.file_path").alias("__path"),
+            F.col("_metadata.file_block_start").alias("__start"),
+            F.monotonically_increasing_id().alias("__mono"),
+        )
+    )
+    blocks = tagged.groupBy("__path", "__start").agg(
+        F.min("__mono").alias("__first"), F.count(F.lit(1)).alias("__rows")
+    )
+    from pyspark.sql import Window
+
+    ordered = Window.orderBy("__path", "__start").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per file split.
+    offsets = blocks.select(
+        "__path", "__start", "__first", F.coalesce(F.sum("__rows").over(ordered), F.lit(0)).alias("__offset")
+    )
+    return (
+        tagged.join(F.broadcast(offsets), ["__path", "__start"])
+        .withColumn(name, F.col("__offset") + F.col("__mono") - F.col("__first"))
+        .drop("__path", "__start", "__mono", "__first", "__offset")
+    )
 
 
 def _csv_ready(df: DataFrame) -> DataFrame:

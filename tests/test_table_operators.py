@@ -217,3 +217,14 @@ def test_exact_quartiles_through_narrowed_brackets(spark, monkeypatch):
         want = lo + (hi - lo) * (pos - math.floor(pos))
         assert whole[(0, qi)] == pytest.approx(want) and narrowed[(0, qi)] == pytest.approx(want)
         assert narrowed[(1, qi)] == pytest.approx(want * 3 - 1)
+
+
+def test_read_csv_with_schema_and_row_ids(spark, tmp_path):
+    folder = tmp_path / "many"
+    folder.mkdir()
+    # Made-up rows in two files.
+    (folder / "a.csv").write_text("k,v\n" + "".join(f"{i},x{i}\n" for i in range(5)))
+    (folder / "b.csv").write_text("k,v\n" + "".join(f"{i},y{i}\n" for i in range(5, 9)))
+    df = read_csv(spark, str(folder), schema="k bigint, v string", row_id="row_id")
+    got = [(r["row_id"], r["k"], r["v"]) for r in df.orderBy("row_id").collect()]
+    assert got == [(i, i, ("x" if i < 5 else "y") + str(i)) for i in range(9)]
