@@ -147,6 +147,7 @@ def alpha_sweep(
     test: DataFrame | None = None,
     test_label: str | None = None,
     test_features: Sequence[Column] | None = None,
+    test_weight: str | None = None,
 ) -> DataFrame:
     """step, ccp_alpha, node_count, train_accuracy and test_accuracy of the
     model pruned at each alpha.
@@ -178,7 +179,7 @@ def alpha_sweep(
             "step bigint, ccp_alpha double, node_count bigint, train_accuracy double, test_accuracy double",
         )
     spark = test.sparkSession
-    counts = leaf_class_counts(model, test, test_label, test_features)
+    counts = leaf_class_counts(model, test, test_label, test_features, test_weight)
     # One row per (step, leaf of the full tree): bounded by the model's size.
     maps = spark.createDataFrame(mapping, "step bigint, leaf string, prediction bigint")
     scores = (

@@ -561,20 +561,38 @@ def predict(
     ).drop("__route")
 
 
-def accuracy(model: TreeModel, df: DataFrame, label: str, feature_cols: Sequence[Column] | None = None) -> DataFrame:
-    """n_rows, n_correct and accuracy (NULL for no rows) of the model on df."""
+def accuracy(
+    model: TreeModel,
+    df: DataFrame,
+    label: str,
+    feature_cols: Sequence[Column] | None = None,
+    weight: str | None = None,
+) -> DataFrame:
+    """n_rows, n_correct and accuracy (NULL for no rows) of the model on df.
+
+    ``weight`` names a column of row multiplicities, for tables already
+    collapsed to distinct rows.
+    """
     scored = predict(model, df, feature_cols, "__leaf", "__pred")
+    w = col(weight) if weight else F.lit(1)
     return scored.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("__pred") == col(label)).alias("n_correct"),
+        F.coalesce(F.sum(w), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("__pred") == col(label), w).otherwise(F.lit(0))), F.lit(0)).cast("bigint").alias("n_correct"),
     ).select("n_rows", "n_correct", F.try_divide(F.col("n_correct").cast("double"), F.col("n_rows")).alias("accuracy"))
 
 
-def leaf_class_counts(model: TreeModel, df: DataFrame, label: str, feature_cols: Sequence[Column] | None = None) -> DataFrame:
+def leaf_class_counts(
+    model: TreeModel,
+    df: DataFrame,
+    label: str,
+    feature_cols: Sequence[Column] | None = None,
+    weight: str | None = None,
+) -> DataFrame:
     """(leaf, label, rows): how many rows of each class reach each leaf."""
     scored = predict(model, df, feature_cols, "__leaf", "__pred")
+    w = col(weight) if weight else F.lit(1)
     return scored.groupBy(F.col("__leaf").alias("leaf"), col(label).alias("label")).agg(
-        F.count(F.lit(1)).alias("rows")
+        F.sum(w).alias("rows")
     )
 
 

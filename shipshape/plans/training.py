@@ -190,13 +190,16 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _test_rows(spark, data_dir, enc: Encoding) -> DataFrame:
-    """Holdout rows with a confirmed outcome, features encoded for scoring.
+    """Holdout rows with a confirmed outcome, encoded for scoring, collapsed
+    to (passenger, features) with their multiplicity ``w``.
 
-    Both sides are keyed by passenger; the outcome side is first reduced to
-    one row per passenger, so the join never multiplies rows.
+    The collapse is a two-phase aggregation before the join, so a passenger
+    with many copies sends one row to the join; the outcome side holds one
+    row per passenger, so the join never multiplies rows.
     """
     h = enc.features(_holdout(spark, data_dir))
-    return h.join(confirmed_outcomes(spark, data_dir), "passenger_id")
+    collapsed = h.groupBy("passenger_id", "age", "sex_code").agg(F.count(F.lit(1)).alias("w"))
+    return collapsed.join(confirmed_outcomes(spark, data_dir), "passenger_id")
 
 
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +207,7 @@ def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     m_df = _manifest(spark, data_dir)
     enc = learn_encoding(m_df)
     model = fit_on(training_matrix(m_df, enc), **LIMITED)
-    return tree.accuracy(model, _test_rows(spark, data_dir, enc), "outcome", _feature_cols())
+    return tree.accuracy(model, _test_rows(spark, data_dir, enc), "outcome", _feature_cols(), weight="w")
 
 
 def prepare_and_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,7 +289,7 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     full = fit_on(train)
     alphas = [a for _, a, _ in _path_alphas(limited)]
     test = _test_rows(spark, data_dir, enc)
-    return pruning.alpha_sweep(full, alphas, test, "outcome", _feature_cols())
+    return pruning.alpha_sweep(full, alphas, test, "outcome", _feature_cols(), test_weight="w")
 
 
 def choose_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
