@@ -19,7 +19,7 @@ from shipshape.functions import nan_to_null
 from shipshape.operators import clean, pruning, tree
 from shipshape.operators.columns import drop_columns
 from shipshape.operators.profile import missing_values
-from shipshape.sources.tables import checkpoint_or_persist, read_table
+from shipshape.sources.tables import checkpoint_or_persist, new_work_path, read_table
 
 FEATURES = ("age", "sex")
 LABEL = "survived"
@@ -135,9 +135,12 @@ def clean_table(manifest: DataFrame) -> DataFrame:
     return drop_columns(filled, ["cabin"])
 
 
-def clean_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaning stage over the whole manifest, rows kept in table order."""
-    return clean_table(_manifest(spark, data_dir))
+def clean_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cleaning stage over the whole manifest, written as a Parquet table
+    below ``out_dir`` (a fresh shared folder by default) and read back."""
+    out_dir = out_dir or new_work_path(spark, "clean_manifest")
+    clean_table(_manifest(spark, data_dir)).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def missing_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,11 +213,14 @@ def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree.accuracy(model, _test_rows(spark, data_dir, enc), "outcome", _feature_cols(), weight="w")
 
 
-def prepare_and_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_and_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean, encode, fit the limited tree and report its training accuracy
-    with the fill values used."""
+    with the fill values used. The cleaned table, the sex levels and the node
+    table are kept below ``out_dir`` (a fresh shared folder by default)."""
     m_df = _manifest(spark, data_dir)
     result = train_pipeline(m_df)
+    out_dir = out_dir or new_work_path(spark, "prepare_and_train")
+    result.keep(out_dir)
     return spark.createDataFrame(
         [
             (
@@ -239,6 +245,13 @@ class TrainResult:
     age_fill: float | None
     embarked_fill: str | None
 
+    def keep(self, out_dir: str) -> None:
+        """Write the cleaned table, the levels and the node table."""
+        spark = self.cleaned.sparkSession
+        self.cleaned.write.mode("overwrite").parquet(f"{out_dir}/cleaned")
+        self.levels.write.mode("overwrite").parquet(f"{out_dir}/sex_levels")
+        self.model.to_frame(spark).write.mode("overwrite").parquet(f"{out_dir}/tree_nodes")
+
 
 def train_pipeline(manifest: DataFrame, **limits) -> TrainResult:
     """Fill embarked by its mode and age by its mean, drop cabin, encode sex,
@@ -329,8 +342,6 @@ def score_holdout(spark: SparkSession, data_dir: str, out_path: str | None = Non
         "passenger_id", F.col("prediction").alias("survived")
     )
     if out_path is None:
-        from shipshape.sources.tables import new_work_path
-
         out_path = new_work_path(spark, "holdout_predictions")
     write_csv(scored, out_path)
     return spark.read.csv(out_path, header=True, schema="passenger_id bigint, survived bigint")
