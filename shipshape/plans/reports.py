@@ -9,6 +9,7 @@ computed from it; profiles cover only the input's own columns.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -90,11 +91,16 @@ def profile_report(
             (bin_report, banded),
             ("correlation_matrix", corr),
         ]
-        out = []
-        for name, report in reports:
+        def write(item):
+            name, report = item
             path = f"{out_dir.rstrip('/')}/{name}.csv"
             write_csv(report, path, single_file=True)
-            out.append((name, _written_rows(spark, path)))
+            return name, _written_rows(spark, path)
+
+        # The five reports are independent jobs over the same persisted
+        # input; submitting them together lets the scheduler overlap them.
+        with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+            out = list(pool.map(write, reports))
     finally:
         data.unpersist()
     return spark.createDataFrame(out, "report string, n_rows bigint")
