@@ -149,7 +149,9 @@ def parse_with_headers(
     third table of pending lines with ``keep_unknown``.
     """
     f_name, f_no, f_line = col(file_col), col(line_no_col), col(line_col)
-    status = status.select("__file", "__file_problem", F.lit(True).alias("__known")).persist()
+    from shipshape.sources.tables import checkpoint_or_persist
+
+    status = checkpoint_or_persist(status.select("__file", "__file_problem", F.lit(True).alias("__known")))
     if status.count() <= BROADCAST_FILES:
         status = F.broadcast(status)
     tagged = body.join(status, f_name == F.col("__file"), "left")

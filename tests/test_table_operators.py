@@ -228,3 +228,23 @@ def test_read_csv_with_schema_and_row_ids(spark, tmp_path):
     df = read_csv(spark, str(folder), schema="k bigint, v string", row_id="row_id")
     got = [(r["row_id"], r["k"], r["v"]) for r in df.orderBy("row_id").collect()]
     assert got == [(i, i, ("x" if i < 5 else "y") + str(i)) for i in range(9)]
+
+
+def test_column_projections(edge):
+    from shipshape.operators.columns import drop_columns, round_columns, select_columns
+
+    picked = select_columns(edge, ["fare", "row_id"], rename={"fare": "price"})
+    assert picked.columns == ["price", "row_id"]
+    assert drop_columns(edge, ["cabin"]).columns == [c for c in edge.columns if c != "cabin"]
+    with pytest.raises(KeyError):
+        drop_columns(edge, ["no_such_column"])
+    rounded = round_columns(edge.select((F.col("fare") / 3).alias("x")), ["x"], 2)
+    assert sorted(r["x"] for r in rounded.collect())[:3] == [2.33, 2.67, 2.67]
+
+
+def test_bin_column_labels_and_edges(spark):
+    from shipshape.operators.rates import bin_column
+
+    df = spark.createDataFrame([(0.0,), (9.99,), (10.0,), (80.0,), (-1.0,), (float("nan"),), (None,)], "age double")
+    got = [(r["bin_index"], r["bin_label"]) for r in bin_column(df, "age", [0, 10, 80]).collect()]
+    assert got == [(0, "0-10"), (0, "0-10"), (1, "10-80"), (None, None), (None, None), (None, None), (None, None)]
