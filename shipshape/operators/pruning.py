@@ -107,6 +107,13 @@ def pruning_path(model: TreeModel, spark) -> DataFrame:
     return spark.createDataFrame(rows, "step bigint, ccp_alpha double, impurity double")
 
 
+def fit_pruning_path(df: DataFrame, features: Sequence[str], label: str, **limits) -> DataFrame:
+    """Fit a tree under ``limits`` and return its pruning path."""
+    from shipshape.operators.tree import fit_tree
+
+    return pruning_path(fit_tree(df, features, label, **limits), df.sparkSession)
+
+
 def prune(model: TreeModel, ccp_alpha: float) -> TreeModel:
     """Collapse weakest links while their effective alpha is <= ccp_alpha."""
     if ccp_alpha <= 0:

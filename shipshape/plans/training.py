@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipshape.functions import nan_to_null
+from shipshape.functions import is_numeric_type, nan_to_null
 from shipshape.operators import clean, pruning, tree
 from shipshape.operators.columns import drop_columns
 from shipshape.operators.profile import missing_values
@@ -217,8 +217,7 @@ def prepare_and_train(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Clean, encode, fit the limited tree and report its training accuracy
     with the fill values used. The cleaned table, the sex levels and the node
     table are kept below ``out_dir`` (a fresh shared folder by default)."""
-    m_df = _manifest(spark, data_dir)
-    result = train_pipeline(m_df)
+    result = train_manifest(_manifest(spark, data_dir))
     out_dir = out_dir or new_work_path(spark, "prepare_and_train")
     result.keep(out_dir)
     return spark.createDataFrame(
@@ -228,8 +227,8 @@ def prepare_and_train(spark: SparkSession, data_dir: str, out_dir: str | None =
                 result.n_correct,
                 result.n_correct / result.model.n_train,
                 result.model.node_count(),
-                result.age_fill,
-                result.embarked_fill,
+                result.fills["age"],
+                result.fills["embarked"],
             )
         ],
         "n_rows bigint, n_correct bigint, accuracy double, node_count bigint, age_fill double, embarked_fill string",
@@ -237,37 +236,96 @@ def prepare_and_train(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 @dataclass
-class TrainResult:
+class PreparedModel:
+    """A cleaned table, what cleaning and encoding learned, and the tree."""
+
     cleaned: DataFrame
-    levels: DataFrame
+    fills: dict
+    levels: dict
     model: tree.TreeModel
     n_correct: int
-    age_fill: float | None
-    embarked_fill: str | None
+
+    def encode(self, df: DataFrame) -> DataFrame:
+        """Apply the learned fills and codes to another table, so it can be
+        scored: missing values take the training fills, and each text
+        feature is replaced by its training code (-1 when unseen)."""
+        out = df
+        for c, value in self.fills.items():
+            if c not in out.columns:
+                continue
+            if is_numeric_type(out.schema[c].dataType):
+                out = clean.impute_mean(out, c, F.lit(value))
+            else:
+                out = clean.impute_mode(out, c, F.lit(value))
+        for c, levels in self.levels.items():
+            out = clean.encode_category(out, c, levels)
+        return out
 
     def keep(self, out_dir: str) -> None:
-        """Write the cleaned table, the levels and the node table."""
+        """Write the cleaned table, the level tables and the node table."""
         spark = self.cleaned.sparkSession
         self.cleaned.write.mode("overwrite").parquet(f"{out_dir}/cleaned")
-        self.levels.write.mode("overwrite").parquet(f"{out_dir}/sex_levels")
+        for c, levels in self.levels.items():
+            levels.write.mode("overwrite").parquet(f"{out_dir}/{c}_levels")
         self.model.to_frame(spark).write.mode("overwrite").parquet(f"{out_dir}/tree_nodes")
 
 
-def train_pipeline(manifest: DataFrame, **limits) -> TrainResult:
-    """Fill embarked by its mode and age by its mean, drop cabin, encode sex,
-    fit the tree on the labelled rows and score it on them."""
-    limits = limits or LIMITED
-    embarked_fill = clean.column_mode(manifest, "embarked").collect()[0]["mode"]
-    enc = learn_encoding(manifest)
-    cleaned = drop_columns(
-        clean.impute_mean(clean.impute_mode(manifest, "embarked", F.lit(embarked_fill)), "age", F.lit(enc.age_fill)),
-        ["cabin"],
-    )
-    coded = clean.encode_category(cleaned, "sex", enc.sex_levels, "sex_code")
-    train = coded.where(F.col(LABEL).isNotNull()).select("age", "sex_code", F.col(LABEL).alias("label"))
-    model = fit_on(train, **limits)
+def clean_encode_fit(
+    df: DataFrame,
+    label: str,
+    features: list[str],
+    mode_cols: list[str] = (),
+    mean_cols: list[str] = (),
+    drop_cols: list[str] = (),
+    classes=None,
+    **limits,
+) -> PreparedModel:
+    """Fill ``mode_cols`` by their commonest value and ``mean_cols`` by their
+    mean, drop ``drop_cols``, encode the text features by their sorted
+    levels, fit a tree on the rows with a label and score it on them.
+
+    Fill values are learned over every row, labelled or not; each is a
+    one-row aggregate.
+    """
+    fills = {}
+    for c in mode_cols:
+        fills[c] = clean.column_mode(df, c).collect()[0]["mode"]
+    if mean_cols:
+        means = df.agg(
+            *[F.avg(nan_to_null(F.col(c), df.schema[c].dataType).cast("double")).alias(c) for c in mean_cols]
+        ).collect()[0]
+        for c in mean_cols:
+            fills[c] = means[c]
+    cleaned = df
+    for c in mode_cols:
+        cleaned = clean.impute_mode(cleaned, c, F.lit(fills[c]))
+    for c in mean_cols:
+        cleaned = clean.impute_mean(cleaned, c, F.lit(fills[c]))
+    cleaned = drop_columns(cleaned, list(drop_cols))
+    text = [f for f in features if not is_numeric_type(cleaned.schema[f].dataType)]
+    levels = {f: checkpoint_or_persist(clean.category_levels(cleaned, f)) for f in text}
+    coded = cleaned
+    for f in text:
+        coded = clean.encode_category(coded, f, levels[f])
+    train = coded.where(F.col(label).isNotNull()).select(*features, label)
+    model = tree.fit_tree(train, features, label, classes=classes, **limits)
     n_correct = sum(max(model.nodes[leaf].counts) for leaf in model.leaves())
-    return TrainResult(cleaned, enc.sex_levels, model, n_correct, enc.age_fill, embarked_fill)
+    return PreparedModel(cleaned, fills, levels, model, n_correct)
+
+
+def train_manifest(manifest: DataFrame, **limits) -> PreparedModel:
+    """The study's preparation: embarked by mode, age by mean, cabin dropped,
+    sex encoded, the limited tree on age and sex."""
+    return clean_encode_fit(
+        manifest,
+        LABEL,
+        list(FEATURES),
+        mode_cols=["embarked"],
+        mean_cols=["age"],
+        drop_cols=["cabin"],
+        classes=CLASSES,
+        **(limits or LIMITED),
+    )
 
 
 def _path_alphas(model: tree.TreeModel) -> list[tuple[int, float, float]]:
@@ -331,94 +389,15 @@ def latest_holdout_records(holdout: DataFrame) -> DataFrame:
 
 def score_holdout(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """One prediction per holdout passenger from its latest record, written as
-    headed CSV (passenger_id, survived) when ``out_path`` is given."""
+    headed CSV (passenger_id, survived) to ``out_path`` (a fresh shared
+    folder by default) and read back."""
     from shipshape.sources.csv import write_csv
 
-    m_df = _manifest(spark, data_dir)
-    result = train_pipeline(m_df)
-    enc = Encoding(result.age_fill, result.levels)
+    result = train_manifest(_manifest(spark, data_dir))
     latest = latest_holdout_records(_holdout(spark, data_dir))
-    scored = tree.predict(result.model, enc.features(latest), _feature_cols()).select(
+    scored = tree.predict(result.model, result.encode(latest)).select(
         "passenger_id", F.col("prediction").alias("survived")
     )
-    if out_path is None:
-        out_path = new_work_path(spark, "holdout_predictions")
+    out_path = out_path or new_work_path(spark, "holdout_predictions")
     write_csv(scored, out_path)
     return spark.read.csv(out_path, header=True, schema="passenger_id bigint, survived bigint")
-
-
-# --- The same results in DuckDB SQL over views named like the tables. ---
-
-_PORT_MODE = (
-    "(SELECT embarked FROM manifest WHERE embarked IS NOT NULL "
-    "GROUP BY embarked ORDER BY count(*) DESC, embarked LIMIT 1)"
-)
-_AGE_MEAN = "(SELECT avg(CASE WHEN NOT isnan(age) THEN age END) FROM manifest)"
-_FILLED_AGE = f"CASE WHEN age IS NULL OR isnan(age) THEN {_AGE_MEAN} ELSE age END"
-
-FILL_PORTS_SQL = f"""
-SELECT passenger_id, recorded_at, coalesce(embarked, {_PORT_MODE}) AS embarked FROM manifest
-"""
-
-FILL_AGES_SQL = f"""
-SELECT passenger_id, recorded_at, {_FILLED_AGE} AS age FROM manifest
-"""
-
-CLEAN_MANIFEST_SQL = f"""
-SELECT passenger_id, voyage_id, survived, pclass, name, sex, {_FILLED_AGE} AS age, sibsp, parch,
-  ticket, fare, coalesce(embarked, {_PORT_MODE}) AS embarked, boarded_at, recorded_at
-FROM manifest
-"""
-
-MISSING_AFTER_CLEANING_SQL = f"""
-WITH cleaned AS ({CLEAN_MANIFEST_SQL}),
-c AS (
-  SELECT count(*) AS n,
-    count(*) FILTER (WHERE passenger_id IS NULL) AS passenger_id,
-    count(*) FILTER (WHERE voyage_id IS NULL) AS voyage_id,
-    count(*) FILTER (WHERE survived IS NULL) AS survived,
-    count(*) FILTER (WHERE pclass IS NULL) AS pclass,
-    count(*) FILTER (WHERE name IS NULL) AS name,
-    count(*) FILTER (WHERE sex IS NULL) AS sex,
-    count(*) FILTER (WHERE age IS NULL OR isnan(age)) AS age,
-    count(*) FILTER (WHERE sibsp IS NULL) AS sibsp,
-    count(*) FILTER (WHERE parch IS NULL) AS parch,
-    count(*) FILTER (WHERE ticket IS NULL) AS ticket,
-    count(*) FILTER (WHERE fare IS NULL OR isnan(fare)) AS fare,
-    count(*) FILTER (WHERE embarked IS NULL) AS embarked,
-    count(*) FILTER (WHERE boarded_at IS NULL) AS boarded_at,
-    count(*) FILTER (WHERE recorded_at IS NULL) AS recorded_at
-  FROM cleaned)
-SELECT column_name, CAST(missing_count AS BIGINT) AS missing_count,
-  CASE WHEN n = 0 THEN NULL
-       ELSE round_even(CAST(missing_count AS DOUBLE) / n * CAST(1e4 AS DOUBLE), 0) / CAST(1e4 AS DOUBLE) + 0.0
-  END AS missing_rate
-FROM c UNPIVOT (missing_count FOR column_name IN (
-  passenger_id, voyage_id, survived, pclass, name, sex, age, sibsp, parch,
-  ticket, fare, embarked, boarded_at, recorded_at))
-"""
-
-_LEVELS = (
-    "(SELECT CAST(row_number() OVER (ORDER BY v) - 1 AS INTEGER) AS code, v AS level "
-    "FROM (SELECT DISTINCT {c} AS v FROM manifest WHERE {c} IS NOT NULL))"
-)
-
-SEX_LEVELS_SQL = f"""
-SELECT code, level FROM {_LEVELS.format(c="sex")} ORDER BY code
-"""
-
-HOLDOUT_CODES_SQL = f"""
-SELECT h.passenger_id, h.recorded_at,
-  CAST(coalesce(s.code, -1) AS INTEGER) AS sex_code,
-  CAST(coalesce(e.code, -1) AS INTEGER) AS embarked_code
-FROM manifest_holdout h
-LEFT JOIN {_LEVELS.format(c="sex")} s ON h.sex = s.level
-LEFT JOIN {_LEVELS.format(c="embarked")} e ON h.embarked = e.level
-"""
-
-ENCODE_FEATURES_SQL = f"""
-SELECT m.passenger_id, m.recorded_at, {_FILLED_AGE} AS age,
-  CAST(coalesce(s.code, -1) AS INTEGER) AS sex_code, m.survived AS label
-FROM manifest m LEFT JOIN {_LEVELS.format(c="sex")} s ON m.sex = s.level
-WHERE m.survived IS NOT NULL
-"""
