@@ -180,3 +180,20 @@ def test_line_ingest_with_late_headers_and_restart(spark, lines, tmp_path):
     stream_ingest.run_ingest(table_stream(spark, os.path.join(incoming, "b1")), work)
     got = sorted((r["file_name"], r["line_no"]) for r in stream_ingest.ingested_records(spark, work).collect())
     assert got == [("a.csv", 2), ("a.csv", 3), ("a.csv", 8)]
+
+
+def test_scoring_stream_resumes_without_doubling(spark, sf001):
+    model, enc = scoring.trained_limited_tree(spark, sf001)
+    folder = tempfile.mkdtemp(prefix="stream-")
+    files = split_table(spark, f"{sf001}/manifest_holdout.parquet", folder, 3)
+    incoming = os.path.join(folder, "incoming")
+    os.makedirs(incoming)
+    work = os.path.join(folder, "work")
+    for i, f in enumerate(files):
+        shutil.copy(f, os.path.join(incoming, f"part-{i}.parquet"))
+        scoring.run_scoring(table_stream(spark, incoming, max_files_per_trigger=1), model, enc, work)
+    # A restart with nothing new writes nothing more.
+    scoring.run_scoring(table_stream(spark, incoming), model, enc, work)
+    got = spark.read.parquet(f"{work}/predictions").collect()
+    want = training.holdout_predictions(spark, sf001).collect()
+    assert sorted(got, key=repr) == sorted(want, key=repr)
