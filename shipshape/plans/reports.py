@@ -48,6 +48,8 @@ def profile_report(
     bin_name = names.get("bin", f"{bin_col[:1].upper()}{bin_col[1:]}Bin")
     data = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Fill the cache with one scan before the reports read it.
+        data.count()
         stats = profile.describe_all(data).select(
             F.col("column_name").alias("column"),
             F.col("count"),
