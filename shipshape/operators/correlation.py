@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipshape.functions import col, nan_to_null, round_half_even
+from shipshape.functions import col, nan_to_null, quote_name, round_half_even
 
 # Pairs per aggregation; wider inputs are split into several aggregations.
 PAIRS_PER_PASS = 500
@@ -27,7 +27,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], digits: int | None =
         *[nan_to_null(col(c).cast("double")).alias(f"v{i}") for i, c in enumerate(cols)]
     )
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    long = None
+    cell = {}
     for start in range(0, len(pairs), PAIRS_PER_PASS):
         chunk = pairs[start : start + PAIRS_PER_PASS]
         aggs = []
@@ -39,21 +39,19 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], digits: int | None =
                 F.regr_syy(y, x).alias(f"syy_{i}_{j}"),
                 F.regr_sxy(y, x).alias(f"sxy_{i}_{j}"),
             ]
-        agg = values.agg(*aggs)
         cells = []
         for i, j in chunk:
             n, sxx, syy, sxy = (F.col(f"{p}_{i}_{j}") for p in ("n", "sxx", "syy", "sxy"))
             r = F.when((n >= 2) & (sxx > 0) & (syy > 0), F.try_divide(sxy, F.sqrt(sxx * syy)))
             if digits is not None:
                 r = round_half_even(r, digits)
-            cells.append(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), r.alias("r")))
-            if i != j:
-                cells.append(F.struct(F.lit(j).alias("i"), F.lit(i).alias("j"), r.alias("r")))
-        part = agg.select(F.inline(F.array(*cells)))
-        long = part if long is None else long.unionByName(part)
-    # One row per pair: a table of k * k cells, pivoted into the matrix.
-    matrix = long.groupBy("i").pivot("j", list(range(len(cols)))).agg(F.first("r"))
-    return matrix.orderBy("i").select(
-        F.element_at(F.array(*[F.lit(c) for c in cols]), F.col("i") + 1).alias("column_name"),
-        *[F.col(str(j)).cast("double").alias(c) for j, c in enumerate(cols)],
-    )
+            cells.append(r.alias(f"r_{i}_{j}"))
+        # One row of k(k + 1)/2 cells per pass.
+        row = values.agg(*aggs).select(*cells).collect()[0]
+        for i, j in chunk:
+            cell[(i, j)] = row[f"r_{i}_{j}"]
+    rows = [
+        (name, *[cell[(min(i, j), max(i, j))] for j in range(len(cols))]) for i, name in enumerate(cols)
+    ]
+    schema = "column_name string, " + ", ".join(f"{quote_name(c)} double" for c in cols)
+    return df.sparkSession.createDataFrame(rows, schema)

@@ -9,6 +9,7 @@ empty string is a value.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -321,8 +322,15 @@ def describe_all(df: DataFrame) -> DataFrame:
     positions = {f.name: i for i, f in enumerate(fields)}
     numeric = [f for f in fields if is_numeric_type(f.dataType)]
     other = [f for f in fields if not is_numeric_type(f.dataType)]
-    num = describe_numeric(df, [f.name for f in numeric]) if numeric else None
-    txt = text_summary(df, other)
+    # The numeric and the text summaries are independent passes; the text
+    # one (one row per column) is computed while the numeric one runs.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        text_rows = pool.submit(lambda: text_summary(df, other).collect())
+        num = describe_numeric(df, [f.name for f in numeric]) if numeric else None
+        txt = spark.createDataFrame(
+            text_rows.result(),
+            "position int, column_name string, count bigint, n_unique bigint, top string, freq bigint",
+        )
     pos_of = spark.createDataFrame(list(positions.items()), "column_name string, position int")
     parts = []
     if num is not None:
