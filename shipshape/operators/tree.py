@@ -229,33 +229,38 @@ def fit_tree(
     spark = df.sparkSession
     rows = checkpoint_or_persist(_weighted_rows(df, features, label))
     k = len(features)
-    check = rows.agg(
-        F.count_if(F.greatest(*[F.col(f"f{i}").isNull() for i in range(k)], F.col("y").isNull())).alias("bad"),
-        F.sum("w").alias("n"),
-        F.count_distinct("y").alias("n_labels"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-    ).collect()[0]
-    if check["bad"]:
+    # One grouped aggregate per label value gives the checks, the classes and
+    # the root's class counts; at most MAX_CLASSES + 1 rows reach the driver.
+    per_label = (
+        rows.groupBy("y")
+        .agg(
+            F.count_if(F.greatest(F.lit(False), *[F.col(f"f{i}").isNull() for i in range(k)])).alias("bad"),
+            F.sum("w").alias("n"),
+            F.count(F.lit(1)).alias("distinct_rows"),
+        )
+        .limit(MAX_CLASSES + 1)
+        .collect()
+    )
+    if len(per_label) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} label values: not a classification label")
+    if any(r["bad"] for r in per_label) or any(r["y"] is None for r in per_label):
         raise ValueError("training rows hold a missing feature or label value")
-    n_train = int(check["n"] or 0)
+    n_train = sum(int(r["n"]) for r in per_label)
     if n_train == 0:
         raise ValueError("no training rows")
-    if check["n_labels"] > MAX_CLASSES:
-        raise ValueError(f"{check['n_labels']} label values: a classification label needs at most {MAX_CLASSES}")
-    labels = sorted(r["y"] for r in rows.select("y").distinct().collect())
+    labels = sorted(r["y"] for r in per_label)
     classes = sorted(classes) if classes is not None else labels
     unknown = set(labels) - set(classes)
     if unknown:
         raise ValueError(f"labels outside the classes: {sorted(unknown)}")
     class_ix = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(i))])
     rows = rows.withColumn("yk", F.element_at(class_ix, F.col("y")))
-    root_counts = rows.groupBy("yk").agg(F.sum("w").alias("c")).collect()
     counts = [0] * len(classes)
-    for r in root_counts:
-        counts[r["yk"]] = int(r["c"])
+    for r in per_label:
+        counts[classes.index(r["y"])] = int(r["n"])
     nodes = {"": Node("", tuple(counts))}
     grower = _Grower(spark, rows, k, len(classes), max_depth, min_samples_leaf, max_leaf_nodes, nodes)
-    grower.bucketed = check["distinct_rows"] > window_values
+    grower.bucketed = sum(int(r["distinct_rows"]) for r in per_label) > window_values
     grower.grow()
     grower.release()
     # Children searched ahead for a node that best-first never split are not

@@ -71,10 +71,17 @@ def test_xor_needs_a_zero_gain_split(spark):
 
 def test_missing_feature_is_an_error(spark):
     df = spark.createDataFrame([(1.0, 0), (None, 1)], "x double, y int")
-    with pytest.raises(ValueError):
+    with pytest.raises(ValueError, match="missing"):
         tree.fit_tree(df, ["x"], "y")
 
 
+def test_one_feature_tree(spark):
+    df = spark.createDataFrame([(1.0, 0), (2.0, 0), (3.0, 1), (4.0, 1), (4.0, 0)], "x double, y int")
+    m = tree.fit_tree(df, ["x"], "y")
+    assert m.nodes[""].split.threshold == 2.5
+    assert tree.accuracy(m, df, "y").collect()[0]["n_correct"] == 4
+
+
 # --- brute force -----------------------------------------------------------
 
 
