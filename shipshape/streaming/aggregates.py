@@ -10,6 +10,7 @@ overwrites the current result table, which makes a replayed batch harmless.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,9 +44,20 @@ def run_missing_counts(records: DataFrame, work_dir: str) -> None:
     run_until_caught_up(query)
 
 
+def read_result(spark: SparkSession, path: str, empty_schema: str, empty_row: tuple | None = None) -> DataFrame:
+    """The current result table, or the answer for no records yet when no
+    batch has run."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        # No record has arrived yet, so no batch has written a result.
+        return spark.createDataFrame([empty_row] if empty_row is not None else [], empty_schema)
+
+
 def current_missing_values(spark: SparkSession, work_dir: str, columns: list[str]) -> DataFrame:
     """column_name, missing_count and missing_rate from the current counts."""
-    counts = spark.read.parquet(f"{work_dir}/result")
+    schema = "n bigint, " + ", ".join(f"m{i} bigint" for i in range(len(columns)))
+    counts = read_result(spark, f"{work_dir}/result", schema, tuple([0] * (len(columns) + 1)))
     rows = [
         F.struct(
             F.lit(i).alias("position"),
@@ -86,8 +98,10 @@ def run_rate_counts(records: DataFrame, keys: list[str], outcome: str, work_dir:
     run_until_caught_up(query)
 
 
-def current_rates(spark: SparkSession, work_dir: str, keys: list[str]) -> DataFrame:
-    counts = spark.read.parquet(f"{work_dir}/result")
+def current_rates(spark: SparkSession, work_dir: str, keys: list[str], key_schema: str | None = None) -> DataFrame:
+    """keys, total, positives and rate from the current per-group counts."""
+    key_schema = key_schema or ", ".join(f"{k} string" for k in keys)
+    counts = read_result(spark, f"{work_dir}/result", f"{key_schema}, total bigint, positives bigint")
     return counts.select(
         *[col(k) for k in keys],
         F.col("total"),
@@ -101,4 +115,4 @@ def stream_rate_by_group(spark: SparkSession, data_dir: str, work_dir: str | Non
     work_dir = work_dir or new_work_path(spark, "stream_rate_by_group")
     records = manifest_table_stream(spark, data_dir, "manifest")
     run_rate_counts(records, ["sex", "pclass"], "survived", work_dir)
-    return current_rates(spark, work_dir, ["sex", "pclass"])
+    return current_rates(spark, work_dir, ["sex", "pclass"], "sex string, pclass bigint")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shipshape.operators import tree
 from shipshape.plans import training
 from shipshape.sources.tables import new_work_path, read_table
+from shipshape.streaming.aggregates import read_result
 from shipshape.streaming.sources import manifest_table_stream, run_until_caught_up
 
 
@@ -53,7 +54,9 @@ def stream_score_holdout(spark: SparkSession, data_dir: str, work_dir: str | Non
     work_dir = work_dir or new_work_path(spark, "stream_score_holdout")
     model, enc = trained_limited_tree(spark, data_dir)
     run_scoring(manifest_table_stream(spark, data_dir, "manifest_holdout"), model, enc, work_dir)
-    return spark.read.parquet(f"{work_dir}/predictions")
+    return read_result(
+        spark, f"{work_dir}/predictions", "passenger_id bigint, recorded_at timestamp, leaf string, prediction bigint"
+    )
 
 
 def prediction_summary(holdout: DataFrame, model, enc) -> DataFrame:
@@ -90,7 +93,8 @@ def run_outcome_accuracy(outcomes: DataFrame, summary: DataFrame, work_dir: str)
 
 
 def current_accuracy(spark: SparkSession, work_dir: str) -> DataFrame:
-    counts = spark.read.parquet(f"{work_dir}/result")
+    """n_rows, n_correct and accuracy from the current counts."""
+    counts = read_result(spark, f"{work_dir}/result", "n_rows bigint, n_correct bigint", (0, 0))
     return counts.select(
         F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
         F.coalesce("n_correct", F.lit(0)).cast("bigint").alias("n_correct"),

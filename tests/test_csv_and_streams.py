@@ -197,3 +197,12 @@ def test_scoring_stream_resumes_without_doubling(spark, sf001):
     got = spark.read.parquet(f"{work}/predictions").collect()
     want = training.holdout_predictions(spark, sf001).collect()
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_streams_before_any_record(spark, tmp_path):
+    work = str(tmp_path / "never")
+    got = aggregates.current_missing_values(spark, work, ["a", "b"]).collect()
+    assert [(r["column_name"], r["missing_count"], r["missing_rate"]) for r in got] == [("a", 0, None), ("b", 0, None)]
+    assert aggregates.current_rates(spark, work, ["sex"]).count() == 0
+    acc = scoring.current_accuracy(spark, work).collect()[0]
+    assert (acc["n_rows"], acc["n_correct"], acc["accuracy"]) == (0, 0, None)
