@@ -79,15 +79,16 @@ def convert(text: Column, dtype: str) -> Column:
     return text
 
 
-def field_values(line: Column, n_fields: int) -> list[Column]:
-    """The n unquoted, token-nulled fields of a line."""
-    parts = split_fields(line)
+def field_values(line: Column, n_fields: int, parts: Column | None = None) -> list[Column]:
+    """The n unquoted, token-nulled fields of a line (``parts``: the line
+    already split, when the caller has it)."""
+    parts = split_fields(line) if parts is None else parts
     return [null_tokens(unquote(F.element_at(parts, i + 1))) for i in range(n_fields)]
 
 
-def line_problem(line: Column, n_fields: int) -> Column:
+def line_problem(line: Column, n_fields: int, parts: Column | None = None) -> Column:
     """Why a record line is malformed, or NULL when it is well formed."""
-    n = F.size(split_fields(line))
+    n = F.size(split_fields(line) if parts is None else parts)
     return (
         F.when(quote_count(line) % 2 == 1, F.lit("odd number of double quotes"))
         .when(n != n_fields, F.concat(F.lit("expected "), F.lit(str(n_fields)), F.lit(" fields, found "), n.cast("string")))
@@ -160,11 +161,14 @@ def parse_with_headers(
             f_name.alias(file_col), f_no.alias(line_no_col), f_line.alias(line_col)
         )
         tagged = tagged.where(F.col("__known").isNotNull())
-    problem = F.coalesce(F.col("__file_problem"), line_problem(f_line, n))
+    # Split each line once; the check and the fields both read the parts.
+    tagged = tagged.withColumn("__parts", split_fields(f_line))
+    parts = F.col("__parts")
+    problem = F.coalesce(F.col("__file_problem"), line_problem(f_line, n, parts))
     if not keep_unknown:
         problem = F.when(F.col("__known").isNull(), F.lit("file has no header line")).otherwise(problem)
     tagged = tagged.withColumn("__problem", problem)
-    values = field_values(f_line, n)
+    values = field_values(f_line, n, parts)
     records = tagged.where(F.col("__problem").isNull()).select(
         f_name.alias(file_col),
         f_no.alias(line_no_col),
