@@ -16,16 +16,20 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Checkpoints, job outputs and stream state go below it, so that they
-    survive the loss of any executor. The setting is read from the session and
-    never invented here.
+    survive the loss of any executor. The setting is read from the session;
+    only when it is unset does a folder below the session's warehouse
+    directory (the cluster's shared table storage) take its place, and it is
+    then registered as the checkpoint folder too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a shared folder for checkpoints and job output"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a shared folder for checkpoints and job output"
+            )
+        root = f"{warehouse.rstrip('/')}/shipshape-work"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -35,9 +39,8 @@ def new_work_path(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint_or_persist(df: DataFrame) -> DataFrame:
-    """Cut the lineage with a reliable checkpoint when a checkpoint folder is
-    set; otherwise keep the rows in memory and on disk."""
+    """Cut the lineage with a reliable checkpoint in the shared folder."""
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+    if not spark.sparkContext.getCheckpointDir():
+        shared_root(spark)
+    return df.checkpoint(eager=True)
