@@ -206,3 +206,27 @@ def test_streams_before_any_record(spark, tmp_path):
     assert aggregates.current_rates(spark, work, ["sex"]).count() == 0
     acc = scoring.current_accuracy(spark, work).collect()[0]
     assert (acc["n_rows"], acc["n_correct"], acc["accuracy"]) == (0, 0, None)
+
+
+def _first_line(folder):
+    part = next(p for p in sorted(os.listdir(folder)) if p.startswith("part") and p.endswith(".csv"))
+    with open(os.path.join(folder, part)) as f:
+        return f.readline().strip()
+
+
+def test_holdout_scores_written_once_per_passenger(spark, sf001, tmp_path):
+    out = str(tmp_path / "scores")
+    got = training.score_holdout(spark, sf001, out).collect()
+    passengers = spark.read.parquet(f"{sf001}/manifest_holdout.parquet").select("passenger_id").distinct().count()
+    assert len(got) == passengers == len({r["passenger_id"] for r in got})
+    assert {r["survived"] for r in got} <= {0, 1}
+    assert _first_line(out) == "passenger_id,survived"
+
+
+def test_csv_profile_headers(spark, sf001, tmp_path):
+    out = tmp_path / "csv_reports"
+    got = {r["report"]: r["n_rows"] for r in reports.csv_profile_report(spark, sf001, str(out)).collect()}
+    assert got["basic_statistics"] == 12 and got["age_distribution"] == 8 and got["correlation_matrix"] == 6
+    assert _first_line(str(out / "survival_by_sex_class.csv")) == "Sex,Pclass,total,survived,survival_rate"
+    assert _first_line(str(out / "correlation_matrix.csv")) == "column,Survived,Pclass,Age,SibSp,Parch,Fare"
+    assert _first_line(str(out / "age_distribution.csv")) == "AgeBin,total,survived,survival_rate"
