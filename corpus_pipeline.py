@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.llm.exact_copies import exact_copies
-from shipshape.llm.jobs import with_quality_weight
-from shipshape.llm.mixing import mix_sources
+from shipshape.llm.jobs import weighed_mix
 from shipshape.llm.work import written
 from shipshape.sources.tables import read_table
 
@@ -27,8 +26,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until the sources have their target shares."""
-    weighed = with_quality_weight(docs, read_table(spark, sf_dir, "labels"))
-    copies = mix_sources(weighed, quality=F.col("quality_weight")).where("copies > 0").select("doc_id", "copies")
+    copies = weighed_mix(docs, read_table(spark, sf_dir, "labels")).where("copies > 0").select("doc_id", "copies")
     repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select(docs.columns)
 

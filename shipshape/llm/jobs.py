@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 
 from shipshape.llm.conversations import format_chats
 from shipshape.llm.exact_copies import exact_copies
-from shipshape.llm.mixing import mix_sources
+from shipshape.llm.mixing import mix_sources, word_count
 from shipshape.sources.tables import read_table
 
 
-def with_quality_weight(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``quality_weight``: 2 for documents marked good, 0.5 for bad ones, 1 for the rest."""
+def weighed_mix(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Mix sources; documents marked good weigh 2, bad ones 0.5 and the rest 1.
+
+    Words are counted before the join, so that no text is shuffled.
+    """
+    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     marks = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
     weight = F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5).otherwise(1.0)
-    return docs.join(marks, "doc_id", "left").withColumn("quality_weight", weight).drop("quality")
+    return mix_sources(sizes.join(marks, "doc_id", "left").withColumn("weight", weight), quality=F.col("weight"))
 
 
 def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +33,7 @@ def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words taken of each document when the sources are mixed 5 : 2 : 1."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    weighed = with_quality_weight(docs, read_table(spark, data_dir, "labels"))
-    return mix_sources(weighed, quality=F.col("quality_weight"))
+    return weighed_mix(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
 
 def exact_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def mix_sources(
     docs: DataFrame,
     id_col: str = "doc_id",
     source_col: str = "source",
-    text_col: str = "text",
+    size_col: str = "size",
     quality: Column | None = None,
     weights: tuple[float, ...] = (5, 2, 1),
     most: float = 3,
@@ -64,14 +64,15 @@ def mix_sources(
 ) -> DataFrame:
     """Say how many words of each document the mix takes.
 
+    ``size_col`` holds each document's size in words (see ``word_count``; null: 0).
     ``quality`` is a positive weight per document; twice the weight makes a
     document twice as likely to be next (null or not positive: 1). Returns the
     id under its own name, ``size``, ``source_size``, ``target`` (of the
     source), ``taken`` (words, repeats counted) and ``copies`` (how often the
     document occurs in the mix, the partly taken one rounded). The document at
     the edge of a budget gives part of its words, so each source's sum is its
-    target rounded down. Null texts have size 0 and are never taken; null is a
-    source of its own. Draws depend on id and seed alone, so reruns agree.
+    target rounded down. Documents of size 0 are never taken; null is a source
+    of its own. Draws depend on id and seed alone, so reruns agree.
     """
     weight = F.lit(1.0) if quality is None else F.when(quality > 0, quality.cast("double")).otherwise(1.0)
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11) + 0.5) / float(2**53)
@@ -79,7 +80,7 @@ def mix_sources(
         docs.select(
             F.col(id_col).alias("id"),
             F.col(source_col).alias("source"),
-            word_count(F.col(text_col)).alias("size"),
+            F.coalesce(F.col(size_col), F.lit(0)).cast("long").alias("size"),
             weight.alias("quality"),
             (-F.log(uniform) / weight).alias("key"),
         ),
