@@ -6,12 +6,19 @@ whole result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.llm.conversations import format_chats
 from shipshape.llm.exact_copies import exact_copies
+from shipshape.llm.language import label_languages, learn_languages
+from shipshape.llm.licenses import find_licenses
 from shipshape.llm.mixing import mix_sources, word_count
+from shipshape.llm.pieces import Vocabulary, encode_pieces
+from shipshape.llm.quality import fit_quality, score_quality
+from shipshape.llm.top_k import top_k
 from shipshape.sources.tables import read_table
 
 
@@ -39,3 +46,47 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are copies of one another and which one stays."""
     return exact_copies(read_table(spark, data_dir, "documents"))
+
+
+def in_learning_fold() -> Column:
+    """Two thirds of the documents may be learned from; the rest measures what was learned."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 != 1
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from two thirds of them."""
+    docs = read_table(spark, data_dir, "documents")
+    fold = in_learning_fold()
+    model = fit_quality(docs.where(fold), read_table(spark, data_dir, "labels").where(fold))
+    return score_quality(docs, model).select(
+        "doc_id", (~fold).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them."""
+    docs = read_table(spark, data_dir, "documents")
+    fold = in_learning_fold()
+    model = learn_languages(docs.where(fold))
+    return label_languages(docs, model).select("doc_id", (~fold).alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice in the documents."""
+    return find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in SentencePiece tokens, checked by decoding them."""
+    return encode_pieces(read_table(spark, data_dir, "documents"), default_vocabulary())
+
+
+def default_vocabulary() -> Vocabulary:
+    """The 32,000-piece vocabulary in the folder that TOKENIZER_DIR names."""
+    return Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings closest to every hundredth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return top_k(vectors, vectors.where("vec_id % 100 = 0"))
