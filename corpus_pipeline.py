@@ -13,17 +13,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.llm.exact_copies import exact_copies
-from shipshape.llm.jobs import weighed_mix
+from shipshape.llm.jaccard_join import jaccard_components
+from shipshape.llm.jobs import default_vocabulary, weighed_mix
+from shipshape.llm.pieces import encode_pieces
+from shipshape.llm.quality import fit_quality, score_quality
 from shipshape.llm.work import written
 from shipshape.sources.tables import read_table
 
 
+def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that are more likely bad than good, by a classifier fitted to the marked ones."""
+    model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
+    good = score_quality(docs, model).where("score >= 0.5").select("doc_id").distinct()
+    return docs.join(good, "doc_id", "left_semi")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of identical texts."""
     kept = exact_copies(docs).where("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi")
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group that shares four fifths of its five-word sequences."""
+    groups = jaccard_components(docs, words_per_gram=5, percent=80)
+    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+
+
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until the sources have their target shares."""
     copies = weighed_mix(docs, read_table(spark, sf_dir, "labels")).where("copies > 0").select("doc_id", "copies")
@@ -31,9 +47,17 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return repeated.select(docs.columns)
 
 
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The tokens of every document of the mix."""
+    return encode_pieces(docs, default_vocabulary())
+
+
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("keep good texts", keep_good_texts),
     ("drop exact copies", drop_exact_copies),
+    ("drop near copies", drop_near_copies),
     ("mix sources", mix),
+    ("tokenize", tokenize),
 ]
 
 

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from shipshape.llm.conversations import format_chats
 from shipshape.llm.exact_copies import exact_copies
+from shipshape.llm.jaccard_join import jaccard_components
 from shipshape.llm.language import label_languages, learn_languages
 from shipshape.llm.licenses import find_licenses
 from shipshape.llm.mixing import mix_sources, word_count
 from shipshape.llm.pieces import Vocabulary, encode_pieces
 from shipshape.llm.quality import fit_quality, score_quality
+from shipshape.llm.repeats import remove_repeats
 from shipshape.llm.top_k import top_k
 from shipshape.sources.tables import read_table
 
@@ -90,3 +92,16 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten embeddings closest to every hundredth one."""
     vectors = read_table(spark, data_dir, "embeddings")
     return top_k(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word sequences."""
+    return jaccard_components(read_table(spark, data_dir, "documents"), words_per_gram=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte passages that occur earlier."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["stop"] - s["start"])
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -36,7 +36,9 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 @cache
 def _powers(bits: int, base: int) -> np.ndarray:
-    return np.cumprod(np.concatenate(([1], np.full((1 << bits) - 1, base, np.uint64))).astype(np.uint64))
+    factors = np.full(1 << bits, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
