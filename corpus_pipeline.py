@@ -16,7 +16,7 @@ from shipshape.llm.exact_copies import exact_copies
 from shipshape.llm.jaccard_join import jaccard_components
 from shipshape.llm.jobs import default_vocabulary, weighed_mix
 from shipshape.llm.pieces import encode_pieces
-from shipshape.llm.quality import fit_quality, score_quality
+from shipshape.llm.quality import add_quality, fit_quality
 from shipshape.llm.work import written
 from shipshape.sources.tables import read_table
 
@@ -24,8 +24,7 @@ from shipshape.sources.tables import read_table
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely bad than good, by a classifier fitted to the marked ones."""
     model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
-    good = score_quality(docs, model).where("score >= 0.5").select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi")
+    return add_quality(docs, model, score_col="quality_score").where("quality_score >= 0.5").drop("quality_score")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

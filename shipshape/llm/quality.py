@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shipshape.llm.words import rows_of, runs, span_hashes, words
 from shipshape.llm.work import text_blocks
@@ -179,15 +180,20 @@ def fit_quality(
     return fit_positive_unlabelled(features[trusted], features[~trusted], min(prior, 0.99))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Score every text: the id under its own name and ``score`` from 0 to 1. Null texts count as empty."""
+def add_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "quality_score") -> DataFrame:
+    """Add every text's score from 0 to 1 to its row, without a join. Null texts count as empty."""
+    at = docs.columns.index(text_col)
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [model.score(text_features(data, offsets)) for _, _, data, offsets in text_blocks(batch.column(1))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.concatenate(parts or [np.zeros(0)]), pa.float64())], names=["id", "score"]
-            )
+            parts = [model.score(text_features(data, offsets)) for _, _, data, offsets in text_blocks(batch.column(at))]
+            score = pa.array(np.concatenate(parts or [np.zeros(0)]), pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, score], names=[*batch.schema.names, score_col])
+
+    return docs.mapInArrow(scores, T.StructType([*docs.schema.fields, T.StructField(score_col, T.DoubleType())]))
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return texts.mapInArrow(scores, "id long, score double").withColumnRenamed("id", id_col)
+
+def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Score every text: the id under its own name and ``score`` from 0 to 1. Null texts count as empty."""
+    texts = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("__text"))
+    return add_quality(texts, model, "__text", "score").drop("__text")

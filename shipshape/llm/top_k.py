@@ -57,7 +57,7 @@ class SortedLists:
         # Lists of positive components are read from the top, others from the bottom.
         falling = weights > 0
         low = np.where(falling, self.sorted[used, 0], self.sorted[used, -1]) * weights  # the least a list can add
-        seen, unread = np.zeros(n), np.zeros(n)
+        seen, replaced = np.zeros(n), np.zeros(n)
         slack = 2.0**-45 * np.abs(weights) @ np.abs(self.sorted[used][:, [0, -1]]).max(1)
         read = 0
         for depth in DEPTHS:
@@ -70,8 +70,8 @@ class SortedLists:
             read = stop
             if read == n:
                 return self._final(np.flatnonzero(~own), query, k, seen)
-            unread += np.bincount(rows, np.repeat(low, len(places)), n)
-            lower = seen + low.sum() - unread
+            replaced += np.bincount(rows, np.repeat(low, len(places)), n)
+            lower = seen + low.sum() - replaced
             # A list's unread values add at most its last one read. Those already
             # read are taken out again, so only lists not yet read are counted.
             frontier = values[:, -1]
