@@ -120,19 +120,10 @@ def manifest_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 def manifest_sample(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
     """Five records drawn uniformly without replacement with seed 42.
 
-    Each physical row is identified by its file's name and its index in the
-    file, so the draw does not depend on how the scan is split.
+    Rows are drawn by their content, so the draw does not depend on the files
+    that hold the table or on how the scan is split.
     """
-    from pyspark.sql import functions as F
-
-    df = manifest(spark, data_dir)
-    columns = df.columns
-    ided = df.select(
-        "*",
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("__file"),
-        F.col("_metadata.row_index").alias("__row"),
-    )
-    return rows.sample_rows(ided, n, seed, row_id=["__file", "__row"]).select(*columns)
+    return rows.sample_rows(manifest(spark, data_dir), n, seed)
 
 
 def first_passenger_sex(spark: SparkSession, data_dir: str) -> DataFrame:

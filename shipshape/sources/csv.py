@@ -21,9 +21,9 @@ from pyspark.sql import types as T
 
 from shipshape.functions import MISSING_TOKENS, col, is_floating_type
 
-# A comma that has an even number of double quotes after it lies outside
-# quotes, in a line with an even number of them.
-SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it, in which quoted parts may hold commas. Parts
+# are never given back, so each line is scanned once, without recursion.
+FIELD = r',((?:[^",]++|"[^"]*+")*+)'
 INTEGER_PATTERN = r"^-?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 BOOLEAN_TEXTS = ("True", "False", "TRUE", "FALSE", "true", "false")
@@ -38,7 +38,7 @@ def quote_count(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The raw fields of a line, quotes still on."""
-    return F.split(line, SPLIT_OUTSIDE_QUOTES, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1))
 
 
 def unquote(field: Column) -> Column:

@@ -11,7 +11,7 @@ from shipshape.plans import ingest, reports
 from shipshape.plans import manifest_profiles as mp
 from shipshape.plans import manifest_rates as mr
 from shipshape.plans import training
-from shipshape.sources.csv import read_written_csv, write_csv
+from shipshape.sources.csv import read_written_csv, split_fields, write_csv
 from shipshape.streaming import aggregates, scoring
 from shipshape.streaming import ingest as stream_ingest
 from shipshape.streaming.sources import table_stream
@@ -230,3 +230,10 @@ def test_csv_profile_headers(spark, sf001, tmp_path):
     assert _first_line(str(out / "survival_by_sex_class.csv")) == "Sex,Pclass,total,survived,survival_rate"
     assert _first_line(str(out / "correlation_matrix.csv")) == "column,Survived,Pclass,Age,SibSp,Parch,Fare"
     assert _first_line(str(out / "age_distribution.csv")) == "AgeBin,total,survived,survival_rate"
+
+
+def test_a_line_of_many_quotes_is_split(spark):
+    # Made-up line: two fields, the second with 50,000 quoted parts.
+    line = "a," + '"b,"' * 50_000
+    row = spark.createDataFrame([(line,), ("",), ("x,,",)], "line string").select(split_fields(F.col("line"))).collect()
+    assert [len(r[0]) for r in row] == [2, 1, 3] and row[0][0][1] == line[2:]

@@ -76,7 +76,8 @@ def test_sample_laws(spark, data_dir):
     once = row_ops.sample_rows(ided, 5, 42, row_id=["f", "i"]).drop("f", "i").collect()
     again = row_ops.sample_rows(ided.repartition(7), 5, 42, row_id=["f", "i"]).drop("f", "i").collect()
     assert sorted(map(tuple, once), key=repr) == sorted(map(tuple, again), key=repr)
-    assert sorted(map(tuple, once), key=repr) == sorted(map(tuple, drawn), key=repr)
+    by_content = row_ops.sample_rows(table.repartition(7), 5, 42).collect()
+    assert sorted(map(tuple, by_content), key=repr) == sorted(map(tuple, drawn), key=repr)
     with pytest.raises(ValueError):
         row_ops.sample_rows(table, table.count() + 1, 42)
 
@@ -147,3 +148,12 @@ def test_load_counts_add_up(spark, data_dir, tmp_path):
     assert spark.read.parquet(f"{out}/records").count() == sum(r["n_loaded"] for r in first)
     types = {r["column_name"]: r["dtype"] for r in ingest.infer_manifest_schema(spark, data_dir).collect()}
     assert types["PassengerId"] == "bigint" and types["Age"] == "double" and types["Name"] == "string"
+
+
+def test_sample_does_not_depend_on_the_files(spark, data_dir, tmp_path):
+    table = spark.read.parquet(f"{data_dir}/manifest.parquet").limit(400).cache()
+    draws = []
+    for parts in (1, 4):
+        table.repartition(parts).write.parquet(f"{tmp_path}/{parts}/manifest.parquet")
+        draws.append(sorted(map(str, mp.manifest_sample(spark, f"{tmp_path}/{parts}").collect())))
+    assert draws[0] == draws[1] and len(draws[0]) == 5
