@@ -17,7 +17,7 @@ from shipshape.llm.jaccard_join import jaccard_components
 from shipshape.llm.jobs import default_vocabulary, weighed_mix
 from shipshape.llm.pieces import encode_pieces
 from shipshape.llm.quality import add_quality, fit_quality
-from shipshape.llm.work import written
+from shipshape.llm.work import without_ids, written
 from shipshape.sources.tables import read_table
 
 
@@ -29,14 +29,16 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of identical texts."""
-    kept = exact_copies(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    dropped = exact_copies(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("NOT kept")
+    copies = written(dropped.select("doc_id"), "exact-copies")
+    return without_ids(docs, copies, "doc_id")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word sequences."""
     groups = jaccard_components(docs, words_per_gram=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    copies = written(groups.where("doc_id > component_id").select("doc_id"), "near-copies")
+    return without_ids(docs, copies, "doc_id")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shipshape.llm.components import connected_components
 from shipshape.llm.words import mixed, rows_of, span_hashes, words
-from shipshape.llm.work import text_blocks, written
+from shipshape.llm.work import possible_rows, text_blocks, written
 
 #: N-grams of the documents of a region that one task holds, and half of those that it compares.
 BLOCK_GRAMS = 400_000
@@ -242,7 +242,8 @@ def jaccard_components(
         return pa.table({"a": ids[linked], "b": ids[label[linked]]})
 
     links = (
-        texts.join(placed, "id")
+        possible_rows(texts, regions.select("id"), "id")
+        .join(placed, "id")
         .groupBy("region", "low", "high")
         .applyInArrow(join_region, "a long, b long")
         .unionByName(copies.where("id > leader").select(F.col("id").alias("a"), F.col("leader").alias("b")))

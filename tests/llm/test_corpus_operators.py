@@ -23,6 +23,7 @@ from shipshape.llm.pieces import SPACE, PieceEncoder, Vocabulary, encode_pieces
 from shipshape.llm.quality import fit_quality, score_quality
 from shipshape.llm.repeats import remove_repeats, suffix_array
 from shipshape.llm.top_k import top_k
+from shipshape.llm.work import possible_rows, without_ids
 
 DOC = "doc_id long, text string, source string, id string, size string"
 WORDS = "the of and river stone light walks over under green house little seven morning window paper".split()
@@ -176,6 +177,19 @@ def test_jaccard_join_splits_a_large_group(spark, monkeypatch):
     assert sorted(map(tuple, jaccard_components(df, 2, 80).collect())) == jaccard_by_hand(made, 2, 80)
 
 
+@pytest.mark.parametrize("longs", [1, 1 << 19])
+def test_rows_are_kept_or_dropped_by_id(spark, monkeypatch, longs):
+    monkeypatch.setattr("shipshape.llm.work.BITMAP_LONGS", longs)
+    df = spark.createDataFrame([(None, "a"), *((i, "b") for i in range(-50, 500)), (3, "c")], "doc_id long, id string")
+    gone = [-7, 3, 64, 499, 10**12]
+    ids = spark.createDataFrame([(i,) for i in gone], "doc_id long")
+    rows = sorted(map(tuple, df.collect()), key=str)
+    assert sorted(map(tuple, without_ids(df, ids, "doc_id").collect()), key=str) == [r for r in rows if r[0] not in gone]
+    possible = {r[0] for r in possible_rows(df, ids, "doc_id").collect()}
+    assert possible >= {-7, 3, 64, 499} and len(possible) < (551 if longs == 1 else 9)
+    assert without_ids(df, ids.limit(0), "doc_id").count() == len(rows)
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(90, 120)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
