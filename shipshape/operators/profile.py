@@ -212,7 +212,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
         return spark.createDataFrame([], _NUMERIC_SCHEMA)
     stats = df.agg(*_moment_aggregates(fields)).collect()[0]
     counts = {i: stats[f"n{i}"] for i in range(len(fields))}
-    quart = exact_quantiles(df, [f.name for f in fields], QUARTILES, counts=counts)
+    quart = exact_quantiles(df, [f.name for f in fields], QUARTILES)
     rows = []
     for i, f in enumerate(fields):
         n = counts[i]

@@ -1,13 +1,14 @@
-"""Exact quantiles of many columns without holding all values in one buffer.
+"""Exact quantiles of many groups without holding a group's values in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer, which does not survive a column with billions of distinct
-values. Here each wanted rank is first bracketed with ``percentile_approx``;
-one counting pass gives the number of values below each bracket and inside it;
-brackets that still hold too many values are narrowed again over their own
-rows; finally the few values inside each bracket are grouped, sorted and
-walked with a running count to the exact rank. Small columns skip the
-bracketing and are ranked exactly in one pass.
+buffer, which does not survive a column with billions of distinct values.
+Here the same three steps serve every size:
+
+1. A quantile sketch of each group brackets every wanted rank.
+2. One pass counts the values inside each bracket, value by value, and folds
+   everything below and above it into one count each.
+3. These counts are spread over value ranges; running totals of the ranges
+   name the range that holds a rank, and only that one is walked.
 
 Quantile q of n values is the value at position (n - 1)q of the ascending
 values counted from 0, interpolated linearly between its two neighbours.
@@ -15,184 +16,106 @@ values counted from 0, interpolated linearly between its two neighbours.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of values a bracket may hold before it is ranked in one task.
-EXACT_LIMIT = 2_000_000
-# Relative accuracy of the bracketing sketches, and how many rounds to try.
-SKETCH_ACCURACY = 10_000
-MAX_ROUNDS = 6
-
+from shipshape.functions import col, nan_to_null
+from shipshape.sources.tables import checkpoint_or_persist
 
-def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(ci, x): every present value of every column as a double."""
-    from shipshape.functions import col, nan_to_null
-
-    pairs = [
-        F.struct(F.lit(i).alias("ci"), nan_to_null(col(c).cast("double")).alias("x"))
-        for i, c in enumerate(columns)
-    ]
-    return df.select(F.inline(F.array(*pairs))).where(F.col("x").isNotNull())
+# The sketches are off by at most one in so many ranks.
+SKETCH_ACCURACY = 10_000
+# Up to this many brackets are broadcast to the values.
+BROADCAST_BRACKETS = 1_000_000
 
 
-def exact_quantiles(
-    df: DataFrame, columns: Sequence[str], qs: Sequence[float], counts: dict[int, int] | None = None
-) -> dict[tuple[int, int], float | None]:
-    """Exact interpolated quantiles: {(column index, q index): value}.
+def group_quantiles(values: DataFrame, qs: Sequence[float], accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+    """Exact quantiles of ``x`` for each ``g``: one row (g, qi, value) per group and quantile.
 
-    ``counts`` may give the number of present values per column index when the
-    caller has them already.
+    ``values`` has a group column ``g`` (not null) and a double column ``x``;
+    missing values of ``x`` are left out, and so are groups without any other.
     """
-    spark = df.sparkSession
-    long = _long_values(df, columns)
-    if counts is None:
-        counts = {r["ci"]: r["n"] for r in long.groupBy("ci").agg(F.count("*").alias("n")).collect()}
-    # Each target: the two neighbouring ranks of position (n - 1)q.
-    targets = []
-    for ci in range(len(columns)):
-        n = int(counts.get(ci, 0))
-        if n == 0:
-            continue
-        for qi, q in enumerate(qs):
-            pos = (n - 1) * q
-            k_lo = math.floor(pos)
-            k_hi = min(math.ceil(pos), n - 1)
-            targets.append(
-                {"ci": ci, "qi": qi, "n": n, "k_lo": k_lo, "k_hi": k_hi, "frac": pos - k_lo,
-                 "lo": None, "hi": None, "below": 0, "within": n}
-            )
-    if not targets:
-        return {}
-
-    for _ in range(MAX_ROUNDS):
-        wide = [t for t in targets if t["within"] > EXACT_LIMIT]
-        if not wide:
+    values = values.select("g", nan_to_null(F.col("x")).alias("x")).where(F.col("x").isNotNull())
+    margin, found, todo = 2.0 / accuracy, None, None
+    while True:
+        brackets = _brackets(values, qs, margin, accuracy)
+        if todo is not None:
+            brackets = brackets.join(todo, ["g", "qi"], "left_semi")
+        ranked = checkpoint_or_persist(_values_at_ranks(values, checkpoint_or_persist(brackets)))
+        hits = ranked.where("v_lo IS NOT NULL AND v_hi IS NOT NULL")
+        found = hits if found is None else found.unionByName(hits)
+        # A sketch keeps its promise, so this is a second look at nothing; a
+        # rank outside its bracket would be searched in a wider one.
+        todo = ranked.where("v_lo IS NULL OR v_hi IS NULL").select("g", "qi")
+        if todo.isEmpty():
             break
-        _narrow(spark, long, wide)
-    # Any bracket still too wide is ranked exactly anyway; it only costs time.
-    values = _select_ranks(spark, long, targets)
-    out: dict[tuple[int, int], float | None] = {}
-    for t in targets:
-        v_lo = values.get((t["ci"], t["qi"], "lo"))
-        v_hi = values.get((t["ci"], t["qi"], "hi"))
-        if v_lo is None or v_hi is None:
-            out[(t["ci"], t["qi"])] = None
-        elif t["frac"] == 0 or v_lo == v_hi:
-            out[(t["ci"], t["qi"])] = v_lo
-        else:
-            out[(t["ci"], t["qi"])] = v_lo + (v_hi - v_lo) * t["frac"]
-    return out
-
-
-def _bracket_filter(spark, long: DataFrame, targets: list[dict]) -> DataFrame:
-    """Rows of ``long`` inside each target's bracket, tagged with the target."""
-    rows = [
-        (t["ci"], t["qi"], t["lo"], t["hi"], t["below"], t["k_lo"], t["k_hi"]) for t in targets
-    ]
-    brackets = spark.createDataFrame(
-        rows, "ci int, qi int, lo double, hi double, below long, k_lo long, k_hi long"
+        margin *= 100
+    between = F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")
+    return found.select(
+        "g", "qi", F.when((F.col("frac") == 0) | (F.col("v_lo") == F.col("v_hi")), F.col("v_lo")).otherwise(between).alias("value")
     )
-    # One row per column and quantile: a fixed, small number of rows.
-    joined = long.join(F.broadcast(brackets), "ci")
-    inside = (F.col("lo").isNull() | (F.col("x") >= F.col("lo"))) & (
-        F.col("hi").isNull() | (F.col("x") <= F.col("hi"))
+
+
+def _brackets(values: DataFrame, qs: Sequence[float], margin: float, accuracy: int) -> DataFrame:
+    """(g, qi, lo, hi, k_lo, k_hi, frac): a value range around the two ranks of each quantile."""
+    edges = [p for q in qs for p in (max(0.0, q - margin), min(1.0, q + margin))]
+    sketched = values.groupBy("g").agg(F.count("*").alias("n"), F.percentile_approx("x", edges, accuracy).alias("edges"))
+
+    def bracket(i: int, q: float) -> Column:
+        position = (F.col("n") - 1) * F.lit(float(q))
+        low = F.floor(position)
+        return F.struct(
+            F.lit(i).alias("qi"),
+            F.col("edges")[2 * i].alias("lo"),
+            F.col("edges")[2 * i + 1].alias("hi"),
+            low.alias("k_lo"),
+            F.least(F.ceil(position), F.col("n") - 1).alias("k_hi"),
+            (position - low).alias("frac"),
+        )
+
+    return sketched.select("g", F.inline(F.array(*[bracket(i, q) for i, q in enumerate(qs)])))
+
+
+def _values_at_ranks(values: DataFrame, brackets: DataFrame) -> DataFrame:
+    """``brackets`` with the values v_lo and v_hi at their ranks; NULL for a rank too far outside."""
+    small = brackets.count() <= BROADCAST_BRACKETS
+    x = F.col("x")
+    counted = (
+        values.join(F.broadcast(brackets) if small else brackets, "g")
+        .withColumn("side", F.when(x < F.col("lo"), -1).when(x > F.col("hi"), 1).otherwise(0))
+        .groupBy("g", "qi", "side", F.when(F.col("side") == 0, x).alias("inside"))
+        .agg(F.count("*").alias("c"), F.min("x").alias("least"), F.max("x").alias("most"))
     )
-    return joined.where(inside)
-
-
-def _narrow(spark, long: DataFrame, targets: list[dict]) -> None:
-    """Shrink each bracket around its two ranks with a sketch over its rows."""
-    margin = 2.0 / SKETCH_ACCURACY
-    inside = _bracket_filter(spark, long, targets)
-    sketches = {}
-    probe_rows = []
-    for t in targets:
-        span = max(t["within"], 1)
-        p_lo = max(0.0, (t["k_lo"] - t["below"]) / span - margin)
-        p_hi = min(1.0, (t["k_hi"] - t["below"]) / span + margin)
-        probe_rows.append((t["ci"], t["qi"], p_lo, p_hi))
-    # percentile_approx needs constant percentages, so sketch a fine grid of
-    # them per bracket and pick the grid points around each target.
-    grid = [i / 1000 for i in range(1001)]
-    agg = inside.groupBy("ci", "qi").agg(
-        F.percentile_approx("x", grid, SKETCH_ACCURACY).alias("grid")
+    order = ["g", "qi", "side", "inside"]
+    ranged = checkpoint_or_persist(counted.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
+    earlier = Window.partitionBy("g", "qi").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per quantile and range that holds some of its counts.
+    parts = (
+        ranged.groupBy("g", "qi", "part")
+        .agg(F.sum("c").alias("n_part"))
+        .withColumn("before", F.coalesce(F.sum("n_part").over(earlier), F.lit(0)))
+        .join(brackets, ["g", "qi"])
+        .where("k_hi >= before AND k_lo < before + n_part")
+        .select("g", "qi", "part", "before", "k_lo", "k_hi")
     )
-    for r in agg.collect():
-        sketches[(r["ci"], r["qi"])] = r["grid"]
-    for ci, qi, p_lo, p_hi in probe_rows:
-        g = sketches.get((ci, qi))
-        if not g:
-            continue
-        t = next(t for t in targets if t["ci"] == ci and t["qi"] == qi)
-        lo_i = max(0, math.floor(p_lo * 1000) - 1)
-        hi_i = min(1000, math.ceil(p_hi * 1000) + 1)
-        t["new_lo"], t["new_hi"] = g[lo_i], g[hi_i]
-    # Count what falls below and inside each proposed bracket.
-    proposed = [dict(t, lo=t.get("new_lo", t["lo"]), hi=t.get("new_hi", t["hi"])) for t in targets]
-    counted = _count_brackets(spark, long, proposed)
-    for t, p in zip(targets, proposed):
-        below, within = counted.get((t["ci"], t["qi"]), (0, 0))
-        if below <= t["k_lo"] and t["k_hi"] < below + within:
-            t["lo"], t["hi"], t["below"], t["within"] = p["lo"], p["hi"], below, within
-        t.pop("new_lo", None)
-        t.pop("new_hi", None)
-
-
-def _count_brackets(spark, long: DataFrame, targets: list[dict]) -> dict:
-    rows = [(t["ci"], t["qi"], t["lo"], t["hi"]) for t in targets]
-    brackets = spark.createDataFrame(rows, "ci int, qi int, lo double, hi double")
-    joined = long.join(F.broadcast(brackets), "ci")
-    res = joined.groupBy("ci", "qi").agg(
-        F.count_if(F.col("x") < F.col("lo")).alias("below"),
-        F.count_if((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi"))).alias("within"),
+    walked = Window.partitionBy("g", "qi", "part").orderBy("side", "inside").rowsBetween(Window.unboundedPreceding, 0)
+    rows = ranged.join(F.broadcast(parts) if small else parts, ["g", "qi", "part"]).withColumn(
+        "upto", F.col("before") + F.sum("c").over(walked)
     )
-    return {(r["ci"], r["qi"]): (r["below"], r["within"]) for r in res.collect()}
 
+    def value_at(rank: str) -> Column:
+        k, upto = F.col(rank), F.col("upto")
+        return F.max(
+            F.when((k == upto - F.col("c")) | ((F.col("side") == 0) & (k < upto) & (k >= upto - F.col("c"))), F.col("least"))
+            .when(k == upto - 1, F.col("most"))
+        )
 
-def _select_ranks(spark, long: DataFrame, targets: list[dict]) -> dict:
-    """Exact values at ranks k_lo and k_hi inside each target's bracket.
+    at = rows.groupBy("g", "qi").agg(value_at("k_lo").alias("v_lo"), value_at("k_hi").alias("v_hi"))
+    return brackets.select("g", "qi", "frac").join(at, ["g", "qi"], "left")
 
-    Columns small enough to rank whole are ranked once for all their
-    quantiles; narrowed brackets are ranked one target at a time.
-    """
-    whole = [t for t in targets if t["lo"] is None and t["hi"] is None]
-    narrowed = [t for t in targets if not (t["lo"] is None and t["hi"] is None)]
-    out = {}
-    ranked_parts = []
-    if whole:
-        cis = sorted({t["ci"] for t in whole})
-        per_value = long.where(F.col("ci").isin(cis)).groupBy("ci", "x").agg(F.count("*").alias("c"))
-        w = Window.partitionBy("ci").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-        ranked = per_value.withColumn("upto", F.sum("c").over(w))
-        wanted = spark.createDataFrame(
-            [(t["ci"], t["qi"], t["k_lo"], t["k_hi"]) for t in whole], "ci int, qi int, k_lo long, k_hi long"
-        )
-        # One row per column and quantile.
-        ranked_parts.append(ranked.join(F.broadcast(wanted), "ci"))
-    if narrowed:
-        inside = _bracket_filter(spark, long, narrowed)
-        per_value = inside.groupBy("ci", "qi", "x").agg(
-            F.count("*").alias("c"),
-            F.first("below").alias("below"),
-            F.first("k_lo").alias("k_lo"),
-            F.first("k_hi").alias("k_hi"),
-        )
-        w = Window.partitionBy("ci", "qi").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-        ranked_parts.append(
-            per_value.withColumn("upto", F.col("below") + F.sum("c").over(w)).select(
-                "ci", "x", "c", "upto", "qi", "k_lo", "k_hi"
-            )
-        )
-    for ranked in ranked_parts:
-        res = ranked.groupBy("ci", "qi").agg(
-            F.min(F.when(F.col("upto") > F.col("k_lo"), F.col("x"))).alias("v_lo"),
-            F.min(F.when(F.col("upto") > F.col("k_hi"), F.col("x"))).alias("v_hi"),
-        )
-        for r in res.collect():
-            out[(r["ci"], r["qi"], "lo")] = r["v_lo"]
-            out[(r["ci"], r["qi"], "hi")] = r["v_hi"]
-    return out
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], qs: Sequence[float]) -> dict[tuple[int, int], float]:
+    """Exact quantiles of numeric columns: {(column index, quantile index): value}."""
+    pairs = [F.struct(F.lit(i).alias("g"), col(c).cast("double").alias("x")) for i, c in enumerate(columns)]
+    return {(r["g"], r["qi"]): r["value"] for r in group_quantiles(df.select(F.inline(F.array(*pairs))), qs).collect()}

@@ -7,6 +7,9 @@ fields.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +47,8 @@ MANIFEST_FIELDS = (
     ("embarked", "string"),
 )
 
+FILES_SCHEMA = "file_name string, n_records bigint, n_loaded bigint, n_quarantined bigint"
+
 
 def parse_manifest_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records, quarantine) of a table of raw manifest lines."""
@@ -77,38 +82,37 @@ def manifest_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_lines(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Write good records to ``<out_dir>/records`` and malformed lines to
-    ``<out_dir>/quarantine``, both partitioned by file, and report per file.
+    """Load uploads into the tables below ``out_dir`` and report per file.
 
-    Loading files again overwrites just their partitions, so a rerun on the
-    same files replaces their rows instead of doubling them.
+    Every load writes one partition of ``records`` (good records),
+    ``quarantine`` (malformed lines with a reason) and, last, ``files`` (the
+    files it held). ``loaded_table`` reads each file's latest load, so loading
+    a file again replaces its rows; a load that broke off is never seen.
     """
-    records, quarantine = parse_manifest_lines(lines)
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    records.write.mode("overwrite").options(**writer_opts).partitionBy("file_name").parquet(f"{out_dir}/records")
-    quarantine.write.mode("overwrite").options(**writer_opts).partitionBy("file_name").parquet(
-        f"{out_dir}/quarantine"
-    )
     spark = lines.sparkSession
-    files = lines.where(F.col("line_no") > 1).groupBy("file_name").agg(F.count(F.lit(1)).alias("n_records"))
-    files = files.unionByName(
-        lines.where(F.col("line_no") == 1).select("file_name", F.lit(0).cast("bigint").alias("n_records"))
-    ).groupBy("file_name").agg(F.sum("n_records").alias("n_records"))
-    loaded = spark.read.parquet(f"{out_dir}/records").groupBy("file_name").agg(F.count(F.lit(1)).alias("n_loaded"))
-    held = spark.read.parquet(f"{out_dir}/quarantine").groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("n_quarantined")
-    )
-    return (
-        files.join(loaded, "file_name", "left")
-        .join(held, "file_name", "left")
-        .select(
-            "file_name",
-            F.col("n_records").cast("bigint").alias("n_records"),
-            F.coalesce("n_loaded", F.lit(0)).cast("bigint").alias("n_loaded"),
-            F.coalesce("n_quarantined", F.lit(0)).cast("bigint").alias("n_quarantined"),
-        )
-        .orderBy("file_name")
-    )
+    load = f"load={time.time_ns():020d}-{uuid.uuid4().hex}"
+    counts = []
+    for table, part, count in zip(("records", "quarantine"), parse_manifest_lines(lines), ("n_loaded", "n_quarantined"), strict=True):
+        part.write.parquet(f"{out_dir}/{table}/{load}")
+        written = spark.read.schema(part.schema).parquet(f"{out_dir}/{table}/{load}")
+        counts.append(written.groupBy("file_name").agg(F.count(F.lit(1)).alias(count)))
+    files = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") > 1).alias("n_records"))
+    for count in counts:
+        files = files.join(count, "file_name", "left")
+    files.na.fill(0).write.parquet(f"{out_dir}/files/{load}")
+    return spark.read.schema(FILES_SCHEMA).parquet(f"{out_dir}/files/{load}").orderBy("file_name")
+
+
+def loaded_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """``records`` or ``quarantine`` as the latest load of each file left it."""
+    schemas = {
+        "records": "file_name string, line_no bigint, " + ", ".join(f"{name} {dtype}" for name, dtype in MANIFEST_FIELDS),
+        "quarantine": "file_name string, line_no bigint, line string, reason string",
+    }
+    loads = spark.read.schema(f"{FILES_SCHEMA}, load string").parquet(f"{out_dir}/files")
+    latest = loads.groupBy("file_name").agg(F.max("load").alias("load"))
+    rows = spark.read.schema(f"{schemas[table]}, load string").parquet(f"{out_dir}/{table}")
+    return rows.join(latest, ["file_name", "load"], "left_semi").drop("load")
 
 
 def load_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

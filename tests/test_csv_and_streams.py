@@ -59,7 +59,23 @@ def test_load_is_idempotent(spark, lines, tmp_path):
     again = {r["file_name"]: r.asDict() for r in ingest.load_lines(lines, out).collect()}
     assert first == again
     assert first["a.csv"] == {"file_name": "a.csv", "n_records": 7, "n_loaded": 3, "n_quarantined": 4}
-    assert spark.read.parquet(f"{out}/records").count() == 3
+    assert ingest.loaded_table(spark, out, "records").count() == 3
+
+
+def test_a_file_loaded_again_is_replaced(spark, tmp_path):
+    """Uploads made up for the test: all good, all malformed, corrected later, and named like a number."""
+    header, good = ",".join(ingest.MANIFEST_HEADER), '1,0,3,"Doe, J",male,22,1,0,A5,7.25,,S'
+    schema, out = "file_name string, line_no bigint, line string", str(tmp_path / "load")
+
+    def load(*files):
+        rows = [(name, i, line) for name, *lines in files for i, line in enumerate([header, *lines], 1)]
+        return [tuple(r) for r in ingest.load_lines(spark.createDataFrame(rows, schema), out).collect()]
+
+    assert load(("007", good, good)) == [("007", 2, 2, 0)]
+    assert load(("b", "junk"), ("c",)) == [("b", 1, 0, 1), ("c", 0, 0, 0)]
+    assert load(("b", good, good)) == [("b", 2, 2, 0)]
+    assert ingest.loaded_table(spark, out, "quarantine").count() == 0
+    assert sorted(r["file_name"] for r in ingest.loaded_table(spark, out, "records").collect()) == ["007", "007", "b", "b"]
 
 
 def test_infer_types(spark):

@@ -145,7 +145,7 @@ def test_load_counts_add_up(spark, data_dir, tmp_path):
     again = ingest.load_lines(spark.read.parquet(f"{data_dir}/manifest_lines.parquet"), out).collect()
     assert first == again
     assert all(r["n_loaded"] + r["n_quarantined"] == r["n_records"] for r in first)
-    assert spark.read.parquet(f"{out}/records").count() == sum(r["n_loaded"] for r in first)
+    assert ingest.loaded_table(spark, out, "records").count() == sum(r["n_loaded"] for r in first)
     types = {r["column_name"]: r["dtype"] for r in ingest.infer_manifest_schema(spark, data_dir).collect()}
     assert types["PassengerId"] == "bigint" and types["Age"] == "double" and types["Name"] == "string"
 

@@ -197,26 +197,42 @@ def test_describe_all_text_top_and_timestamps(spark):
     assert (d["t"]["count"], d["t"]["n_unique"], d["t"]["top"], d["t"]["freq"]) == (3, 2, "2024-05-02 10:00:00", 2)
 
 
-def test_exact_quartiles_through_narrowed_brackets(spark, monkeypatch):
+@pytest.mark.parametrize("accuracy", [10_000, 100, 5])
+def test_exact_quartiles_at_any_sketch_accuracy(spark, accuracy):
     import random
 
-    from shipshape.operators import quantiles
+    from shipshape.operators.quantiles import group_quantiles
 
     rnd = random.Random(5)
-    values = [float(rnd.randint(0, 2000)) for _ in range(6000)] + [7.0] * 1500
-    df = spark.createDataFrame([(v, v * 3 - 1) for v in values], "a double, b double").repartition(4)
-    whole = quantiles.exact_quantiles(df, ["a", "b"], (0.25, 0.5, 0.75, 0.01))
-    monkeypatch.setattr(quantiles, "EXACT_LIMIT", 40)
-    monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", 200)
-    narrowed = quantiles.exact_quantiles(df, ["a", "b"], (0.25, 0.5, 0.75, 0.01))
-    ordered = sorted(values)
-    n = len(ordered)
-    for qi, q in enumerate((0.25, 0.5, 0.75, 0.01)):
-        pos = (n - 1) * q
-        lo, hi = ordered[math.floor(pos)], ordered[math.ceil(pos)]
-        want = lo + (hi - lo) * (pos - math.floor(pos))
-        assert whole[(0, qi)] == pytest.approx(want) and narrowed[(0, qi)] == pytest.approx(want)
-        assert narrowed[(1, qi)] == pytest.approx(want * 3 - 1)
+    groups = {
+        "many": [float(rnd.randint(0, 2000)) for _ in range(6000)] + [7.0] * 1500,
+        "unique": [rnd.uniform(-1, 1) for _ in range(3000)],
+        "flags": [float(i % 3 == 0) for i in range(3000)],
+        **{f"n{n}": [float(rnd.randint(0, 9)) for _ in range(n)] for n in range(1, 12)},
+    }
+    rows = [(g, x) for g, xs in groups.items() for x in [*xs, None, float("nan")]]
+    qs = (0.25, 0.5, 0.75, 0.01, 0.0, 1.0)
+    df = spark.createDataFrame([*rows, ("none", None)], "g string, x double").repartition(4)
+    got = {(r["g"], r["qi"]): r["value"] for r in group_quantiles(df, qs, accuracy).collect()}
+    assert len(got) == len(groups) * len(qs)
+    for g, xs in groups.items():
+        ordered = sorted(xs)
+        for qi, q in enumerate(qs):
+            pos = (len(xs) - 1) * q
+            lo, hi = ordered[math.floor(pos)], ordered[math.ceil(pos)]
+            assert got[(g, qi)] == pytest.approx(lo + (hi - lo) * (pos - math.floor(pos))), (g, q)
+
+
+def test_a_flag_column_takes_no_more_passes_than_a_unique_one(spark, monkeypatch):
+    from shipshape.operators import quantiles
+
+    passes = []
+    plain = quantiles._brackets
+    monkeypatch.setattr(quantiles, "_brackets", lambda *a: passes.append(1) or plain(*a))
+    df = spark.range(5000).selectExpr("id % 2 AS flag", "id AS key")
+    assert quantiles.exact_quantiles(df, ["flag"], (0.5,)) == {(0, 0): 0.5}
+    assert quantiles.exact_quantiles(df, ["key"], (0.5,)) == {(0, 0): 2499.5}
+    assert len(passes) == 2
 
 
 def test_read_csv_with_schema_and_row_ids(spark, tmp_path):
