@@ -23,7 +23,7 @@ from shipshape.functions import (
     round_half_even,
     utc_text,
 )
-from shipshape.operators.quantiles import exact_quantiles
+from shipshape.operators.quantiles import exact_quantiles, group_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -230,6 +230,22 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     return spark.createDataFrame(rows, _NUMERIC_SCHEMA)
 
 
+def describe_by_group(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """describe_numeric's cells of one numeric column for each distinct ``keys``.
+
+    A group without present values has count 0 and NULL cells.
+    """
+    values = df.select(F.struct(*[col(k).alias(k) for k in keys]).alias("g"), nan_to_null(col(column).cast("double")).alias("x"))
+    x = F.col("x")
+    moments = values.groupBy("g").agg(
+        F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max")
+    )
+    quartiles = group_quantiles(values, QUARTILES).groupBy("g").agg(
+        *[F.max(F.when(F.col("qi") == i, F.col("value"))).alias(f"p{round(100 * q)}") for i, q in enumerate(QUARTILES)]
+    )
+    return moments.join(quartiles, "g", "left").select("g.*", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
+
+
 def approx_describe_numeric(
     df: DataFrame, cols: Sequence[str] | None = None, accuracy: int = 10_000
 ) -> DataFrame:

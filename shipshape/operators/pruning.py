@@ -69,9 +69,12 @@ class _Pruner:
         return self.leaf_risk[""] / self.N
 
     def collapse(self, path: str) -> None:
-        removed = [p for p in self.expanded if p.startswith(path)]
-        for p in removed:
-            self.expanded.discard(p)
+        below = [path]
+        while below:
+            p = below.pop()
+            if p in self.expanded:
+                self.expanded.discard(p)
+                below += [p + "L", p + "R"]
         d_risk = self.model.risk(path) - self.leaf_risk[path]
         d_count = 1 - self.leaf_count[path]
         self.leaf_risk[path] = self.model.risk(path)
@@ -114,21 +117,24 @@ def fit_pruning_path(df: DataFrame, features: Sequence[str], label: str, **limit
     return pruning_path(fit_tree(df, features, label, **limits), df.sparkSession)
 
 
+def prune_at(model: TreeModel, alphas: Sequence[float]) -> list[TreeModel]:
+    """The model pruned at each alpha: weakest links collapse while their
+    effective alpha is at most the given one. One descent serves all alphas."""
+    pruner, pruned = _Pruner(model), {}
+    for ccp_alpha in sorted(set(alphas)):
+        if ccp_alpha <= 0:
+            pruned[ccp_alpha] = model
+            continue
+        limit = Fraction(ccp_alpha) * (1 + Fraction(ALPHA_TOLERANCE))
+        while (weakest := pruner.weakest()) and weakest[0] <= limit:
+            pruner.collapse(weakest[1])
+        pruned[ccp_alpha] = pruner.pruned_model()
+    return [pruned[a] for a in alphas]
+
+
 def prune(model: TreeModel, ccp_alpha: float) -> TreeModel:
     """Collapse weakest links while their effective alpha is <= ccp_alpha."""
-    if ccp_alpha <= 0:
-        return model
-    limit = Fraction(ccp_alpha)
-    pr = _Pruner(model)
-    while True:
-        w = pr.weakest()
-        if w is None:
-            break
-        a, path = w
-        if a > limit and (a - limit) > abs(limit) * Fraction(ALPHA_TOLERANCE):
-            break
-        pr.collapse(path)
-    return pr.pruned_model()
+    return prune_at(model, [ccp_alpha])[0]
 
 
 def fit_pruned_tree(
@@ -167,7 +173,8 @@ def alpha_sweep(
     train_accuracy.
     """
     spark = None
-    pruned = [prune(model, a) for a in alphas]
+    pruned = prune_at(model, alphas)
+    full_leaves = model.leaves()
     rows = []
     mapping = []
     for step, (a, pm) in enumerate(zip(alphas, pruned)):
@@ -175,7 +182,7 @@ def alpha_sweep(
         for leaf in pm.leaves():
             correct += max(pm.nodes[leaf].counts)
         rows.append((step, float(a), pm.node_count(), correct / model.n_train))
-        for leaf in model.leaves():
+        for leaf in full_leaves:
             mapping.append((step, leaf, pm.prediction(_ancestor_leaf(pm, leaf))))
     if test is None:
         from pyspark.sql import SparkSession

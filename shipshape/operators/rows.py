@@ -32,6 +32,16 @@ def value_at(df: DataFrame, column: str, order_by: Sequence[str]) -> DataFrame:
     return head(df, order_by, 1).select(col(column).alias("value"))
 
 
+def value_by_key(df: DataFrame, column: str, key_col: str, key: object, latest_by: str) -> DataFrame:
+    """One column's value in the row labelled ``key``, as ``value``.
+
+    Of several such rows the latest by ``latest_by`` counts (still tied: the
+    largest value); without any there is no row.
+    """
+    found = F.max_by(col(column), F.struct(col(latest_by), col(column)))
+    return df.where(col(key_col) == F.lit(key)).groupBy(col(key_col)).agg(found.alias("value")).select("value")
+
+
 def _uniform(seed: int, parts: Sequence[Column]) -> Column:
     """A repeatable uniform draw in [0, 1) from a hash of seed and parts."""
     h = F.xxhash64(F.lit(int(seed)), *parts)

@@ -137,11 +137,14 @@ class TreeModel:
 
     def copy_pruned(self, collapsed: set[str]) -> TreeModel:
         """The subtree with every node in ``collapsed`` turned into a leaf."""
-        keep = {}
-        for path, node in self.nodes.items():
-            if any(path.startswith(c) and path != c for c in collapsed if len(c) < len(path)):
-                continue
-            keep[path] = Node(path, node.counts, node.split, node.searched, node.expanded and path not in collapsed)
+        keep, below = {}, [""]
+        while below:
+            path = below.pop()
+            node = self.nodes[path]
+            stays = node.expanded and path not in collapsed
+            keep[path] = Node(path, node.counts, node.split, node.searched, stays)
+            if stays:
+                below += [path + "L", path + "R"]
         return TreeModel(self.features, self.classes, keep, self.n_train, dict(self.params))
 
     # --- as a table ------------------------------------------------------
@@ -176,18 +179,22 @@ class TreeModel:
         return spark.createDataFrame(self.rows(), self.schema())
 
     # --- routing ---------------------------------------------------------
-    def route_expr(self, feature_cols: Sequence[Column] | None = None) -> Column:
-        """struct(leaf, prediction) of the leaf each row reaches; a row goes
-        left when its feature value is <= the node's threshold."""
-        cols = list(feature_cols) if feature_cols is not None else [col(f) for f in self.features]
-
-        def build(path: str) -> Column:
-            if self.is_leaf(path):
-                return F.struct(F.lit(path).alias("leaf"), F.lit(self.prediction(path)).cast("bigint").alias("prediction"))
-            s = self.nodes[path].split
-            return F.when(cols[s.feature] <= F.lit(float(s.threshold)), build(path + "L")).otherwise(build(path + "R"))
-
-        return build("")
+    def route_sql(self, names: Sequence[str]) -> str:
+        """SQL for struct(leaf, prediction) of the leaf each row reaches; a row
+        goes left when its feature, held by the column of that position in
+        ``names``, is <= the node's threshold."""
+        parts, todo = [], [""]
+        while todo:
+            path = todo.pop()
+            if path[:1] in (",", ")"):
+                parts.append(path)
+            elif self.is_leaf(path):
+                parts.append(f"named_struct('leaf', '{path}', 'prediction', {self.prediction(path)}L)")
+            else:
+                s = self.nodes[path].split
+                parts.append(f"if({names[s.feature]} <= double('{float(s.threshold)!r}'), ")
+                todo += [")", path + "R", ", ", path + "L"]
+        return "".join(parts)
 
 
 # ---------------------------------------------------------------------------
@@ -558,7 +565,9 @@ def predict(
     cols = list(feature_cols) if feature_cols is not None else [col(f) for f in model.features]
     internal = sum(1 for n in model.nodes.values() if n.expanded)
     if internal <= EXPRESSION_NODES:
-        routed = df.withColumn("__route", model.route_expr(cols))
+        names = [f"__feature{i}" for i in range(len(cols))]
+        routed = df.select("*", *[c.alias(n) for c, n in zip(cols, names)]).withColumn("__route", F.expr(model.route_sql(names)))
+        routed = routed.drop(*names)
     else:
         routed = _route_by_joins(model, df, cols)
     return routed.withColumn(leaf_name, F.col("__route.leaf")).withColumn(
@@ -566,6 +575,17 @@ def predict(
     ).drop("__route")
 
 
+def feature_importance(model: TreeModel, spark) -> DataFrame:
+    """How much of the impurity each feature's splits remove, in all and as a share."""
+    decrease = [Fraction(0)] * len(model.features)
+    for path, node in model.nodes.items():
+        if node.expanded:
+            decrease[node.split.feature] += model.risk(path) - model.risk(path + "L") - model.risk(path + "R")
+    total = sum(decrease)
+    rows = [(f, float(d / model.n_train), float(d / total) if total else 0.0) for f, d in zip(model.features, decrease)]
+    return spark.createDataFrame(rows, "feature string, impurity_decrease double, importance double")
+
+
 def accuracy(
     model: TreeModel,
     df: DataFrame,

@@ -131,6 +131,16 @@ def first_passenger_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.value_at(manifest(spark, data_dir), "sex", PASSENGER_ORDER)
 
 
+def sex_of_passenger(spark: SparkSession, data_dir: str, passenger_id: int = 8) -> DataFrame:
+    """The sex, as stored, in a passenger's latest record."""
+    return rows.value_by_key(manifest(spark, data_dir), "sex", "passenger_id", passenger_id, "recorded_at")
+
+
+def fares_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric summary of the fares of each ticket class, with exact quartiles."""
+    return profile.describe_by_group(manifest(spark, data_dir), ["pclass"], "fare")
+
+
 # --- The same results in DuckDB SQL over a view named manifest. ---
 
 MISSING_VALUES_SQL = """
@@ -342,3 +352,15 @@ DESCRIBE_ALL_SQL = _describe_all_sql("manifest", _MANIFEST_KINDS)
 HOLDOUT_DESCRIBE_ALL_SQL = _describe_all_sql(
     "manifest_holdout", [k for k in _MANIFEST_KINDS if k[0] != "survived"]
 )
+
+SEX_OF_PASSENGER_SQL = """
+SELECT sex AS value FROM manifest WHERE passenger_id = 8
+ORDER BY recorded_at DESC NULLS LAST, sex DESC NULLS LAST LIMIT 1
+"""
+
+FARES_BY_CLASS_SQL = """
+SELECT pclass, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+  quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max
+FROM (SELECT pclass, CASE WHEN NOT isnan(fare) THEN fare END AS x FROM manifest)
+GROUP BY pclass
+"""

@@ -19,8 +19,9 @@ from shipshape.operators import correlation, profile, rates
 from shipshape.sources.csv import read_written_csv, write_csv
 from shipshape.sources.tables import new_work_path, read_table
 
+
 def _written_rows(spark: SparkSession, path: str) -> int:
-    return spark.read.option("header", True).csv(path).count()
+    return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path).count()
 
 
 def profile_report(

@@ -153,6 +153,11 @@ def fit_limited_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_on(training_matrix(_manifest(spark, data_dir)), **LIMITED).to_frame(spark)
 
 
+def limited_tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gini importance of age and sex in the limited tree."""
+    return tree.feature_importance(fit_on(training_matrix(_manifest(spark, data_dir)), **LIMITED), spark)
+
+
 def fit_full_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlimited tree the pruning study starts from, as a node table."""
     return fit_on(training_matrix(_manifest(spark, data_dir))).to_frame(spark)

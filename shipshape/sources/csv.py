@@ -342,11 +342,16 @@ def write_csv(
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read back a folder written by write_csv with a known schema."""
+    """Read back a folder written by write_csv with a known schema.
+
+    Text may hold line breaks, so each part file is read by one task.
+    """
     return (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("quote", '"')
+        .option("multiLine", True)
+        .option("lineSep", "\n")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")

@@ -90,7 +90,7 @@ def test_infer_types(spark):
 
 def test_csv_round_trip_keeps_values(spark, tmp_path):
     # Made-up text with spaces, commas, quotes and accents for the test.
-    rows = [(1, " lead", 0.1 + 0.2, ""), (2, 'a, "b"', float("nan"), "é ü"), (3, None, None, "trail ")]
+    rows = [(1, " lead", 0.1 + 0.2, ""), (2, 'a, "b"', float("nan"), "é ü"), (3, None, None, "trail "), (4, 'a\nb,"\n', 1.0, "c\r\nd")]
     df = spark.createDataFrame(rows, "id bigint, s string, x double, t string")
     path = str(tmp_path / "out")
     write_csv(df, path)
@@ -98,6 +98,7 @@ def test_csv_round_trip_keeps_values(spark, tmp_path):
     assert back[1]["s"] == " lead" and back[1]["x"] == 0.1 + 0.2 and back[1]["t"] is None
     assert back[2]["s"] == 'a, "b"' and back[2]["x"] is None and back[2]["t"] == "é ü"
     assert back[3]["s"] is None and back[3]["t"] == "trail "
+    assert back[4]["s"] == 'a\nb,"\n' and back[4]["t"] == "c\r\nd" and len(back) == 4
 
 
 def test_manifest_round_trip(spark, sf001):

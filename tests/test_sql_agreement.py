@@ -28,6 +28,8 @@ CASES = [
     (mp.manifest_head, mp.HEAD_SQL, True),
     (mp.manifest_tail, mp.TAIL_SQL, True),
     (mp.first_passenger_sex, mp.FIRST_PASSENGER_SEX_SQL, False),
+    (mp.sex_of_passenger, mp.SEX_OF_PASSENGER_SQL, False),
+    (mp.fares_by_class, mp.FARES_BY_CLASS_SQL, False),
     (mr.survival_by_sex_class, mr.SURVIVAL_BY_SEX_CLASS_SQL, True),
     (mr.survival_by_port_class, mr.SURVIVAL_BY_PORT_CLASS_SQL, True),
     (mr.survival_by_voyage, mr.SURVIVAL_BY_VOYAGE_SQL, False),

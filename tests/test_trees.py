@@ -1,6 +1,7 @@
 """Trees against hand-worked cases and a brute-force exact fit kept here."""
 
 import random
+import time
 from fractions import Fraction
 
 import pytest
@@ -185,6 +186,35 @@ def test_prune_at_exact_boundary(cells):
     assert pruning.prune(full, 0.0).node_count() == 13
 
 
+def test_importances_add_up(cells, spark):
+    full = tree.fit_tree(cells, ["age", "sex"], "label")
+    rows = {r["feature"]: r for r in tree.feature_importance(full, spark).collect()}
+    leaves = sum(full.nodes[p].n / full.n_train * full.gini(p) for p in full.leaves())
+    assert sum(r["impurity_decrease"] for r in rows.values()) == pytest.approx(full.gini("") - leaves)
+    assert sum(r["importance"] for r in rows.values()) == pytest.approx(1) and set(rows) == {"age", "sex"}
+    stump = tree.feature_importance(pruning.prune(full, 1.0), spark).collect()
+    assert [(r["impurity_decrease"], r["importance"]) for r in stump] == [(0, 0), (0, 0)]
+
+
+def test_a_tree_of_many_leaves_is_pruned_quickly():
+    nodes, depth = {}, 14
+    for d in range(depth, -1, -1):
+        for i in range(2**d):
+            path = format(i, f"0{d}b").replace("0", "L").replace("1", "R") if d else ""
+            if d == depth:
+                nodes[path] = tree.Node(path, (i % 5 + 1, i % 3))
+            else:
+                counts = tuple(map(sum, zip(nodes[path + "L"].counts, nodes[path + "R"].counts)))
+                nodes[path] = tree.Node(path, counts, tree.Split(0, float(i), (), 0), True, True)
+    model = tree.TreeModel(["x"], [0, 1], nodes, nodes[""].n)
+    start = time.monotonic()
+    alphas = [0.0, 1e-7, 1e-6, 1e-5, 1.0]
+    sizes = [m.node_count() for m in pruning.prune_at(model, alphas)]
+    assert time.monotonic() - start < 20
+    assert sizes[0] == 2 ** (depth + 1) - 1 and sizes[-1] == 1 and sizes == sorted(sizes, reverse=True)
+    assert sizes[2] == pruning.prune(model, 1e-6).node_count()
+
+
 def test_value_ranges_give_the_same_tree(spark, monkeypatch):
     rnd = random.Random(11)
     rows = [(float(rnd.randint(0, 300)), float(rnd.randint(0, 3)), rnd.randint(0, 1)) for _ in range(600)]
