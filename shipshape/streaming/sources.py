@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,9 +22,12 @@ def table_stream(
     return reader.parquet(folder)
 
 
-def manifest_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def manifest_table_stream(
+    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet`` (one file or a folder of
-    files) as a stream."""
+    files) as a stream. A batch takes every file that waits, so a cluster
+    works through a backlog at once, unless ``max_files_per_trigger`` is set."""
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     if _is_folder(spark, path):
         return table_stream(spark, path, "*.parquet", max_files_per_trigger)
@@ -34,8 +35,7 @@ def manifest_table_stream(spark: SparkSession, data_dir: str, name: str, max_fil
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.isdir(path.removeprefix("file:"))
+    """Whether the file system that Spark reads ``path`` from holds a folder there."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

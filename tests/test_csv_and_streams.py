@@ -14,7 +14,7 @@ from shipshape.plans import training
 from shipshape.sources.csv import read_written_csv, split_fields, write_csv
 from shipshape.streaming import aggregates, scoring
 from shipshape.streaming import ingest as stream_ingest
-from shipshape.streaming.sources import table_stream
+from shipshape.streaming.sources import manifest_table_stream, run_until_caught_up, table_stream
 
 HEADER = ",".join(ingest.MANIFEST_HEADER)
 
@@ -254,3 +254,17 @@ def test_a_line_of_many_quotes_is_split(spark):
     line = "a," + '"b,"' * 50_000
     row = spark.createDataFrame([(line,), ("",), ("x,,",)], "line string").select(split_fields(F.col("line"))).collect()
     assert [len(r[0]) for r in row] == [2, 1, 3] and row[0][0][1] == line[2:]
+
+
+def test_a_backlog_of_many_files_is_one_batch(spark, tmp_path):
+    spark.range(60).repartition(12).write.parquet(str(tmp_path / "arrivals.parquet"))
+    batches = []
+    query = (
+        manifest_table_stream(spark, str(tmp_path), "arrivals")
+        .writeStream.foreachBatch(lambda df, _: batches.append(df.count()))
+        .option("checkpointLocation", str(tmp_path / "state"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_until_caught_up(query)
+    assert batches == [60]
