@@ -148,14 +148,15 @@ def fit_language_model(snippets: list[tuple[str, str]], rounds: int = 40, seed:
     """Maximise the likelihood of the labels of (text, language) snippets.
 
     Three snippets at a time are joined into one code-switched text, so that
-    the transitions between languages are learned too.
+    the transitions between languages are learned too. Where no snippet has a
+    letter, the model knows no language and every text is ``und``.
     """
     labels = sorted({lang for _, lang in snippets})
     shuffled = [snippets[i] for i in np.random.default_rng(seed).permutation(len(snippets))]
     data, offsets = text_bytes(pc.utf8_lower(pa.array([text for text, _ in shuffled], pa.string())))
     words = word_features(data, offsets)
     if not len(words.row):
-        raise ValueError("no snippet has a letter")
+        return LanguageModel([UNDETERMINED], np.zeros((TABLE_ROWS, 1)), words.hashes, np.zeros((1, 1)), np.zeros((1, 1)))
     gold = np.array([labels.index(lang) for _, lang in shuffled])[words.row]
     text = words.row // 3
     hashes, counts = np.unique(words.hashes, return_counts=True)
@@ -219,7 +220,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
     Returns the id under its own name, ``lang`` (of most words), ``score`` (its
     expected share of the words) and ``spans`` (runs of words in one language:
     ``lang``, ``words``). Texts that are null or have no letter are ``und``
-    with score 0 and no spans.
+    with score 0 and no spans; so are all texts if the model knows no language.
     """
     limit = max(1 << 16, BLOCK_BYTES * 4 // max(4, len(model.labels)))
 
@@ -236,7 +237,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
                     best = chances.argmax(1)
                     shares = np.stack([np.bincount(words.row, c, n) for c in chances.T], axis=1)
                 shares /= np.maximum(shares.sum(1, keepdims=True), 1e-12)
-                on = lettered[first:end]
+                on = lettered[first:end] & (model.labels != [UNDETERMINED])
                 keep = on[words.row]
                 row, best = words.row[keep], best[keep]
                 new = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (best[1:] != best[:-1]))[: len(row)])

@@ -113,7 +113,7 @@ def mix_sources(
     placed = keyed.join(
         starts, F.col("source").eqNullSafe(F.col("start_source")) & (F.col("bucket") == F.col("start_bucket"))
     )
-    within = Window.partitionBy("source", "bucket").orderBy("key", "id").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source", "bucket").orderBy("key", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
     before = F.col("start") + F.sum("size").over(within) - F.col("size")
     part = F.greatest(F.lit(0), F.least(F.col("size"), F.col("budget") - before))
     return (

@@ -158,16 +158,17 @@ def fit_quality(
 
     ``marks`` holds ids with 1 (good) or 0 (bad). Bad marks serve only to
     estimate the class prior; their texts are not learned from. Texts without
-    a mark are the unlabelled ones; if there are none, all texts are. Raises
-    ValueError when no good text is marked.
+    a mark are the unlabelled ones; if there are none, all texts are. Marks of
+    ids that ``docs`` lacks don't count. Where no text is marked as good, there
+    is nothing to learn, and the model gives every text 0.5.
     """
     pick = F.xxhash64(F.lit(seed), F.col(id_col))
-    marks = marks.where(F.col(mark_col).isNotNull()).select(F.col(id_col), F.col(mark_col).alias("mark"))
-    good = marks.where("mark = 1").select(id_col).orderBy(pick, id_col).limit(sample)
     ids = docs.select(id_col)
-    prior = marks.join(ids, id_col, "left_semi").agg(F.avg((F.col("mark") == 1).cast("double"))).first()[0]
+    marks = marks.where(F.col(mark_col).isNotNull()).select(F.col(id_col), F.col(mark_col).alias("mark")).join(ids, id_col, "left_semi")
+    good = marks.where("mark = 1").select(id_col).distinct().orderBy(pick, id_col).limit(sample)
+    prior = marks.agg(F.avg((F.col("mark") == 1).cast("double"))).first()[0]
     if not prior:
-        raise ValueError("no text is marked as good")
+        return QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros((N_FEATURES + 1, 1)), np.zeros(2), 0.5)
     unmarked = ids.join(marks, id_col, "left_anti").orderBy(pick, id_col).limit(sample)
     if unmarked.isEmpty():
         unmarked = ids.orderBy(pick, id_col).limit(sample)

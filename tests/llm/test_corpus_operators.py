@@ -16,7 +16,7 @@ from shipshape.llm import exact_copies as copies
 from shipshape.llm.components import connected_components
 from shipshape.llm.conversations import format_chats
 from shipshape.llm.jaccard_join import jaccard_components
-from shipshape.llm.language import fit_language_model, forward_backward, label_languages
+from shipshape.llm.language import fit_language_model, forward_backward, label_languages, learn_languages
 from shipshape.llm.licenses import find_licenses
 from shipshape.llm.mixing import mix_sources, word_count
 from shipshape.llm.pieces import SPACE, PieceEncoder, Vocabulary, encode_pieces
@@ -277,8 +277,17 @@ def test_quality_is_learned_from_good_and_unmarked_texts(spark):
     scores = {r["doc_id"]: r["score"] for r in score_quality(df, fit_quality(df, marks)).collect()}
     assert sum((scores[i] >= 0.5) == good for i, good in truth.items()) > 0.97 * len(truth)
     assert 0 <= scores[9000] <= 1
-    with pytest.raises(ValueError):
-        fit_quality(df, marks.limit(0))
+
+
+def test_nothing_to_learn_from_gives_neutral_results(docs, nothing, texts, spark):
+    marks = spark.createDataFrame([(1, 0), (10**9, 1), (2, None)], "doc_id long, quality int")
+    for marked in (marks, marks.limit(0)):
+        assert {r["score"] for r in score_quality(docs, fit_quality(docs, marked)).collect()} == {0.5}
+    assert score_quality(nothing, fit_quality(nothing, marks)).count() == 0
+    langs = docs.withColumn("lang", docs["source"])
+    for learned in (langs.limit(0), langs.where("doc_id < 0")):
+        rows = label_languages(docs, learn_languages(learned)).collect()
+        assert len(rows) == len(texts) and {(r["lang"], r["score"], len(r["spans"])) for r in rows} == {("und", 0.0, 0)}
 
 
 def test_license_notices_need_the_exact_wording(spark):
