@@ -15,15 +15,17 @@ On Spark:
 
 1. The training rows are collapsed into weighted rows, one per distinct
    (features, label), by a two-phase aggregation, and cut from their lineage.
-2. Each round scores every candidate of every node being searched in one
-   query: the features are unpivoted, rows are summed per (node, feature,
-   value), running class counts come from a window ordered by value, and each
+2. Each round scores every candidate of every large node being searched in
+   one query: the features are unpivoted, rows are summed per (node, feature,
+   value), running class counts come from windows over value ranges, and each
    node keeps its best candidate with ``max_by``. Maximizing the gain is
    maximizing sum(L_k^2)/n_L + sum(R_k^2)/n_R, which is computed from exact
-   integer counts as an integer part and a correctly rounded fraction, so
-   candidates that tie exactly compare equal and the tie rule decides.
+   integer counts as an integer part and 42 decimals, cut off. Equal scores
+   give equal digits, so the tie rule decides; different ones differ in them
+   in any node of up to 6e10 rows.
 3. Only one winning split per node reaches the driver. The rows are routed to
-   the children with a broadcast join of that round's splits.
+   the children with a broadcast join of that round's splits. A node with few
+   distinct rows is grown to its end in one task instead.
 4. Best-first growth under a leaf cap expands speculatively: each round
    searches the children of the leaves that may be split next, then replays
    the best-first choice on the driver with exact fractions, so the number of
@@ -45,6 +47,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipshape.functions import col, nan_to_null
+from shipshape.operators.subtrees import SUBTREE_SCHEMA, subtree_grower
 from shipshape.sources.tables import checkpoint_or_persist
 
 # Above this many internal nodes, prediction routes rows with one broadcast
@@ -52,9 +55,9 @@ from shipshape.sources.tables import checkpoint_or_persist
 EXPRESSION_NODES = 4096
 # The routed training rows are checkpointed every this many rounds.
 CHECKPOINT_EVERY = 4
-# Above this many weighted training rows, the running counts of a node and
-# feature are computed over value ranges instead of one window.
-WINDOW_VALUES = 1_000_000
+# Nodes with at most this many distinct (features, label) rows are grown to
+# their end in one task each.
+TASK_ROWS = 20_000
 RANGE_BUCKETS = 256
 RANGE_ACCURACY = 20_000
 # Up to this many splits are looked up in a literal map instead of a join,
@@ -72,7 +75,12 @@ class Split:
     feature: int
     threshold: float
     left: tuple[int, ...]
-    score: Fraction
+    left_rows: int = 0  # distinct (features, label) rows that go left
+
+    def score(self, counts: tuple[int, ...]) -> Fraction:
+        """sum(L_k^2)/n_L + sum(R_k^2)/n_R for a node with these class counts."""
+        right = [a - b for a, b in zip(counts, self.left)]
+        return sum(Fraction(sum(c * c for c in side), sum(side)) for side in (self.left, right))
 
 
 @dataclass
@@ -82,6 +90,7 @@ class Node:
     split: Split | None = None  # best candidate, once searched
     searched: bool = False
     expanded: bool = False
+    rows: int = 0  # distinct (features, label) rows, while growing
 
     @property
     def depth(self) -> int:
@@ -93,7 +102,7 @@ class Node:
 
     def gain_times_n(self) -> Fraction:
         """N times the gain of the best split: score - sum n_k^2 / n."""
-        return self.split.score - Fraction(sum(c * c for c in self.counts), self.n)
+        return self.split.score(self.counts) - Fraction(sum(c * c for c in self.counts), self.n)
 
 
 @dataclass
@@ -220,7 +229,6 @@ def fit_tree(
     min_samples_leaf: int = 1,
     max_leaf_nodes: int | None = None,
     classes: Sequence[int] | None = None,
-    window_values: int = WINDOW_VALUES,
 ) -> TreeModel:
     """Fit a Gini tree on the numeric ``features`` to predict ``label``.
 
@@ -265,9 +273,8 @@ def fit_tree(
     counts = [0] * len(classes)
     for r in per_label:
         counts[classes.index(r["y"])] = int(r["n"])
-    nodes = {"": Node("", tuple(counts))}
+    nodes = {"": Node("", tuple(counts), rows=sum(int(r["distinct_rows"]) for r in per_label))}
     grower = _Grower(spark, rows, k, len(classes), max_depth, min_samples_leaf, max_leaf_nodes, nodes)
-    grower.bucketed = sum(int(r["distinct_rows"]) for r in per_label) > window_values
     grower.grow()
     grower.release()
     # Children searched ahead for a node that best-first never split are not
@@ -289,7 +296,7 @@ class _Grower:
         self.nodes = nodes
         self.rounds = 0
         self.garbage: list[DataFrame] = []
-        self.bucketed = False
+        self.finished: list[str] = []  # nodes grown to their end, whose rows may go
 
     # A node may be searched for a split only if it could be split at all.
     def splittable(self, node: Node) -> bool:
@@ -366,15 +373,16 @@ class _Grower:
         s = node.split
         left = s.left
         right = tuple(a - b for a, b in zip(node.counts, left))
-        return [Node(node.path + "L", left), Node(node.path + "R", right)]
+        return [Node(node.path + "L", left, rows=s.left_rows), Node(node.path + "R", right, rows=node.rows - s.left_rows)]
 
     def expand_rows(self, parents: list[Node], dead: list[str]) -> None:
         """Route the rows of ``parents`` to their children, dropping the rows
-        of children that are final leaves.
+        of children that are final leaves and of nodes grown to their end.
 
         The routed rows are kept in memory and on disk; every few rounds they
         are checkpointed to cut the lineage.
         """
+        dead, self.finished = dead + self.finished, []
         feats = ", ".join(f"f{i}" for i in range(self.k))
         if len(parents) <= LITERAL_SPLITS:
             # A handful of splits travel inside the expression itself.
@@ -419,20 +427,11 @@ class _Grower:
         """(node, fi, x, nx, l_k): per distinct value, the next larger value
         and the class counts of the rows at or below it.
 
-        Small inputs use one window per (node, feature). Large ones split
-        each (node, feature) into value ranges at sketched quantiles: running
-        counts within a range, plus the totals of the ranges before it, so
-        no task holds all values of a feature.
+        Each (node, feature) is split into value ranges at sketched
+        quantiles: running counts within a range, plus the totals of the
+        ranges before it, so no task holds all values of a feature.
         """
-        classes = range(self.n_classes)
-        if not self.bucketed:
-            window = "PARTITION BY node, fi ORDER BY x"
-            running = f"({window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
-            return per_value.selectExpr(
-                "node", "fi", "x", f"lead(x) OVER ({window}) AS nx",
-                *[f"sum(c{c}) OVER {running} AS l{c}" for c in classes],
-                *[f"sum(c{c}) OVER (PARTITION BY node, fi) AS t_{c}" for c in classes],
-            )
+        classes = [*range(self.n_classes), "rows"]
         grid = ", ".join(str(i / RANGE_BUCKETS) for i in range(1, RANGE_BUCKETS))
         bounds = per_value.groupBy("node", "fi").agg(
             F.expr(f"percentile_approx(x, array({grid}), {RANGE_ACCURACY}) AS bounds")
@@ -465,21 +464,46 @@ class _Grower:
             *[f"t_{c}" for c in classes],
         )
 
+    def rows_of(self, paths: list[str]) -> DataFrame:
+        if len(paths) <= LITERAL_NODES:
+            return self.rows.where(F.col("node").isin(paths))
+        wanted = self.spark.createDataFrame([(p,) for p in paths], "node string")
+        # One row per searched node: bounded by the model's size.
+        return self.rows.join(F.broadcast(wanted), "node", "left_semi")
+
     def search(self, targets: list[Node]) -> None:
-        """Find the best split of every node in ``targets`` in one query."""
+        """Find the best split of every node in ``targets``, and of all nodes below the small ones."""
+        small = [t for t in targets if t.rows <= TASK_ROWS]
+        large = [t for t in targets if t.rows > TASK_ROWS]
+        if small:
+            self.grow_small(small)
+        if large:
+            self.search_large(large)
+        for t in targets:
+            t.searched = True
+        for old in self.garbage:
+            old.unpersist()
+        self.garbage = []
+
+    def grow_small(self, targets: list[Node]) -> None:
+        grow = subtree_grower(self.k, self.n_classes, self.max_depth, self.msl)
+        grown = self.rows_of([t.path for t in targets]).groupBy("node").applyInArrow(grow, SUBTREE_SCHEMA)
+        known = {t.path: t for t in targets}
+        for r in grown.collect():
+            node = known.get(r["path"]) or Node(r["path"], tuple(r["counts"]), searched=True)
+            if r["feature"] is not None:
+                node.split = Split(r["feature"], r["threshold"], tuple(r["left"]), r["left_rows"])
+            self.nodes[node.path] = node
+        self.finished += known
+
+    def search_large(self, targets: list[Node]) -> None:
         nk = self.n_classes
         classes = range(nk)
-        paths = [t.path for t in targets]
-        if len(paths) <= LITERAL_NODES:
-            rows = self.rows.where(F.col("node").isin(paths))
-        else:
-            wanted = self.spark.createDataFrame([(p,) for p in paths], "node string")
-            # One row per searched node: bounded by the model's size.
-            rows = self.rows.join(F.broadcast(wanted), "node", "left_semi")
+        rows = self.rows_of([t.path for t in targets])
         pairs = ", ".join(f"struct({i} AS fi, f{i} AS x)" for i in range(self.k))
         long = rows.selectExpr("node", "yk", "w", f"inline(array({pairs}))")
         per_value = long.groupBy("node", "fi", "x").agg(
-            *[F.expr(f"sum(CASE WHEN yk = {c} THEN w ELSE 0 END) AS c{c}") for c in classes]
+            *[F.expr(f"sum(CASE WHEN yk = {c} THEN w ELSE 0 END) AS c{c}") for c in classes], F.count("*").alias("crows")
         )
         cum = self.running_counts(per_value, len(targets)).selectExpr(
             "*", " + ".join(f"t_{c}" for c in classes) + " AS t_n"
@@ -489,40 +513,35 @@ class _Grower:
         sq_l = " + ".join(f"cast(l{c} AS {dec}) * cast(l{c} AS {dec})" for c in classes)
         sq_r = " + ".join(f"cast(t_{c} - l{c} AS {dec}) * cast(t_{c} - l{c} AS {dec})" for c in classes)
         cand = cum.where("nx IS NOT NULL").selectExpr(
-            "node", "fi", "x", "nx", *[f"l{c}" for c in classes], f"{n_l} AS n_l", f"t_n - ({n_l}) AS n_r",
+            "node", "fi", "x", "nx", "lrows", *[f"l{c}" for c in classes], f"{n_l} AS n_l", f"t_n - ({n_l}) AS n_r",
             f"cast({sq_l} AS decimal(38,0)) AS sq_l", f"cast({sq_r} AS decimal(38,0)) AS sq_r",
         ).where(f"n_l >= {self.msl} AND n_r >= {self.msl}")
-        # score = sq_l / n_l + sq_r / n_r = p / q, kept as floor(p / q) and the
-        # correctly rounded remainder fraction, both exact functions of p, q.
+        # score = sq_l / n_l + sq_r / n_r = p / q, as floor(p / q) and three
+        # groups of 14 decimals; equal fractions have equal digits.
         scored = cand.selectExpr(
             "node",
             "fi",
             "CASE WHEN x / 2 + nx / 2 >= nx THEN x ELSE x / 2 + nx / 2 END AS thr",
+            "lrows",
             *[f"l{c}" for c in classes],
-            f"sq_l * cast(n_r AS {dec}) + sq_r * cast(n_l AS {dec}) AS p",
-            f"cast(n_l AS {dec}) * cast(n_r AS {dec}) AS q",
-        ).selectExpr("*", "p div q AS ip").selectExpr(
-            "*", "cast(p - cast(ip AS decimal(38,0)) * q AS double) / cast(q AS double) AS fp"
+            f"sq_l * cast(n_r AS {dec}) + sq_r * cast(n_l AS {dec}) AS rest",
+            f"cast(cast(n_l AS {dec}) * cast(n_r AS {dec}) AS decimal(24,0)) AS q",
         )
+        digits = [f"digits{i}" for i in range(4)]
+        for name in digits:
+            scored = scored.withColumn(name, F.expr("rest div q")).withColumn(
+                "rest", F.expr("cast(rest % q AS decimal(23,0)) * cast(100000000000000 AS decimal(15,0))")
+            )
         lefts = ", ".join(f"l{c}" for c in classes)
         best = scored.groupBy("node").agg(
-            F.expr(f"max_by(struct(fi, thr, p, q, {lefts}), struct(ip, fp, -fi, -thr)) AS b")
+            F.expr(f"max_by(struct(fi, thr, lrows, {lefts}), struct({', '.join(digits)}, -fi, -thr)) AS b")
         )
         found = {}
         for r in best.collect():
             b = r["b"]
-            found[r["node"]] = Split(
-                feature=int(b["fi"]),
-                threshold=float(b["thr"]),
-                left=tuple(int(b[f"l{c}"]) for c in classes),
-                score=Fraction(int(b["p"]), int(b["q"])),
-            )
+            found[r["node"]] = Split(int(b["fi"]), float(b["thr"]), tuple(int(b[f"l{c}"]) for c in classes), int(b["lrows"]))
         for t in targets:
             t.split = found.get(t.path)
-            t.searched = True
-        for old in self.garbage:
-            old.unpersist()
-        self.garbage = []
 
 
 # ---------------------------------------------------------------------------

@@ -154,9 +154,11 @@ def random_rows(seed, n):
     return rows
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
+@pytest.mark.parametrize("seed,task_rows", [(1, 0), (2, 12), (3, 20_000), (4, 20_000)])
 @pytest.mark.parametrize("limits", [{}, {"max_depth": 3, "min_samples_leaf": 4, "max_leaf_nodes": 6}, {"max_leaf_nodes": 3}])
-def test_matches_brute_force(spark, seed, limits):
+def test_matches_brute_force(spark, monkeypatch, seed, task_rows, limits):
+    """Whether nodes are searched over the cluster, grown in one task each, or both."""
+    monkeypatch.setattr(tree, "TASK_ROWS", task_rows)
     rows = random_rows(seed, 120)
     df = spark.createDataFrame(rows, "a double, b double, y int").repartition(5)
     m = tree.fit_tree(df, ["a", "b"], "y", **limits)
@@ -205,7 +207,7 @@ def test_a_tree_of_many_leaves_is_pruned_quickly():
                 nodes[path] = tree.Node(path, (i % 5 + 1, i % 3))
             else:
                 counts = tuple(map(sum, zip(nodes[path + "L"].counts, nodes[path + "R"].counts)))
-                nodes[path] = tree.Node(path, counts, tree.Split(0, float(i), (), 0), True, True)
+                nodes[path] = tree.Node(path, counts, tree.Split(0, float(i), ()), True, True)
     model = tree.TreeModel(["x"], [0, 1], nodes, nodes[""].n)
     start = time.monotonic()
     alphas = [0.0, 1e-7, 1e-6, 1e-5, 1.0]
@@ -222,10 +224,23 @@ def test_value_ranges_give_the_same_tree(spark, monkeypatch):
     df = spark.createDataFrame(rows, "a double, b double, y int").repartition(4)
     whole = tree.fit_tree(df, ["a", "b"], "y", max_depth=6)
     monkeypatch.setattr(tree, "RANGE_BUCKETS", 8)
-    ranged = tree.fit_tree(df, ["a", "b"], "y", max_depth=6, window_values=0)
+    monkeypatch.setattr(tree, "TASK_ROWS", 0)
+    ranged = tree.fit_tree(df, ["a", "b"], "y", max_depth=6)
 
     def table(m):
         return {p: (n.counts, (n.split.feature, n.split.threshold) if n.expanded else None) for p, n in m.nodes.items()}
 
     assert table(ranged) == table(whole)
     assert table(whole) == brute_fit(rows, 2, 6)
+
+
+@pytest.mark.parametrize("task_rows", [0, 20_000])
+def test_equal_scores_of_billions_of_rows_tie(spark, monkeypatch, task_rows):
+    """A split and its mirror image score the same, so the lower threshold wins."""
+    monkeypatch.setattr(tree, "TASK_ROWS", task_rows)
+    n = 1_234_567_891
+    counts = [(1.0, 0, n), (1.0, 1, 3), (2.0, 0, 7 * n + 5), (2.0, 1, 5 * n), (3.0, 0, n), (3.0, 1, 3)]
+    weighted = spark.createDataFrame([("", x, y, w) for x, y, w in counts], "node string, f0 double, y bigint, w bigint")
+    monkeypatch.setattr(tree, "_weighted_rows", lambda *_: weighted)
+    m = tree.fit_tree(weighted, ["f0"], "y", max_depth=1)
+    assert m.nodes[""].split.threshold == 1.5 and m.nodes["L"].counts == (n, 3)
