@@ -4,7 +4,8 @@ Every window of bytes is filed under its smallest hashed gram, so equal windows
 of any two documents meet. Neighbouring windows with the same gram form one
 segment. Of equal segments the earliest stands for all; the segments filed
 under grams that occur more than once are joined in blocks, and the suffix
-array of each block shows which windows occur earlier.
+array of each block shows which windows occur earlier. A gram that stands in too
+many surroundings for one block has its windows compared by their hashes instead.
 
 The suffix array is built in two stages: suffixes smaller than their successor
 are sorted directly, the others follow from scanning the buckets in order.
@@ -16,15 +17,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipshape.llm.words import mixed, rows_of, span_hashes
-from shipshape.llm.work import text_blocks, written
+from shipshape.llm.work import BLOCK_BYTES, text_blocks, written
 
 #: Bytes of a gram, and bytes of segments whose suffixes are sorted together.
 GRAM = 24
 SORT_BYTES = 1 << 20
+#: Bytes of different segments with one gram that may still be sorted together; a sort takes some 70 times as much memory.
+GRAM_BYTES = 4 << 20
 #: Window starts that are looked at together; their places take 25 bits beside the hash.
 _STRIDE = 1 << 25
 
@@ -129,6 +133,37 @@ def common_prefix(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarra
     return result
 
 
+def all_but_earliest(group: np.ndarray, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Indices of the windows that occur earlier in their group; the same window given twice is no repeat of itself."""
+    rank = np.lexsort((places, ids, group))
+    earliest = np.append(True, np.diff(group[rank]) != 0)[: len(rank)]
+    head = rank[np.maximum.accumulate(np.where(earliest, np.arange(len(rank)), 0))]
+    return rank[(ids[rank] != ids[head]) | (places[rank] != places[head])]
+
+
+def hashed_windows(
+    grams: np.ndarray, ids: np.ndarray, starts: np.ndarray, texts: list[bytes], length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """All windows of segments: a number to deal them by, ids, starts, and gram and window hash as one key.
+
+    Windows that occur earlier in these segments have no key and are dealt
+    evenly: a common window is left once here, not once a document.
+    """
+    sizes = np.array([len(t) for t in texts])
+    counts = sizes - length + 1
+    owner = np.repeat(np.arange(len(texts)), counts)
+    shift = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+    begins = (np.cumsum(sizes) - sizes)[owner] + shift
+    hashes = span_hashes(np.frombuffer(b"".join(texts), np.uint8), begins, begins + length)
+    pairs = np.stack((grams[owner].view(np.uint64), hashes), axis=1)
+    keys = pa.Array.from_buffers(pa.binary(16), len(pairs), [None, pa.py_buffer(pairs)])
+    ids, starts = ids[owner], starts[owner] + shift
+    repeated = np.zeros(len(owner), bool)
+    repeated[all_but_earliest(keys.dictionary_encode().indices.to_numpy(), ids, starts)] = True
+    dealt = np.where(repeated, mixed(ids.view(np.uint64)) + starts.view(np.uint64), hashes)
+    return dealt, ids, starts, pc.if_else(pa.array(repeated), pa.scalar(None, pa.binary()), keys.cast(pa.binary()))
+
+
 def repeated_windows(ids: np.ndarray, starts: np.ndarray, texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """Ids, starts and ends of the stretches of segments whose windows occur earlier."""
     sizes = np.array([len(t) for t in texts])
@@ -141,12 +176,7 @@ def repeated_windows(ids: np.ndarray, starts: np.ndarray, texts: list[bytes], le
     group = np.cumsum(~common_prefix(text, order, length))
     owner = segment[order]
     place = starts[owner] + order - begins[owner]
-    rank = np.lexsort((place, ids[owner], group))
-    earliest = np.append(True, np.diff(group[rank]) != 0)[: len(rank)]
-    # The same window may lie in two segments of a document; it is no repeat of itself.
-    head = rank[np.maximum.accumulate(np.where(earliest, np.arange(len(rank)), 0))]
-    repeated = (ids[owner[rank]] != ids[owner[head]]) | (place[rank] != place[head])
-    found = np.sort(order[rank[repeated]])
+    found = np.sort(order[all_but_earliest(group, ids[owner], place)])
     new = np.append(True, np.diff(found) != 1)[: len(found)]
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(found))[: len(first)] - 1
@@ -185,38 +215,63 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
         .withColumn("n", F.count("*").over(Window.partitionBy("gram")))
         .where("n > 1")
         .withColumn("earliest", equal == place)
-        .select("gram", "id", "start", "size", "earliest"),
+        .withColumn("crowded", F.sum(F.when(F.col("earliest"), F.col("size"))).over(Window.partitionBy("gram")) > GRAM_BYTES)
+        .select("gram", "id", "start", "size", "earliest", "crowded"),
         "segments",
     )
     total = filed.where("earliest").agg(F.sum("size")).first()[0] or 0
     blocks = 1 + total // SORT_BYTES
-    wanted = filed.where("earliest").groupBy("id").agg(F.collect_list(F.struct("gram", "start", "size")).alias("parts"))
+    wanted = filed.where("earliest").groupBy("id").agg(F.collect_list(F.struct("gram", "start", "size", "crowded")).alias("parts"))
+
+    names = ["block", "id", "start", "window", "segment"]
+
+    def block_of(numbers: np.ndarray) -> pa.Array:
+        return pa.array((mixed(numbers.view(np.uint64)) % np.uint64(blocks)).astype(np.int64))
+
+    def by_window(crowded: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+        grams, ids, starts, pieces = zip(*crowded, strict=True)
+        dealt, ids, starts, windows = hashed_windows(np.array(grams), np.array(ids), np.array(starts), list(pieces), length)
+        return pa.RecordBatch.from_arrays(
+            [block_of(dealt), pa.array(ids), pa.array(starts), windows, pa.nulls(len(ids), pa.binary())], names=names
+        )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        crowded, held = [], 0
         for batch in batches:
             for row in range(len(batch)):
-                text = batch.column(1)[row].as_py().encode()
+                key, text = batch.column(0)[row].as_py(), batch.column(1)[row].as_py().encode()
                 parts = batch.column(2)[row].values
-                grams, starts, sizes = (parts.field(k).to_numpy() for k in range(3))
+                grams, starts, sizes, many = (parts.field(k).to_numpy(zero_copy_only=False) for k in range(4))
+                for k in np.flatnonzero(many).tolist():
+                    crowded.append((grams[k], key, starts[k], text[starts[k] : starts[k] + sizes[k]]))
+                    held += sizes[k]
+                    if held >= BLOCK_BYTES:
+                        yield by_window(crowded)
+                        crowded, held = [], 0
+                grams, starts, sizes = grams[~many], starts[~many], sizes[~many]
                 pieces = [text[a : a + b] for a, b in zip(starts.tolist(), sizes.tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(mixed(grams.view(np.uint64)) % np.uint64(blocks)).cast(pa.int64()),
-                        pa.array(np.full(len(grams), batch.column(0)[row].as_py())),
-                        pa.array(starts),
-                        pa.array(pieces, pa.binary()),
-                    ],
-                    names=["block", "id", "start", "segment"],
-                )
+                columns = [block_of(grams), pa.array(np.full(len(grams), key)), pa.array(starts)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(grams), pa.binary()), pa.array(pieces, pa.binary())], names=names)
+        if crowded:
+            yield by_window(crowded)
 
     def sort(table: pa.Table) -> pa.Table:
-        found = repeated_windows(table["id"].to_numpy(), table["start"].to_numpy(), table["segment"].to_pylist(), length)
-        return pa.table(dict(zip(("id", "start", "stop"), found, strict=True)))
+        found = []
+        whole = table.filter(pc.is_valid(table["segment"]))
+        if len(whole):
+            found.append(repeated_windows(whole["id"].to_numpy(), whole["start"].to_numpy(), whole["segment"].to_pylist(), length))
+        known = table.filter(pc.and_(pc.is_null(table["segment"]), pc.is_null(table["window"])))
+        hashed = table.filter(pc.is_valid(table["window"]))
+        group = hashed["window"].combine_chunks().dictionary_encode().indices.to_numpy()
+        later = hashed.take(pa.array(all_but_earliest(group, hashed["id"].to_numpy(), hashed["start"].to_numpy())))
+        for part in (known, later):
+            found.append((part["id"].to_numpy(), part["start"].to_numpy(), part["start"].to_numpy() + length))
+        return pa.table(dict(zip(("id", "start", "stop"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
     repeats = (
         texts.join(wanted, "id")
         .select("id", "text", "parts")
-        .mapInArrow(cut, "block long, id long, start long, segment binary")
+        .mapInArrow(cut, "block long, id long, start long, window binary, segment binary")
         .groupBy("block")
         .applyInArrow(sort, "id long, start long, stop long")
         .unionByName(filed.where("not earliest").select("id", "start", (F.col("start") + F.col("size")).alias("stop")))

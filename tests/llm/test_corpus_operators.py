@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 
 from shipshape.llm import exact_copies as copies
+from shipshape.llm import repeats
 from shipshape.llm.components import connected_components
 from shipshape.llm.conversations import format_chats
 from shipshape.llm.jaccard_join import jaccard_components
@@ -205,7 +206,7 @@ def test_suffix_array_sorts_all_suffixes():
         assert sorted(order.tolist()) == list(range(700)) and starts == sorted(starts)
 
 
-def test_repeats_equal_brute_force(docs, texts):
+def without_repeats(texts: list[str | None]) -> dict[int, tuple]:
     seen, want = set(), {}
     for i, text in enumerate(texts):
         data, removed = (text or "").encode(), bytearray(len((text or "").encode()))
@@ -216,8 +217,32 @@ def test_repeats_equal_brute_force(docs, texts):
             seen.add(window)
         spans = [m.span() for m in re.finditer(b"\1+", removed)]
         want[i] = (len(data), spans, bytes(b for b, r in zip(data, removed, strict=True) if not r))
-    got = remove_repeats(docs).collect()
-    assert {r["doc_id"]: (r["n_bytes"], [tuple(s) for s in r["spans"]], bytes(r["kept"])) for r in got} == want
+    return want
+
+
+def kept_parts(df) -> dict[int, tuple]:
+    return {r["doc_id"]: (r["n_bytes"], [tuple(s) for s in r["spans"]], bytes(r["kept"])) for r in df.collect()}
+
+
+def test_repeats_equal_brute_force(docs, texts):
+    assert kept_parts(remove_repeats(docs)) == without_repeats(texts)
+
+
+def test_a_passage_in_many_surroundings_is_not_sorted_at_once(spark, monkeypatch):
+    rng = random.Random(8)
+    passage = prose(rng, 30)
+    texts = [prose(rng, 20) + passage[: rng.choice([60, 97, 99, 130])] + prose(rng, 20) for _ in range(400)]
+    sort = repeats.repeated_windows
+
+    def small_sort(ids, starts, segments, length):
+        assert sum(map(len, segments)) < 20_000
+        return sort(ids, starts, segments, length)
+
+    monkeypatch.setattr(repeats, "repeated_windows", small_sort)
+    monkeypatch.setattr(repeats, "SORT_BYTES", 2_000)
+    monkeypatch.setattr(repeats, "GRAM_BYTES", 2_000, raising=False)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert kept_parts(remove_repeats(docs)) == without_repeats(texts)
 
 
 @pytest.fixture(scope="module")
