@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipshape.llm.words import mixed, rows_of, span_hashes
-from shipshape.llm.work import BLOCK_BYTES, text_blocks, written
+from shipshape.llm.work import BLOCK_BYTES, possible_rows, text_blocks, without_ids, written
 
 #: Bytes of a gram, and bytes of segments whose suffixes are sorted together.
 GRAM = 24
@@ -133,18 +133,18 @@ def common_prefix(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarra
     return result
 
 
-def all_but_earliest(group: np.ndarray, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+def all_but_earliest(group: np.ndarray, ids: np.ndarray, twins: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Indices of the windows that occur earlier in their group; the same window given twice is no repeat of itself."""
-    rank = np.lexsort((places, ids, group))
+    rank = np.lexsort((places, twins, ids, group))
     earliest = np.append(True, np.diff(group[rank]) != 0)[: len(rank)]
     head = rank[np.maximum.accumulate(np.where(earliest, np.arange(len(rank)), 0))]
-    return rank[(ids[rank] != ids[head]) | (places[rank] != places[head])]
+    return rank[(ids[rank] != ids[head]) | (twins[rank] != twins[head]) | (places[rank] != places[head])]
 
 
 def hashed_windows(
-    grams: np.ndarray, ids: np.ndarray, starts: np.ndarray, texts: list[bytes], length: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """All windows of segments: a number to deal them by, ids, starts, and gram and window hash as one key.
+    grams: np.ndarray, ids: np.ndarray, twins: np.ndarray, starts: np.ndarray, texts: list[bytes], length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """All windows of segments: a number to deal them by, ids, twins, starts, and gram and window hash as one key.
 
     Windows that occur earlier in these segments have no key and are dealt
     evenly: a common window is left once here, not once a document.
@@ -157,15 +157,17 @@ def hashed_windows(
     hashes = span_hashes(np.frombuffer(b"".join(texts), np.uint8), begins, begins + length)
     pairs = np.stack((grams[owner].view(np.uint64), hashes), axis=1)
     keys = pa.Array.from_buffers(pa.binary(16), len(pairs), [None, pa.py_buffer(pairs)])
-    ids, starts = ids[owner], starts[owner] + shift
+    ids, twins, starts = ids[owner], twins[owner], starts[owner] + shift
     repeated = np.zeros(len(owner), bool)
-    repeated[all_but_earliest(keys.dictionary_encode().indices.to_numpy(), ids, starts)] = True
-    dealt = np.where(repeated, mixed(ids.view(np.uint64)) + starts.view(np.uint64), hashes)
-    return dealt, ids, starts, pc.if_else(pa.array(repeated), pa.scalar(None, pa.binary()), keys.cast(pa.binary()))
+    repeated[all_but_earliest(keys.dictionary_encode().indices.to_numpy(), ids, twins, starts)] = True
+    dealt = np.where(repeated, mixed((ids ^ twins).view(np.uint64)) + starts.view(np.uint64), hashes)
+    return dealt, ids, twins, starts, pc.if_else(pa.array(repeated), pa.scalar(None, pa.binary()), keys.cast(pa.binary()))
 
 
-def repeated_windows(ids: np.ndarray, starts: np.ndarray, texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """Ids, starts and ends of the stretches of segments whose windows occur earlier."""
+def repeated_windows(
+    ids: np.ndarray, twins: np.ndarray, starts: np.ndarray, texts: list[bytes], length: int
+) -> tuple[np.ndarray, ...]:
+    """Ids, twins, starts and ends of the stretches of segments whose windows occur earlier."""
     sizes = np.array([len(t) for t in texts])
     # No UTF-8 byte is 255, so one more than each leaves 0 to part the segments.
     text = np.frombuffer(b"\xff".join(texts) + b"\xff", np.uint8) + np.uint8(1)
@@ -176,13 +178,54 @@ def repeated_windows(ids: np.ndarray, starts: np.ndarray, texts: list[bytes], le
     group = np.cumsum(~common_prefix(text, order, length))
     owner = segment[order]
     place = starts[owner] + order - begins[owner]
-    found = np.sort(order[all_but_earliest(group, ids[owner], place)])
+    found = np.sort(order[all_but_earliest(group, ids[owner], twins[owner], place)])
     new = np.append(True, np.diff(found) != 1)[: len(found)]
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(found))[: len(first)] - 1
     owner = segment[found[first]]
     shift = starts[owner] - begins[owner]
-    return ids[owner], found[first] + shift, found[last] + shift + length
+    return ids[owner], twins[owner], found[first] + shift, found[last] + shift + length
+
+
+def told_apart(texts: DataFrame, length: int) -> tuple[DataFrame, DataFrame | None]:
+    """Give every row of ``id`` and ``text`` a key of its own, ``id`` and ``twin``, in the order of the rows.
+
+    ``twin`` is 0 where no other row has the id, else a hash of the text; it is
+    negative for rows without an id, which get the smallest one. Of rows that
+    repeat both id and text the first return value holds one; the results of
+    the others, which hold nothing new, are the second.
+    """
+    shared = written(texts.groupBy("id").count().where("id IS NULL OR count > 1").select("id"), "shared-ids")
+    if shared.isEmpty():
+        return texts.withColumn("twin", F.lit(0).cast("long")), None
+    named, ids = texts.where("id IS NOT NULL"), shared.where("id IS NOT NULL")
+    spread = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    alike = written(
+        possible_rows(named, ids, "id")
+        .join(ids, "id", "left_semi")
+        .unionByName(texts.where("id IS NULL"))
+        .withColumn("text", F.coalesce("text", F.lit("")))
+        .select(
+            F.coalesce("id", F.lit(-(2**63))).alias("id"),
+            F.when(F.col("id").isNull(), -1 - spread).otherwise(spread).alias("twin"),
+            "text",
+        )
+        .groupBy("id", "twin")
+        .agg(F.first("text").alias("text"), F.count("*").alias("copies")),
+        "shared-id-texts",
+    )
+    size = F.octet_length("text").cast("long")
+    gone = size >= length
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("stop")))
+    again = alike.where("copies > 1").select(
+        F.when(F.col("twin") >= 0, F.col("id")).alias("id"),
+        size.alias("n_bytes"),
+        F.when(gone, whole).otherwise(F.slice(whole, 1, 0)).alias("spans"),
+        F.when(gone, F.lit("")).otherwise(F.col("text")).cast("binary").alias("kept"),
+        F.explode(F.sequence(F.lit(2).cast("long"), "copies")).alias("copy"),
+    )
+    single = without_ids(named, ids, "id").withColumn("twin", F.lit(0).cast("long"))
+    return single.unionByName(alike.drop("copies")), again.drop("copy")
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -192,97 +235,108 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     Strings are judged on the input, in UTF-8, and never cross documents.
     Returns the id under its own name, ``n_bytes``, ``spans`` (maximal removed
     runs: ``start``, ``stop``) and ``kept`` (the remaining bytes). Null texts
-    count as empty. Ids must be unique. ``length`` is at least 32.
+    count as empty. Every row is a document: those without an id come first, and
+    rows that share an id follow one another in an order that only their texts
+    decide. ``length`` is at least 32.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    texts, again = told_apart(texts, length)
+    texts = texts.select("id", "twin", "text")
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for first, _, data, offsets in text_blocks(batch.column(1)):
+            ids, twins = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(2))
+            for first, _, data, offsets in text_blocks(batch.column(2)):
                 starts, ends, grams = segments(data, offsets, length)
                 row = rows_of(offsets, starts)
                 hashes = span_hashes(data, starts, ends)
-                columns = (grams.view(np.int64), hashes.view(np.int64), ids[first + row], starts - offsets[row], ends - starts)
+                owners = ids[first + row], twins[first + row]
+                columns = (grams.view(np.int64), hashes.view(np.int64), *owners, starts - offsets[row], ends - starts)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64()) for c in columns], names=["gram", "hash", "id", "start", "size"]
+                    [pa.array(c, pa.int64()) for c in columns], names=["gram", "hash", "id", "twin", "start", "size"]
                 )
 
-    place = F.struct("id", "start")
+    place = F.struct("id", "twin", "start")
     equal = F.min(place).over(Window.partitionBy("gram", "hash"))
     filed = written(
-        texts.mapInArrow(file, "gram long, hash long, id long, start long, size long")
+        texts.mapInArrow(file, "gram long, hash long, id long, twin long, start long, size long")
         .withColumn("n", F.count("*").over(Window.partitionBy("gram")))
         .where("n > 1")
         .withColumn("earliest", equal == place)
         .withColumn("crowded", F.sum(F.when(F.col("earliest"), F.col("size"))).over(Window.partitionBy("gram")) > GRAM_BYTES)
-        .select("gram", "id", "start", "size", "earliest", "crowded"),
+        .select("gram", "id", "twin", "start", "size", "earliest", "crowded"),
         "segments",
     )
     total = filed.where("earliest").agg(F.sum("size")).first()[0] or 0
     blocks = 1 + total // SORT_BYTES
-    wanted = filed.where("earliest").groupBy("id").agg(F.collect_list(F.struct("gram", "start", "size", "crowded")).alias("parts"))
+    wanted = filed.where("earliest").groupBy("id", "twin").agg(F.collect_list(F.struct("gram", "start", "size", "crowded")).alias("parts"))
 
-    names = ["block", "id", "start", "window", "segment"]
+    names = ["block", "id", "twin", "start", "window", "segment"]
 
     def block_of(numbers: np.ndarray) -> pa.Array:
         return pa.array((mixed(numbers.view(np.uint64)) % np.uint64(blocks)).astype(np.int64))
 
-    def by_window(crowded: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
-        grams, ids, starts, pieces = zip(*crowded, strict=True)
-        dealt, ids, starts, windows = hashed_windows(np.array(grams), np.array(ids), np.array(starts), list(pieces), length)
+    def by_window(crowded: list[tuple[int, int, int, int, bytes]]) -> pa.RecordBatch:
+        *numbers, pieces = zip(*crowded, strict=True)
+        dealt, *places, windows = hashed_windows(*map(np.array, numbers), list(pieces), length)
         return pa.RecordBatch.from_arrays(
-            [block_of(dealt), pa.array(ids), pa.array(starts), windows, pa.nulls(len(ids), pa.binary())], names=names
+            [block_of(dealt), *map(pa.array, places), windows, pa.nulls(len(windows), pa.binary())], names=names
         )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         crowded, held = [], 0
         for batch in batches:
+            batch = batch.filter(pc.is_valid(batch.column(3)))
             for row in range(len(batch)):
-                key, text = batch.column(0)[row].as_py(), batch.column(1)[row].as_py().encode()
-                parts = batch.column(2)[row].values
+                key, twin, text = (batch.column(k)[row].as_py() for k in range(3))
+                text = text.encode()
+                parts = batch.column(3)[row].values
                 grams, starts, sizes, many = (parts.field(k).to_numpy(zero_copy_only=False) for k in range(4))
                 for k in np.flatnonzero(many).tolist():
-                    crowded.append((grams[k], key, starts[k], text[starts[k] : starts[k] + sizes[k]]))
+                    crowded.append((grams[k], key, twin, starts[k], text[starts[k] : starts[k] + sizes[k]]))
                     held += sizes[k]
                     if held >= BLOCK_BYTES:
                         yield by_window(crowded)
                         crowded, held = [], 0
                 grams, starts, sizes = grams[~many], starts[~many], sizes[~many]
                 pieces = [text[a : a + b] for a, b in zip(starts.tolist(), sizes.tolist(), strict=True)]
-                columns = [block_of(grams), pa.array(np.full(len(grams), key)), pa.array(starts)]
+                columns = [block_of(grams), *(pa.array(np.full(len(grams), k)) for k in (key, twin)), pa.array(starts)]
                 yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(grams), pa.binary()), pa.array(pieces, pa.binary())], names=names)
         if crowded:
             yield by_window(crowded)
 
     def sort(table: pa.Table) -> pa.Table:
+        def places(part: pa.Table) -> list[np.ndarray]:
+            return [part[name].to_numpy() for name in ("id", "twin", "start")]
+
         found = []
         whole = table.filter(pc.is_valid(table["segment"]))
         if len(whole):
-            found.append(repeated_windows(whole["id"].to_numpy(), whole["start"].to_numpy(), whole["segment"].to_pylist(), length))
+            found.append(repeated_windows(*places(whole), whole["segment"].to_pylist(), length))
         known = table.filter(pc.and_(pc.is_null(table["segment"]), pc.is_null(table["window"])))
         hashed = table.filter(pc.is_valid(table["window"]))
         group = hashed["window"].combine_chunks().dictionary_encode().indices.to_numpy()
-        later = hashed.take(pa.array(all_but_earliest(group, hashed["id"].to_numpy(), hashed["start"].to_numpy())))
+        later = hashed.take(pa.array(all_but_earliest(group, *places(hashed))))
         for part in (known, later):
-            found.append((part["id"].to_numpy(), part["start"].to_numpy(), part["start"].to_numpy() + length))
-        return pa.table(dict(zip(("id", "start", "stop"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
+            found.append((*places(part), part["start"].to_numpy() + length))
+        return pa.table(dict(zip(("id", "twin", "start", "stop"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
     repeats = (
-        texts.join(wanted, "id")
-        .select("id", "text", "parts")
-        .mapInArrow(cut, "block long, id long, start long, window binary, segment binary")
+        # A left join like the last one, so that both read the same shuffled texts.
+        texts.join(wanted, ["id", "twin"], "left")
+        .select("id", "twin", "text", "parts")
+        .mapInArrow(cut, "block long, id long, twin long, start long, window binary, segment binary")
         .groupBy("block")
-        .applyInArrow(sort, "id long, start long, stop long")
-        .unionByName(filed.where("not earliest").select("id", "start", (F.col("start") + F.col("size")).alias("stop")))
-        .groupBy("id")
+        .applyInArrow(sort, "id long, twin long, start long, stop long")
+        .unionByName(filed.where("not earliest").select("id", "twin", "start", (F.col("start") + F.col("size")).alias("stop")))
+        .groupBy("id", "twin")
         .agg(F.collect_list(F.struct("start", "stop")).alias("removed"))
     )
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for key, text, removed in zip(*batch.columns, strict=True):
+            for key, twin, text, removed in zip(*batch.columns, strict=True):
                 data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
                 spans = np.zeros((0, 2), np.int64)
                 keep = np.ones(len(data), bool)
@@ -291,11 +345,12 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
                     depth = np.cumsum(np.bincount(starts, minlength=len(data) + 1) - np.bincount(stops, minlength=len(data) + 1))
                     edges = np.flatnonzero(np.diff(np.append(0, depth > 0)))
                     spans, keep = edges.reshape(-1, 2), depth[:-1] == 0
-                rows.append((key.as_py(), len(data), [{"start": a, "stop": b} for a, b in spans.tolist()], data[keep].tobytes()))
+                rows.append((key.as_py() if twin.as_py() >= 0 else None, len(data), [{"start": a, "stop": b} for a, b in spans.tolist()], data[keep].tobytes()))
             if rows:
                 kinds = (pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])), pa.binary())
                 arrays = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, names=["id", "n_bytes", "spans", "kept"])
 
     schema = "id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
-    return texts.join(repeats, "id", "left").select("id", "text", "removed").mapInArrow(remove, schema).withColumnRenamed("id", id_col)
+    rest = texts.join(repeats, ["id", "twin"], "left").select("id", "twin", "text", "removed").mapInArrow(remove, schema)
+    return (rest if again is None else rest.unionByName(again)).withColumnRenamed("id", id_col)

@@ -234,9 +234,9 @@ def test_a_passage_in_many_surroundings_is_not_sorted_at_once(spark, monkeypatch
     texts = [prose(rng, 20) + passage[: rng.choice([60, 97, 99, 130])] + prose(rng, 20) for _ in range(400)]
     sort = repeats.repeated_windows
 
-    def small_sort(ids, starts, segments, length):
-        assert sum(map(len, segments)) < 20_000
-        return sort(ids, starts, segments, length)
+    def small_sort(*columns):
+        assert sum(map(len, columns[-2])) < 20_000
+        return sort(*columns)
 
     monkeypatch.setattr(repeats, "repeated_windows", small_sort)
     monkeypatch.setattr(repeats, "SORT_BYTES", 2_000)
@@ -250,6 +250,22 @@ def vocabulary() -> Vocabulary:
     return Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
+def test_rows_without_an_id_or_with_a_shared_one_are_documents_too(spark):
+    rng = random.Random(9)
+    passage, other, short = prose(rng, 40), prose(rng, 60), "Only a few words."
+    rows = [(None, passage), (None, None), (None, short), (None, short), (1, "x" + passage), (2, other), (2, other), (2, other + "!")]
+    rows += [(2, None), (3, short), (-(2**63), passage + "?")]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    size = {text: len(text or "") for _, text in rows}
+    assert sorted((str(r["doc_id"]), r["n_bytes"]) for r in got) == sorted((str(i), size[t]) for i, t in rows)
+    assert all(r["n_bytes"] == len(r["kept"]) + sum(b - a for a, b in r["spans"]) for r in got)
+    kept = [(r["doc_id"], bytes(r["kept"]).decode()) for r in got]
+    assert (None, passage) in kept and (1, "x") in kept and (-(2**63), "?") in kept
+    assert kept.count((None, short)) == 2 and (3, short) in kept
+    # One of the three long texts under id 2 keeps the passage that they share.
+    assert sorted(t for i, t in kept if i == 2) in (["", "", "!", other], ["", "", "", other + "!"])
+
+
 def test_pieces_equal_the_public_encoder_and_restore_the_text(vocabulary, texts):
     import sentencepiece
 
