@@ -63,7 +63,9 @@ _CUE = re.compile(r"licen[sc]|permission is hereby|redistribution and use|free s
 _SENTENCE_END = re.compile(r"[.!?]\s+|\n")
 #: How far before a tell-tale word its notice may begin, in characters.
 _REACH = 300
-_WORD = re.compile(r"\S+")
+#: A word without the comment marks, quotes and punctuation around it.
+_WORD = re.compile(r"[^\W_](?:\S*[^\W_])?")
+_CLOSING = re.compile(r"[^\w\s]*$")
 
 
 class NoticeScanner:
@@ -74,9 +76,12 @@ class NoticeScanner:
         self.plain = zstandard.ZstdCompressor(level=3)
         self.notices = []
         for name, text in notices:
-            words = text.lower().split()
+            words = _WORD.findall(text.lower())
             raw = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.notices.append((name, words, zstandard.ZstdCompressor(level=3, dict_data=raw)))
+            closing = _CLOSING.search(text)[0]
+            self.notices.append((name, words, closing, zstandard.ZstdCompressor(level=3, dict_data=raw)))
+        first_words = sorted({re.escape(words[0]) for _, words, _, _ in self.notices if words})
+        self.opening = re.compile(rf"(?<![^\W_])(?:{'|'.join(first_words)})(?![^\W_])", re.IGNORECASE)
         self.longest = max(len(text) for _, text in notices)
 
     def find(self, text: str) -> Iterator[tuple[int, int, str, float, list[str]]]:
@@ -85,8 +90,9 @@ class NoticeScanner:
         while cue := _CUE.search(text, done):
             found = None
             reach = max(done, cue.start() - _REACH)
-            starts = [m.end() for m in _SENTENCE_END.finditer(text, reach, cue.start())]
-            for start in reversed([reach, *starts]):
+            starts = {m.end() for m in _SENTENCE_END.finditer(text, reach, cue.start())}
+            starts |= {m.start() for m in self.opening.finditer(text, reach, cue.start() + self.longest) if m.start() <= cue.start()}
+            for start in sorted({reach, *starts}, reverse=True):
                 if found := self.best(text, start):
                     break
             if found and found[1] > cue.start():
@@ -100,15 +106,16 @@ class NoticeScanner:
         spans = [m.span() for m in _WORD.finditer(text, start, start + 2 * self.longest)]
         words = [text[a:b].lower() for a, b in spans]
         ranked = []
-        for number, (_, notice, compressor) in enumerate(self.notices):
+        for number, (_, notice, _, compressor) in enumerate(self.notices):
             block = " ".join(words[: len(notice)]).encode()
             size = len(self.plain.compress(block))
             ranked.append((1 - len(compressor.compress(block)) / size, len(notice), number))
         for saved, length, number in sorted(ranked, key=lambda x: (-x[0], -x[1], x[2])):
-            name, notice, _ = self.notices[number]
+            name, notice, closing, _ = self.notices[number]
             changes = differences(notice, words[:length])
             if saved > 0 and len(changes) <= self.most_changed * length:
-                return spans[0][0], spans[min(length, len(spans)) - 1][1], name, saved, changes
+                end = spans[min(length, len(spans)) - 1][1]
+                return spans[0][0], end + len(closing) * text.startswith(closing, end), name, saved, changes
         return None
 
 
@@ -133,7 +140,7 @@ def find_licenses(
     Returns the id under its own name, ``start`` and ``length`` (characters),
     ``license``, ``saved`` (share of the compressed size that the notice
     saves) and ``changes`` (words lacking, -, or added, +). Lower and upper
-    case and white space don't matter; of the words of a notice at most
+    case, white space, comment marks and punctuation around words don't matter; of the words of a notice at most
     ``most_changed`` may differ, so short notices must match exactly. Null and
     empty texts have no notice.
     """

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -18,7 +19,7 @@ from shipshape.llm.components import connected_components
 from shipshape.llm.conversations import format_chats
 from shipshape.llm.jaccard_join import jaccard_components
 from shipshape.llm.language import fit_language_model, forward_backward, label_languages, learn_languages
-from shipshape.llm.licenses import find_licenses
+from shipshape.llm.licenses import NOTICES, NoticeScanner, find_licenses
 from shipshape.llm.mixing import mix_sources, word_count
 from shipshape.llm.pieces import SPACE, PieceEncoder, Vocabulary, encode_pieces
 from shipshape.llm.quality import fit_quality, score_quality
@@ -346,6 +347,21 @@ def test_license_notices_need_the_exact_wording(spark):
     assert texts[0][first["start"] :][: first["length"]] == "Licensed under CC BY-NC 4.0."
 
 
+@pytest.mark.parametrize(
+    ("text", "license"),
+    [
+        ("# SPDX-License-Identifier: MIT\nimport os", "MIT"),
+        ("/*\n * Licensed under the Apache License, Version 2.0.\n */", "Apache-2.0"),
+        ("<!--SPDX-License-Identifier: Apache-2.0-->", "Apache-2.0"),
+        ("Released under the MIT License", "MIT"),
+        ("The code, made by hand, is released under the MIT License, as always", "MIT"),
+        ("\n".join(f"// {line}" for line in textwrap.wrap(NOTICES[3][1], 40)), "MIT"),
+    ],
+)
+def test_license_notices_in_comments_and_sentences(text, license):
+    assert [found[2] for found in NoticeScanner(NOTICES, 0.1).find(text)] == [license]
+
+
 def test_empty_tables_give_empty_results(nothing, vocabulary):
     for result in (
         copies.exact_copies(nothing),
