@@ -44,6 +44,36 @@ NOTICES: tuple[tuple[str, str], ...] = (
         "option) any later version.",
     ),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    (
+        "GPL-2.0",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version.",
+    ),
+    (
+        "AGPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",
+    ),
+    (
+        "LGPL-3.0",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",
+    ),
+    (
+        "LGPL-2.1",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
+        "option) any later version.",
+    ),
+    (
+        "LGPL-2.0",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version.",
+    ),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     (
         "BSD-2-Clause",
@@ -65,6 +95,10 @@ _SENTENCE_END = re.compile(r"[.!?]\s+|\n")
 _REACH = 300
 #: A word without the comment marks, quotes and punctuation around it.
 _WORD = re.compile(r"[^\W_](?:\S*[^\W_])?")
+#: Words that name a license or its version; they tell apart notices that are otherwise worded alike.
+_TELLING = re.compile(
+    r"v?\d+(\.\d+)*|mit|(apache|bsd|cc0?|by|[al]?gpl|mpl)(-\S+)?|gnu|mozilla|creative|commons|attribution\S*|noncommercial|sharealike|noderivatives"
+)
 _CLOSING = re.compile(r"[^\w\s]*$")
 
 
@@ -113,12 +147,17 @@ class NoticeScanner:
         for saved, length, number in sorted(ranked, key=lambda x: (-x[0], -x[1], x[2])):
             name, notice, closing, _ = self.notices[number]
             changes = differences(notice, words[:length])
-            if saved > 0 and len(changes) <= self.most_changed * length:
+            if saved > 0 and len(changes) <= self.most_changed * length and telling(notice) == telling(words[:length]):
                 end = spans[min(length, len(spans)) - 1][1]
                 return spans[0][0], end + len(closing) * text.startswith(closing, end), name, saved, changes
         return None
 
 
+def telling(words: list[str]) -> list[str]:
+    """The words that say which license is meant, such as "affero" before "general public license"."""
+    return [w for w, following in zip(words, [*words[1:], ""], strict=True) if following == "general" or _TELLING.fullmatch(w)]
+
+
 def differences(notice: list[str], words: list[str]) -> list[str]:
     """Words that the text lacks (-) or has beyond the notice (+)."""
     changes = []
@@ -141,7 +180,8 @@ def find_licenses(
     ``license``, ``saved`` (share of the compressed size that the notice
     saves) and ``changes`` (words lacking, -, or added, +). Lower and upper
     case, white space, comment marks and punctuation around words don't matter; of the words of a notice at most
-    ``most_changed`` may differ, so short notices must match exactly. Null and
+    ``most_changed`` may differ, so short notices must match exactly, and never
+    the license's name or version. Null and
     empty texts have no notice.
     """
 

@@ -362,6 +362,27 @@ def test_license_notices_in_comments_and_sentences(text, license):
     assert [found[2] for found in NoticeScanner(NOTICES, 0.1).find(text)] == [license]
 
 
+@pytest.mark.parametrize(
+    ("kind", "version", "license"),
+    [
+        ("", "3", "GPL-3.0"),
+        ("", "2", "GPL-2.0"),
+        ("Affero ", "3", "AGPL-3.0"),
+        ("Lesser ", "3", "LGPL-3.0"),
+        ("Lesser ", "2.1", "LGPL-2.1"),
+        ("Library ", "2", "LGPL-2.0"),
+        ("", "9", None),
+        ("Other ", "3", None),
+    ],
+)
+def test_license_names_and_versions_must_match(kind, version, license):
+    text = (
+        f"# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {kind}General Public License as\n"
+        f"# published by the Free Software Foundation, either version {version} of the\n# License, or (at your option) any later version.\n"
+    )
+    assert [found[2] for found in NoticeScanner(NOTICES, 0.1).find(text)] == ([license] if license else [])
+
+
 def test_empty_tables_give_empty_results(nothing, vocabulary):
     for result in (
         copies.exact_copies(nothing),
