@@ -17,6 +17,8 @@ from shipshape.llm.jaccard_join import jaccard_components
 from shipshape.llm.language import label_languages, learn_languages
 from shipshape.llm.licenses import find_licenses
 from shipshape.llm.mixing import mix_sources, word_count
+from shipshape.llm.near_vectors import near_vectors
+from shipshape.llm.phrases import collocations
 from shipshape.llm.pieces import Vocabulary, encode_pieces
 from shipshape.llm.quality import fit_quality, score_quality
 from shipshape.llm.repeats import remove_repeats
@@ -105,3 +107,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95."""
+    return near_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.95)
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, data_dir, "documents"), min_count=30, top=2000)
