@@ -30,7 +30,7 @@ from shipshape.llm.work import text_blocks, written
 #: Longest phrase in words; suffixes are sorted to this depth only.
 DEPTH = 4
 #: Bytes of text in a shard. A piece without any punctuation is never cut.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 #: Longs of the bitmap of frequent words or pairs.
 FILTER_LONGS = 1 << 20
 
