@@ -2,10 +2,10 @@
 
 1 minus the Jaccard similarity is a metric, but unrelated documents all lie at
 distance 1 from each other, where no pivot can tell them apart. So documents
-are first brought together by signatures: the n-grams are dealt by hash into
-more parts than two linked documents can differ in, so linked documents agree
-on a part. Documents that agree on a part share a region around its smallest
-document.
+are first brought together by their rarest n-grams: linked documents share so
+many n-grams that, in any order common to all documents, the first few of each
+have one in common. Documents that share one of these meet in a region around
+the smallest of them.
 
 Within a region, pivots create Voronoi cells; the triangle inequality says which
 documents of other cells may lie within reach of a cell's own, and these are
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipshape.llm.components import connected_components
@@ -29,8 +29,10 @@ from shipshape.llm.work import possible_rows, text_blocks, written
 #: N-grams of the documents of a region that one task holds, and half of those that it compares.
 BLOCK_GRAMS = 400_000
 #: Cells of up to so many documents are compared at once.
-SMALL_CELL = 64
+SMALL_CELL = 8
 PIVOTS = 8
+#: Counters that order n-grams from rare to common; n-grams may share one.
+COUNTERS = 1 << 18
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -58,41 +60,18 @@ def gram_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray
     return grams[new], np.searchsorted(row[new], np.arange(len(offsets)))
 
 
-class Signatures:
-    """Hashes of parts of n-gram sets, of which linked sets have one in common.
+def rarest(grams: np.ndarray, at: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n-grams of each set, rare ones first, of which linked sets have one in common.
 
-    Set sizes fall into levels. Two sets meet at the level of the smaller one,
-    where they can differ in fewer n-grams than there are parts. Some spare
-    parts make up for empty ones, which would tie unrelated documents together.
+    A set shares at least ``percent`` hundredths of its n-grams with each set
+    that it is linked to, so it can't miss them all beyond the others.
     """
-
-    def __init__(self, percent: int):
-        self.percent = percent
-        self.bounds = [1]
-        while self.bounds[-1] < 1 << 40:
-            self.bounds.append(max(self.bounds[-1] + 1, self.bounds[-1] * 3 // 2))
-
-    def parts(self, level: int) -> tuple[int, int]:
-        """Number of parts at a level and how many of them are spare."""
-        differing = (self.bounds[level + 1] - 1) * (100 - self.percent) // self.percent
-        spare = 0 if not differing else 1 + differing * (100 - self.percent) // 200
-        return differing + 1 + spare, spare
-
-    def of(self, grams: np.ndarray) -> np.ndarray:
-        if not len(grams):
-            return grams
-        level = int(np.searchsorted(self.bounds, len(grams), side="right")) - 1
-        found = []
-        while level >= 0 and (self.bounds[level + 1] - 1) * 100 >= self.percent * len(grams):
-            n, spare = self.parts(level)
-            part = ((grams >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)  # rising, like the hashes
-            edges = np.searchsorted(part, np.arange(n + 1))
-            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(grams))))
-            filled = edges[1:] > edges[:-1]
-            used = np.arange(n) if n - filled.sum() > spare else np.flatnonzero(filled)
-            found.append(mixed(sums[edges[used + 1]] - sums[edges[used]] + mixed((used + level * (1 << 32)).astype(np.uint64))))
-            level -= 1
-        return np.concatenate(found)
+    sizes = np.diff(at)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((grams, counts[grams % np.uint64(len(counts))], row))
+    wanted = np.where(sizes > 0, sizes + sizes * percent // -100 + 1, 0)
+    chosen = np.arange(len(grams)) - np.repeat(at[:-1], sizes) < np.repeat(wanted, sizes)
+    return grams[order][chosen], np.append(0, np.cumsum(wanted))
 
 
 class Region:
@@ -186,40 +165,46 @@ def jaccard_components(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for _, _, data, offsets in text_blocks(batch.column(0)):
+                grams, _ = gram_sets(data, offsets, words_per_gram)
+                total += np.bincount((grams % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["counter", "n"])
+
+    found = texts.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    shared_counts = docs.sparkSession.sparkContext.broadcast(counts)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signatures = Signatures(percent)
         for batch in batches:
             for first, end, data, offsets in text_blocks(batch.column(1)):
                 grams, at = gram_sets(data, offsets, words_per_gram)
-                sets = [grams[a:b] for a, b in zip(at, at[1:], strict=False)]
-                sums = np.array([[s.sum(), mixed(s + np.uint64(9)).sum()] for s in sets], np.uint64).view(np.int64)
-                found = [signatures.of(s) for s in sets]
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.array(np.concatenate(found).view(np.int64))
-                )
+                spread = np.stack((grams, mixed(grams + np.uint64(9))))
+                sums = np.concatenate((np.zeros((2, 1), np.uint64), spread.cumsum(1)), axis=1)
+                sums = (sums[:, at[1:]] - sums[:, at[:-1]]).view(np.int64)
+                keys, ends = rarest(grams, at, shared_counts.value, percent)
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, end - first), pa.array(np.diff(at)), pa.array(sums[:, 0]), pa.array(sums[:, 1]), lists],
-                    names=["id", "n_shingles", "sum_a", "sum_b", "signatures"],
+                    [batch.column(0).slice(first, end - first), pa.array(np.diff(at)), pa.array(sums[0]), pa.array(sums[1]), lists],
+                    names=["id", "n_shingles", "sum_a", "sum_b", "rarest"],
                 )
 
-    described = written(
-        texts.mapInArrow(describe, "id long, n_shingles long, sum_a long, sum_b long, signatures array<long>"), "gram-sets"
-    )
+    described = written(texts.mapInArrow(describe, "id long, n_shingles long, sum_a long, sum_b long, rarest array<long>"), "gram-sets")
     # Documents with equal sets are one from here on.
     key = ["n_shingles", "sum_a", "sum_b"]
     whole = described.where("n_shingles > 0")
     leaders = written(whole.groupBy(*key).agg(F.min("id").alias("leader")), "set-leaders")
     copies = whole.select("id", *key).join(leaders, key).select("id", "leader")
     distinct = whole.join(leaders.select("leader").distinct(), F.col("id") == F.col("leader"), "left_semi")
-    same = Window.partitionBy("signature")
+    filed = distinct.select("id", "n_shingles", F.explode("rarest").alias("gram"))
+    # Most n-grams occur in one document only and bring nothing together.
+    meeting = written(filed.groupBy("gram").agg(F.min("id").alias("region"), F.max("id").alias("last")).where("region < last"), "meeting-grams")
     regions = written(
-        distinct.select("id", "n_shingles", F.explode("signatures").alias("signature"))
-        .withColumn("region", F.min("id").over(same))
-        .withColumn("last", F.max("id").over(same))
-        .where("region < last")
-        .select("region", "id", "n_shingles")
-        .distinct(),
-        "regions",
+        possible_rows(filed, meeting.select("gram"), "gram").join(meeting, "gram").select("region", "id", "n_shingles").distinct(), "regions"
     )
     # A large region is cut into blocks, and each pair of blocks is one task's work.
     blocks = regions.groupBy("region").agg(F.ceil(F.sum("n_shingles") / BLOCK_GRAMS).cast("int").alias("blocks"))

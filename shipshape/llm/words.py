@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 
 _SPACE = np.zeros(256, bool)
@@ -13,6 +11,17 @@ _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_MULTIPLIER, -1, 2**64)
 #: A random number for each byte value.
 _BYTES = np.random.default_rng(20240229).integers(1, 2**63, 256, np.uint64)
+#: Bytes that are hashed at once: the length of the tables of powers.
+_REACH = 1 << 18
+
+
+def _powers(base: int) -> np.ndarray:
+    factors = np.full(_REACH, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
+
+
+_POWERS, _INVERSES = _powers(_MULTIPLIER), _powers(_INVERSE)
 
 
 def rows_of(offsets: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -34,13 +43,6 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return runs(~_SPACE[data], offsets)
 
 
-@cache
-def _powers(bits: int, base: int) -> np.ndarray:
-    factors = np.full(1 << bits, base, np.uint64)
-    factors[0] = 1
-    return np.cumprod(factors)
-
-
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit numbers over all bits; one to one."""
     values = values ^ (values >> np.uint64(31))
@@ -51,9 +53,25 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of the bytes of each span: equal for equal bytes, wherever they stand."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    bits = max(16, int(len(data)).bit_length())
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * _powers(bits, _MULTIPLIER)[: len(data)])))
-    return mixed((sums[ends] - sums[starts]) * _powers(bits, _INVERSE)[starts] + (ends - starts).astype(np.uint64))
+    """64-bit hash of the bytes of each span: equal for equal bytes, wherever they stand.
+
+    Starts and ends rise. Memory does not depend on the length of the data.
+    """
+    sums, first = np.zeros(len(starts), np.uint64), 0
+    while first < len(starts):
+        base = int(starts[first])
+        last = int(np.searchsorted(ends, base + _REACH, side="right"))
+        if last > first:
+            part = data[base : ends[last - 1]]
+            total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTES[part] * _POWERS[: len(part)])))
+            begin = starts[first:last] - base
+            sums[first:last] = (total[ends[first:last] - base] - total[begin]) * _INVERSES[np.minimum(begin, _REACH - 1)]
+            first = last
+        else:  # one long span, piece by piece
+            value = 0
+            for at in range(base, int(ends[first]), _REACH):
+                part = data[at : min(at + _REACH, int(ends[first]))]
+                value += int((_BYTES[part] * _POWERS[: len(part)]).sum()) * pow(_MULTIPLIER, at - base, 2**64)
+            sums[first] = value % 2**64
+            first += 1
+    return mixed(sums + (ends - starts).astype(np.uint64))

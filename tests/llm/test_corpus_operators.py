@@ -160,7 +160,7 @@ def jaccard_by_hand(texts: list[str | None], n: int, percent: int) -> list[tuple
     return [(i, len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))]
 
 
-@pytest.mark.parametrize("n,percent", [(3, 90), (1, 60)])
+@pytest.mark.parametrize("n,percent", [(3, 90), (5, 80), (1, 60)])
 def test_jaccard_groups_equal_brute_force(spark, docs, texts, n, percent):
     assert sorted(map(tuple, jaccard_components(docs, n, percent).collect())) == jaccard_by_hand(texts, n, percent)
 
