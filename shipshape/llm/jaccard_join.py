@@ -15,6 +15,7 @@ compared exactly.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -203,9 +204,13 @@ def jaccard_components(
     filed = distinct.select("id", "n_shingles", F.explode("rarest").alias("gram"))
     # Most n-grams occur in one document only and bring nothing together.
     meeting = written(filed.groupBy("gram").agg(F.min("id").alias("region"), F.max("id").alias("last")).where("region < last"), "meeting-grams")
-    regions = written(
-        possible_rows(filed, meeting.select("gram"), "gram").join(meeting, "gram").select("region", "id", "n_shingles").distinct(), "regions"
-    )
+    met = possible_rows(filed, meeting.select("gram"), "gram").join(meeting, "gram").select("region", "id", "n_shingles").distinct()
+    # Linked sets differ little in size, so they fall into the same class of sizes or into neighbouring ones.
+    size_class = F.floor(F.log("n_shingles") / (1e-9 - math.log(percent / 100))) if percent < 100 else F.col("n_shingles")
+    met = written(met.withColumn("size_class", size_class), "met")
+    near = F.explode(F.array(*[F.col("size_class") + step for step in (-1, 0, 1)])).alias("size_class")
+    partners = met.groupBy("region", "size_class").count().select("region", near, "count").groupBy("region", "size_class").agg(F.sum("count").alias("n"))
+    regions = written(met.join(partners.where("n > 1"), ["region", "size_class"]).select("region", "id", "n_shingles"), "regions")
     # A large region is cut into blocks, and each pair of blocks is one task's work.
     blocks = regions.groupBy("region").agg(F.ceil(F.sum("n_shingles") / BLOCK_GRAMS).cast("int").alias("blocks"))
     mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
