@@ -16,16 +16,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from shipshape.llm.words import mixed, rows_of, runs
-from shipshape.llm.work import text_blocks, written
+from shipshape.llm.words import mixed, rows_of, runs, span_hashes
+from shipshape.llm.work import text_blocks, text_bytes, written
 
 #: Longest phrase in words; suffixes are sorted to this depth only.
 DEPTH = 4
@@ -53,8 +53,7 @@ class Shard:
 
     def hashes(self) -> np.ndarray:
         """A hash for each id, which is the same in all shards."""
-        pairs = zip(self.langs.to_pylist(), self.words.to_pylist(), strict=True)
-        return np.array([0, *(word_hash(lang, word) for lang, word in pairs)], np.uint64)
+        return np.append(np.zeros(1, np.uint64), word_hashes(self.langs, self.words))
 
     def table(self, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         """Phrases, one a row of ids, with their counts."""
@@ -66,8 +65,10 @@ class Shard:
         )
 
 
-def word_hash(lang: str, word: str) -> int:
-    return xxh64_intdigest(f"{lang}\t{word}")
+def word_hashes(langs: pa.Array, words: pa.Array) -> np.ndarray:
+    """A hash of each word of a language."""
+    lang, word = (span_hashes(data, at[:-1], at[1:]) for data, at in map(text_bytes, (langs, words)))
+    return mixed(lang * np.uint64(0x9E3779B97F4A7C15) + word)
 
 
 def gram_hashes(columns: list[np.ndarray]) -> np.ndarray:
@@ -150,10 +151,17 @@ class WordIndex:
     """FM-index that extends phrases on either side."""
 
     def __init__(self, sequence: np.ndarray):
-        self.size = int(sequence.max()) + 1
-        self.forward, self.backward = Direction(sequence), Direction(sequence[::-1])
+        self.sequence, self.size = sequence, int(sequence.max()) + 1
         self.occurrences = np.bincount(sequence, minlength=self.size)
 
+    @cached_property
+    def forward(self) -> Direction:
+        return Direction(self.sequence)
+
+    @cached_property
+    def backward(self) -> Direction:
+        return Direction(self.sequence[::-1])
+
     def words(self) -> Phrases:
         ids = np.flatnonzero(self.occurrences[1:]) + 1
         first = (np.cumsum(self.occurrences) - self.occurrences)[ids]
@@ -186,10 +194,10 @@ def _bitmap(grams: DataFrame) -> np.ndarray:
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(batch["lang"].to_pylist(), batch["phrase"].to_pylist(), strict=True)
-            hashes = np.array([[word_hash(lang, word) for word in phrase.split(" ")] for lang, phrase in rows], np.uint64)
-            if len(hashes):
-                bit = gram_hashes(list(hashes.T)) % np.uint64(64 * FILTER_LONGS)
+            if len(batch):
+                words = pc.split_pattern(batch["phrase"], " ")
+                hashes = word_hashes(batch["lang"].take(pc.list_parent_indices(words)), words.flatten())
+                bit = gram_hashes(list(hashes.reshape(len(batch), -1).T)) % np.uint64(64 * FILTER_LONGS)
                 yield pa.RecordBatch.from_arrays([pa.array((bit >> np.uint64(6)).astype(np.int64)), pa.array((bit & np.uint64(63)).astype(np.int32))], names=["place", "bit"])
 
     longs = grams.select("lang", "phrase").mapInArrow(places, "place long, bit int")
