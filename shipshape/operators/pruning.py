@@ -146,7 +146,8 @@ def fit_pruned_tree(
     return prune(fit_tree(df, features, label, **limits), ccp_alpha)
 
 
-def _ancestor_leaf(pruned: TreeModel, leaf: str) -> str:
+def leaf_above(pruned: TreeModel, leaf: str) -> str:
+    """The leaf of a pruned tree that holds a leaf of the tree before."""
     for i in range(len(leaf) + 1):
         p = leaf[:i]
         if pruned.is_leaf(p):
@@ -183,7 +184,7 @@ def alpha_sweep(
             correct += max(pm.nodes[leaf].counts)
         rows.append((step, float(a), pm.node_count(), correct / model.n_train))
         for leaf in full_leaves:
-            mapping.append((step, leaf, pm.prediction(_ancestor_leaf(pm, leaf))))
+            mapping.append((step, leaf, pm.prediction(leaf_above(pm, leaf))))
     if test is None:
         from pyspark.sql import SparkSession
 

@@ -64,8 +64,6 @@ RANGE_ACCURACY = 20_000
 # and up to this many node paths are filtered with a literal set.
 LITERAL_SPLITS = 64
 LITERAL_NODES = 10_000
-# Most label values a classification tree accepts.
-MAX_CLASSES = 1000
 # Per-round tables with at most this many rows are broadcast.
 BROADCAST_NODES = 1_000_000
 
@@ -210,14 +208,13 @@ class TreeModel:
 # fitting
 
 
-def _weighted_rows(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """One row per distinct (features, label) with its multiplicity w."""
+def _weighted_rows(df: DataFrame, features: Sequence[str], label: str, node: Column, weight: Column) -> DataFrame:
+    """One row per distinct (features, label) of each tree with its multiplicity w."""
     cols = [nan_to_null(col(f).cast("double")).alias(f"f{i}") for i, f in enumerate(features)]
     return (
-        df.select(*cols, col(label).cast("bigint").alias("y"))
-        .groupBy(*[f"f{i}" for i in range(len(features))], "y")
-        .agg(F.count(F.lit(1)).alias("w"))
-        .select(F.lit("").alias("node"), "*")
+        df.select(node.alias("node"), *cols, col(label).cast("bigint").alias("y"), weight.alias("w"))
+        .groupBy("node", *[f"f{i}" for i in range(len(features))], "y")
+        .agg(F.sum("w").alias("w"))
     )
 
 
@@ -236,56 +233,97 @@ def fit_tree(
     values (and the count columns of the node table); by default they are the
     distinct labels.
     """
-    features = list(features)
     if max_leaf_nodes is not None and max_leaf_nodes < 2:
         raise ValueError("max_leaf_nodes must be at least 2")
+    rows = _weighted_rows(df, features, label, F.lit(""), F.lit(1))
+    models = _fit(rows, list(features), 0, max_depth, min_samples_leaf, max_leaf_nodes, classes)
+    if not models:
+        raise ValueError("no training rows")
+    return models[""]
+
+
+def fit_trees(
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    tree_col: str,
+    weight: str | None = None,
+    max_depth: int | None = None,
+    min_samples_leaf: int = 1,
+    classes: Sequence[int] | None = None,
+) -> dict[int, TreeModel]:
+    """Fit one tree for each value of ``tree_col``, a number from 0 to 99, all in the same rounds.
+
+    Each equals the tree that ``fit_tree`` grows from its rows alone; a row
+    stands for ``weight`` equal ones. Values without rows have no tree.
+    """
+    name = F.lpad(col(tree_col).cast("string"), 2, "0")
+    rows = _weighted_rows(df, features, label, name, col(weight) if weight else F.lit(1))
+    models = _fit(rows, list(features), 2, max_depth, min_samples_leaf, None, classes)
+    return {int(name): model for name, model in models.items()}
+
+
+def _fit(
+    rows: DataFrame,
+    features: list[str],
+    stem: int,
+    max_depth: int | None,
+    min_samples_leaf: int,
+    max_leaf_nodes: int | None,
+    classes: Sequence[int] | None,
+) -> dict[str, TreeModel]:
+    """Grow the trees whose roots the weighted ``rows`` name in ``node``, by ``stem`` characters each."""
     if min_samples_leaf < 1:
         raise ValueError("min_samples_leaf must be at least 1")
-    spark = df.sparkSession
-    rows = checkpoint_or_persist(_weighted_rows(df, features, label))
+    spark = rows.sparkSession
+    rows = checkpoint_or_persist(rows)
     k = len(features)
-    # One grouped aggregate per label value gives the checks, the classes and
-    # the root's class counts; at most MAX_CLASSES + 1 rows reach the driver.
+    # One grouped aggregate per tree and label value gives the checks, the
+    # classes and the roots' class counts: as many rows as the roots have counts.
     per_label = (
-        rows.groupBy("y")
+        rows.groupBy("node", "y")
         .agg(
             F.count_if(F.greatest(F.lit(False), *[F.col(f"f{i}").isNull() for i in range(k)])).alias("bad"),
             F.sum("w").alias("n"),
             F.count(F.lit(1)).alias("distinct_rows"),
         )
-        .limit(MAX_CLASSES + 1)
         .collect()
     )
-    if len(per_label) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} label values: not a classification label")
     if any(r["bad"] for r in per_label) or any(r["y"] is None for r in per_label):
         raise ValueError("training rows hold a missing feature or label value")
-    n_train = sum(int(r["n"]) for r in per_label)
-    if n_train == 0:
-        raise ValueError("no training rows")
-    labels = sorted(r["y"] for r in per_label)
+    labels = sorted({r["y"] for r in per_label})
     classes = sorted(classes) if classes is not None else labels
     unknown = set(labels) - set(classes)
     if unknown:
         raise ValueError(f"labels outside the classes: {sorted(unknown)}")
-    class_ix = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(i))])
+    place = {c: i for i, c in enumerate(classes)}
+    class_ix = F.create_map(*[x for c, i in place.items() for x in (F.lit(c), F.lit(i))]) if place else F.create_map()
     rows = rows.withColumn("yk", F.element_at(class_ix, F.col("y")))
-    counts = [0] * len(classes)
-    for r in per_label:
-        counts[classes.index(r["y"])] = int(r["n"])
-    nodes = {"": Node("", tuple(counts), rows=sum(int(r["distinct_rows"]) for r in per_label))}
-    grower = _Grower(spark, rows, k, len(classes), max_depth, min_samples_leaf, max_leaf_nodes, nodes)
+    nodes: dict[str, Node] = {}
+    for name in sorted({r["node"] for r in per_label}):
+        counts, mine = [0] * len(classes), [r for r in per_label if r["node"] == name]
+        for r in mine:
+            counts[place[r["y"]]] = int(r["n"])
+        nodes[name] = Node(name, tuple(counts), rows=sum(int(r["distinct_rows"]) for r in mine))
+    roots = dict(nodes)
+    if not roots:
+        return {}
+    grower = _Grower(spark, rows, k, len(classes), None if max_depth is None else max_depth + stem, min_samples_leaf, max_leaf_nodes, nodes, stem)
     grower.grow()
     grower.release()
-    # Children searched ahead for a node that best-first never split are not
-    # part of the tree.
-    nodes = {p: n for p, n in nodes.items() if all(nodes[p[:i]].expanded for i in range(len(p)))}
     params = {"max_depth": max_depth, "min_samples_leaf": min_samples_leaf, "max_leaf_nodes": max_leaf_nodes}
-    return TreeModel(features, list(classes), nodes, n_train, params)
+    grown: dict[str, dict[str, Node]] = {name: {} for name in roots}
+    for path, node in nodes.items():
+        # Children searched ahead for a node that best-first never split are not
+        # part of the tree.
+        if all(nodes[path[:i]].expanded for i in range(stem, len(path))):
+            node.path = path[stem:]
+            grown[path[:stem]][node.path] = node
+    return {name: TreeModel(features, list(classes), grown[name], root.n, params) for name, root in roots.items()}
 
 
 class _Grower:
-    def __init__(self, spark, rows, k, n_classes, max_depth, msl, max_leaves, nodes):
+    def __init__(self, spark, rows, k, n_classes, max_depth, msl, max_leaves, nodes, stem):
         self.spark = spark
         self.rows = rows
         self.k = k
@@ -294,6 +332,7 @@ class _Grower:
         self.msl = msl
         self.max_leaves = max_leaves
         self.nodes = nodes
+        self.stem = stem  # characters of a path that name its tree
         self.rounds = 0
         self.garbage: list[DataFrame] = []
         self.finished: list[str] = []  # nodes grown to their end, whose rows may go
@@ -310,10 +349,12 @@ class _Grower:
         return (-node.gain_times_n(), node.depth, node.path)
 
     def grow(self) -> None:
-        root = self.nodes[""]
-        if self.splittable(root):
-            self.search([root])
-        root.searched = True
+        roots = list(self.nodes.values())
+        live = [root for root in roots if self.splittable(root)]
+        if live:
+            self.search(live)
+        for root in roots:
+            root.searched = True
         n_leaves = 1
         while True:
             open_nodes = sorted((n for n in self.nodes.values() if self._is_open(n)), key=self.order_key)
@@ -367,7 +408,7 @@ class _Grower:
     def _reachable(self, n: Node) -> bool:
         # A node belongs to the tree when every proper ancestor is expanded.
         p = n.path
-        return all(self.nodes[p[:i]].expanded for i in range(len(p)))
+        return all(self.nodes[p[:i]].expanded for i in range(self.stem, len(p)))
 
     def children(self, node: Node) -> list[Node]:
         s = node.split

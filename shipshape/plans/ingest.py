@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,7 +82,14 @@ def manifest_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(*[F.col(name).alias(h) for h, (name, _) in zip(MANIFEST_HEADER, MANIFEST_FIELDS)])
 
 
-def load_lines(lines: DataFrame, out_dir: str) -> DataFrame:
+def parse_agent_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(records, quarantine) of uploads in the agents' own forms; the outcome may be missing."""
+    return csv.parse_by_header(lines, MANIFEST_HEADER, MANIFEST_FIELDS, optional=("Survived",))
+
+
+def load_lines(
+    lines: DataFrame, out_dir: str, parse: Callable[[DataFrame], tuple[DataFrame, DataFrame]] = parse_manifest_lines
+) -> DataFrame:
     """Load uploads into the tables below ``out_dir`` and report per file.
 
     Every load writes one partition of ``records`` (good records),
@@ -92,7 +100,7 @@ def load_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     spark = lines.sparkSession
     load = f"load={time.time_ns():020d}-{uuid.uuid4().hex}"
     counts = []
-    for table, part, count in zip(("records", "quarantine"), parse_manifest_lines(lines), ("n_loaded", "n_quarantined"), strict=True):
+    for table, part, count in zip(("records", "quarantine"), parse(lines), ("n_loaded", "n_quarantined"), strict=True):
         part.write.parquet(f"{out_dir}/{table}/{load}")
         written = spark.read.schema(part.schema).parquet(f"{out_dir}/{table}/{load}")
         counts.append(written.groupBy("file_name").agg(F.count(F.lit(1)).alias(count)))
@@ -120,3 +128,14 @@ def load_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None
     quarantine below ``out_dir`` (a fresh shared folder by default)."""
     out_dir = out_dir or new_work_path(spark, "manifest_load")
     return load_lines(read_table(spark, data_dir, "manifest_lines"), out_dir)
+
+
+def load_agent_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load every upload of ``agent_lines`` by its own header and return the typed records.
+
+    Records and quarantined lines are kept below ``out_dir`` (a fresh shared
+    folder by default); loading a file again replaces its earlier rows.
+    """
+    out_dir = out_dir or new_work_path(spark, "agent_uploads")
+    load_lines(read_table(spark, data_dir, "agent_lines"), out_dir, parse_agent_lines)
+    return loaded_table(spark, out_dir, "records")

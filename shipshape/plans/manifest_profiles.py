@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shipshape.operators import profile, rows
+from shipshape.operators.value_totals import compare_tables
 from shipshape.sources.tables import read_table
 
 # Rows of the manifest are put in passenger order by these columns.
@@ -96,6 +97,11 @@ def holdout_describe_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.describe_all(read_table(spark, data_dir, "manifest_holdout"))
 
 
+def compare_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each holdout column resembles the labelled manifest's, before a trained tree is applied to it."""
+    return compare_tables(manifest(spark, data_dir), read_table(spark, data_dir, "manifest_holdout"))
+
+
 def top_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten voyages holding the most manifest records.
 

@@ -182,6 +182,75 @@ def parse_with_headers(
     return records, quarantine
 
 
+def header_map(
+    headers: DataFrame, names: Sequence[str], optional: Sequence[str], file_col: str = "file_name", line_col: str = "line"
+) -> DataFrame:
+    """Where each file's header line holds the fields ``names``.
+
+    Returns ``__file``, ``__size`` (fields of the header), ``__places`` (position
+    of each name, from 1; 0 for an optional one that is missing) and
+    ``__file_problem``, which is NULL if every name stands there once.
+    """
+    found = F.transform(split_fields(col(line_col)), unquote)
+    times = [F.size(F.filter(F.col("__names"), lambda f: f == F.lit(n))) for n in names]
+    wrong = [F.when((t > 1) | ((t == 0) & F.lit(n not in optional)), F.lit(n)) for n, t in zip(names, times, strict=True)]
+    wrong = F.concat_ws(", ", *wrong)
+    return headers.select(col(file_col).alias("__file"), found.alias("__names")).select(
+        "__file",
+        F.size("__names").alias("__size"),
+        F.array(*[F.array_position("__names", F.lit(n)).cast("int") for n in names]).alias("__places"),
+        F.when(wrong != "", F.concat(F.lit("header lacks or repeats "), wrong)).alias("__file_problem"),
+    )
+
+
+def parse_by_header(
+    lines: DataFrame,
+    header: Sequence[str],
+    fields: Sequence[tuple[str, str]],
+    optional: Sequence[str] = (),
+    file_col: str = "file_name",
+    line_no_col: str = "line_no",
+    line_col: str = "line",
+) -> tuple[DataFrame, DataFrame]:
+    """Split raw CSV lines of files with different headers into typed records and quarantined lines.
+
+    Line 1 of each file names its fields, in any order. A file is accepted if
+    it names every field of ``header`` once; those in ``optional`` may be
+    missing and are then NULL. Other fields are ignored. All lines of other
+    files are quarantined, and so is a line with an odd number of double
+    quotes, with another number of fields than its header, or with a value
+    that its type can't hold. ``fields`` gives the output name and type of each
+    field of ``header``.
+    """
+    f_name, f_no, f_line = col(file_col), col(line_no_col), col(line_col)
+    from shipshape.sources.tables import checkpoint_or_persist
+
+    files = checkpoint_or_persist(header_map(lines.where(f_no == 1), header, optional, file_col, line_col))
+    if files.count() <= BROADCAST_FILES:
+        files = F.broadcast(files)
+    split = lines.join(files, f_name == F.col("__file"), "left").withColumn("__parts", split_fields(f_line))
+    parts, places = F.col("__parts"), F.col("__places")
+    texts = [null_tokens(unquote(F.get(parts, places[i] - 1))) for i in range(len(header))]
+    split = split.select("*", *[t.alias(f"__text{i}") for i, t in enumerate(texts)])
+    split = split.select("*", *[convert(F.col(f"__text{i}"), kind).alias(f"__value{i}") for i, (_, kind) in enumerate(fields)])
+    held = [F.when(F.col(f"__text{i}").isNotNull() & F.col(f"__value{i}").isNull(), F.lit(name)) for i, name in enumerate(header)]
+    misfit = F.concat_ws(", ", *held)
+    problem = (
+        F.when(F.col("__file").isNull(), F.lit("file has no header line"))
+        .when(F.col("__file_problem").isNotNull(), F.col("__file_problem"))
+        .when(f_no == 1, F.lit(None))
+        .when(quote_count(f_line) % 2 == 1, F.lit("odd number of double quotes"))
+        .when(F.size(parts) != F.col("__size"), F.concat(F.lit("expected "), F.col("__size"), F.lit(" fields, found "), F.size(parts)))
+        .when(misfit != "", F.concat(F.lit("unfit value for "), misfit))
+    )
+    split = split.withColumn("__problem", problem)
+    where = [f_name.alias(file_col), f_no.alias(line_no_col)]
+    records = split.where(F.col("__problem").isNull() & (f_no > 1))
+    records = records.select(*where, *[F.col(f"__value{i}").alias(name) for i, (name, _) in enumerate(fields)])
+    quarantine = split.where(F.col("__problem").isNotNull()).select(*where, f_line.alias(line_col), F.col("__problem").alias("reason"))
+    return records, quarantine
+
+
 def infer_types(df: DataFrame) -> list[tuple[str, str]]:
     """(column, type) for text columns by the rule of this module, in one
     aggregation."""
