@@ -33,7 +33,7 @@ BLOCK_GRAMS = 400_000
 SMALL_CELL = 8
 PIVOTS = 8
 #: Counters that order n-grams from rare to common; n-grams may share one.
-COUNTERS = 1 << 18
+COUNTERS = 1 << 20
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
