@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipshape.functions import col
+from shipshape.sources.tables import checkpoint_or_persist
 
 _UNIT = float(2**53)
 
@@ -57,7 +58,7 @@ def sample_rows(
     With ``row_id`` (columns that identify each physical row, such as a file
     name and row index) every row gets a hashed key and the n smallest keys
     win: one scan and a per-partition top-n. Without it, identical rows are
-    grouped with their multiplicity m, and each group draws the smallest
+    counted by their hashes, and each group of m draws the smallest
     min(n, m) of m uniform keys as order statistics, so a repeated row is as
     likely as any other to be drawn once, twice or more. Asking for more rows
     than the table holds is an error.
@@ -71,9 +72,11 @@ def sample_rows(
         key = _uniform(seed, [col(c) for c in row_id])
         return df.withColumn("__key", key).orderBy("__key", *[col(c) for c in row_id]).limit(n).drop("__key")
 
-    names = df.columns
-    groups = df.groupBy(*[col(c) for c in names]).agg(F.count(F.lit(1)).alias("__m"))
-    content = [col(c) for c in names]
+    # Rows are drawn by two hashes of their content; only those drawn are fetched.
+    parts = [x for c in df.columns for x in (col(c).isNull(), col(c))]
+    hashed = df.withColumns({"__a": F.xxhash64(*parts), "__b": F.xxhash64(F.lit(1), *parts)})
+    content = [F.col("__a"), F.col("__b")]
+    groups = hashed.select(*content).groupBy(*content).agg(F.count(F.lit(1)).alias("__m"))
     k = F.least(F.col("__m"), F.lit(n))
 
     def step(acc: Column, j: Column) -> Column:
@@ -88,4 +91,6 @@ def sample_rows(
         *content,
         F.explode(F.aggregate(F.sequence(F.lit(1).cast("bigint"), k), init, step)["keys"]).alias("__key"),
     )
-    return keyed.orderBy("__key", *content).limit(n).drop("__key")
+    drawn = checkpoint_or_persist(keyed.orderBy("__key", *content).limit(n))
+    found = hashed.join(drawn.select(*content).distinct(), ["__a", "__b"], "left_semi").dropDuplicates(["__a", "__b"])
+    return found.join(drawn, ["__a", "__b"]).orderBy("__key", *content).drop("__a", "__b", "__key")
