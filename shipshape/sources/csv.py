@@ -231,8 +231,10 @@ def parse_by_header(
     split = lines.join(files, f_name == F.col("__file"), "left").withColumn("__parts", split_fields(f_line))
     parts, places = F.col("__parts"), F.col("__places")
     texts = [null_tokens(unquote(F.get(parts, places[i] - 1))) for i in range(len(header))]
-    split = split.select("*", *[t.alias(f"__text{i}") for i, t in enumerate(texts)])
-    split = split.select("*", *[convert(F.col(f"__text{i}"), kind).alias(f"__value{i}") for i, (_, kind) in enumerate(fields)])
+    values = [convert(F.col(f"__text{i}"), kind) for i, (_, kind) in enumerate(fields)]
+    # Unfolding a list of one row keeps the filters below from repeating all of this work.
+    for name, cells in (("__text", texts), ("__value", values)):
+        split = split.select("*", F.inline(F.array(F.struct(*[c.alias(f"{name}{i}") for i, c in enumerate(cells)]))))
     held = [F.when(F.col(f"__text{i}").isNotNull() & F.col(f"__value{i}").isNull(), F.lit(name)) for i, name in enumerate(header)]
     misfit = F.concat_ws(", ", *held)
     problem = (
