@@ -5,7 +5,8 @@ distance 1 from each other, where no pivot can tell them apart. So documents
 are first brought together by their rarest n-grams: linked documents share so
 many n-grams that, in any order common to all documents, the first few of each
 have one in common. Documents that share one of these meet in a region around
-the smallest of them.
+the smallest of them. Small bitmaps then rule out most documents that have no
+similar one in their region, so that few texts have to be fetched.
 
 Within a region, pivots create Voronoi cells; the triangle inequality says which
 documents of other cells may lie within reach of a cell's own, and these are
@@ -20,15 +21,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipshape.llm.components import connected_components
+from shipshape.llm.sketches import maybe_similar, parity_sketches
 from shipshape.llm.words import mixed, rows_of, span_hashes, words
 from shipshape.llm.work import possible_rows, text_blocks, written
 
 #: N-grams of the documents of a region that one task holds, and half of those that it compares.
 BLOCK_GRAMS = 400_000
+#: The same for tasks that compare bitmaps; each document counts as this many n-grams more.
+BLOCK_SKETCHES, SKETCH_COST = 8_000_000, 1000
 #: Cells of up to so many documents are compared at once.
 SMALL_CELL = 8
 PIVOTS = 8
@@ -153,6 +157,17 @@ class Region:
                     self.label[np.isin(self.label, labels)] = labels[0]
 
 
+def in_block_pairs(regions: DataFrame, cost: Column, limit: int) -> DataFrame:
+    """Cut regions into blocks of about ``limit``; each pair of blocks (low, high) is one task's work."""
+    blocks = regions.groupBy("region").agg(F.ceil(F.sum(cost) / limit).cast("int").alias("blocks"))
+    return (
+        regions.join(blocks, "region")
+        .withColumn("mine", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("id", "n_shingles", "region", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"))
+    )
+
+
 def jaccard_components(
     docs: DataFrame, words_per_gram: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -189,12 +204,17 @@ def jaccard_components(
                 sums = (sums[:, at[1:]] - sums[:, at[:-1]]).view(np.int64)
                 keys, ends = rarest(grams, at, shared_counts.value, percent)
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64)))
+                bits, begins = parity_sketches(grams, at)
+                sketches = pa.Array.from_buffers(
+                    pa.binary(), end - first, [None, pa.py_buffer(begins.astype(np.int32)), pa.py_buffer(bits)]
+                )
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, end - first), pa.array(np.diff(at)), pa.array(sums[0]), pa.array(sums[1]), lists],
-                    names=["id", "n_shingles", "sum_a", "sum_b", "rarest"],
+                    [batch.column(0).slice(first, end - first), pa.array(np.diff(at)), pa.array(sums[0]), pa.array(sums[1]), lists, sketches],
+                    names=["id", "n_shingles", "sum_a", "sum_b", "rarest", "sketch"],
                 )
 
-    described = written(texts.mapInArrow(describe, "id long, n_shingles long, sum_a long, sum_b long, rarest array<long>"), "gram-sets")
+    columns = "id long, n_shingles long, sum_a long, sum_b long, rarest array<long>, sketch binary"
+    described = written(texts.mapInArrow(describe, columns), "gram-sets")
     # Documents with equal sets are one from here on.
     key = ["n_shingles", "sum_a", "sum_b"]
     whole = described.where("n_shingles > 0")
@@ -210,16 +230,17 @@ def jaccard_components(
     met = written(met.withColumn("size_class", size_class), "met")
     near = F.explode(F.array(*[F.col("size_class") + step for step in (-1, 0, 1)])).alias("size_class")
     partners = met.groupBy("region", "size_class").count().select("region", near, "count").groupBy("region", "size_class").agg(F.sum("count").alias("n"))
-    regions = written(met.join(partners.where("n > 1"), ["region", "size_class"]).select("region", "id", "n_shingles"), "regions")
-    # A large region is cut into blocks, and each pair of blocks is one task's work.
-    blocks = regions.groupBy("region").agg(F.ceil(F.sum("n_shingles") / BLOCK_GRAMS).cast("int").alias("blocks"))
-    mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    placed = (
-        regions.join(blocks, "region")
-        .withColumn("mine", mine)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("id", "region", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"))
-    )
+    close = written(met.join(partners.where("n > 1"), ["region", "size_class"]).select("region", "id", "n_shingles"), "close-in-size")
+
+    def rule_out(table: pa.Table) -> pa.Table:
+        kept = maybe_similar(table["n_shingles"].to_numpy(), table["sketch"].to_pylist(), percent)
+        return table.select(["region", "id", "n_shingles"]).filter(pa.array(kept))
+
+    sketches = possible_rows(described.select("id", "n_shingles", "sketch"), close.select("id"), "id")
+    sketched = in_block_pairs(close, F.col("n_shingles") + SKETCH_COST, BLOCK_SKETCHES).join(sketches, ["id", "n_shingles"])
+    similar = sketched.groupBy("region", "low", "high").applyInArrow(rule_out, "region long, id long, n_shingles long")
+    regions = written(similar.distinct(), "regions")
+    placed = in_block_pairs(regions, F.col("n_shingles"), BLOCK_GRAMS).drop("n_shingles")
 
     def join_region(table: pa.Table) -> pa.Table:
         ids, parts, at = table["id"].to_numpy(), [], [0]
