@@ -25,8 +25,12 @@ from pyspark.sql import functions as F
 from shipshape.llm.words import mixed
 
 SPACE = "▁"
-#: Words whose pieces are remembered, and neighbours whose fit is remembered, in one task.
+#: Neighbours whose fit is remembered in one task.
 REMEMBERED = 500_000
+#: Characters of the words whose pieces are remembered in one task; each word counts as some more.
+REMEMBERED_CHARS, WORD_COST = 12_000_000, 20
+#: Longer words are encoded anew in each batch: they rarely come again.
+LONGEST_REMEMBERED = 64
 #: Bits of the table that holds recently seen neighbours.
 RECENT_BITS = 20
 #: Characters of equal-length words that advance together.
@@ -109,6 +113,7 @@ class PieceEncoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.words: dict[str, tuple[int, ...]] = {}
+        self.held = 0  # characters of these words
         self.fits: dict[int, bool] = {}
         self.recent = np.full(1 << RECENT_BITS, -2, np.int64)  # twice the pair, plus 1 if it fits
 
@@ -122,9 +127,6 @@ class PieceEncoder:
             lead = " " if self.vocabulary.prefix_space and text else ""
             split.append([find(((lead if k == 0 else "") + part).replace(" ", SPACE)) for k, part in enumerate(parts)])
         new = {word for parts in split for part in parts for word in part if word not in self.words}
-        if len(self.words) + len(new) > REMEMBERED:
-            self.words.clear()
-            new = {word for parts in split for part in parts for word in part}
         self._learn(new)
         result = []
         for parts in split:
@@ -135,6 +137,14 @@ class PieceEncoder:
                 for word in part:
                     ids += self.words[word]
             result.append(ids)
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
+                del self.words[word]
+            else:
+                self.held += len(word) + WORD_COST
+        if self.held > REMEMBERED_CHARS:
+            self.words.clear()
+            self.held = 0
         return result
 
     def decode(self, ids: list[int]) -> str:

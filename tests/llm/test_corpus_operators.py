@@ -280,6 +280,19 @@ def test_pieces_equal_the_public_encoder_and_restore_the_text(vocabulary, texts)
     assert encoder.decode(encoder.encode([f"a {SPACE} b"])[0]) == f"a {SPACE} b"
 
 
+def test_encoder_remembers_a_bounded_number_of_characters(vocabulary, monkeypatch):
+    monkeypatch.setattr("shipshape.llm.pieces.REMEMBERED_CHARS", 20_000)
+    rng, encoder = random.Random(12), PieceEncoder(vocabulary)
+    fresh = PieceEncoder(vocabulary)
+    for _ in range(30):
+        # Made up for the test: texts without spaces, each one long word, and many short words.
+        batch = ["".join(rng.choices("日本語の文章はひとつ", k=rng.choice([5, 60, 3000]))) for _ in range(5)]
+        batch.append(" ".join(f"w{rng.randrange(10**9)}" for _ in range(100)))
+        fresh.words.clear()
+        assert encoder.encode(batch) == fresh.encode(batch)
+        assert sum(map(len, encoder.words)) <= 20_000 and max(map(len, encoder.words), default=0) <= 64
+
+
 def test_every_document_is_encoded(docs, texts, vocabulary):
     rows = encode_pieces(docs, vocabulary).collect()
     assert len(rows) == len(texts) and all(r["restored"] and r["n_tokens"] == len(r["ids"]) for r in rows)
