@@ -5,8 +5,8 @@ buffer, which does not survive a column with billions of distinct values.
 Here the same three steps serve every size:
 
 1. A quantile sketch of each group brackets every wanted rank.
-2. One pass counts the values inside each bracket, value by value, and folds
-   everything below and above it into one count each.
+2. One pass counts the values inside the brackets, value by value, and folds
+   all others into one count for each gap between brackets. No row is copied.
 3. These counts are spread over value ranges; running totals of the ranges
    name the range that holds a rank, and only that one is walked.
 
@@ -42,7 +42,7 @@ def group_quantiles(values: DataFrame, qs: Sequence[float], accuracy: int = SKET
         brackets = _brackets(values, qs, margin, accuracy)
         if todo is not None:
             brackets = brackets.join(todo, ["g", "qi"], "left_semi")
-        ranked = checkpoint_or_persist(_values_at_ranks(values, checkpoint_or_persist(brackets)))
+        ranked = checkpoint_or_persist(_values_at_ranks(values, checkpoint_or_persist(brackets), len(qs)))
         hits = ranked.where("v_lo IS NOT NULL AND v_hi IS NOT NULL")
         found = hits if found is None else found.unionByName(hits)
         # A sketch keeps its promise, so this is a second look at nothing; a
@@ -77,15 +77,35 @@ def _brackets(values: DataFrame, qs: Sequence[float], margin: float, accuracy: i
     return sketched.select("g", F.inline(F.array(*[bracket(i, q) for i, q in enumerate(qs)])))
 
 
-def _values_at_ranks(values: DataFrame, brackets: DataFrame) -> DataFrame:
+def _count_by_zone(values: DataFrame, brackets: DataFrame, n_brackets: int, small: bool) -> DataFrame:
+    """(g, sides, value, c, least, most): how often each value inside a bracket occurs.
+
+    ``sides`` says for each bracket whether the values lie below (-1), inside (0)
+    or above it (1). Values outside all brackets share one row for each ``sides``.
+    """
+    edges = [F.max(F.when(F.col("qi") == i, F.col(edge))).alias(f"{edge}{i}") for i in range(n_brackets) for edge in ("lo", "hi")]
+    wide, x = brackets.groupBy("g").agg(*edges), F.col("x")
+    sides = [
+        F.when(x < F.col(f"lo{i}"), -1).when(x > F.col(f"hi{i}"), 1).when(F.col(f"lo{i}").isNotNull(), 0)
+        for i in range(n_brackets)
+    ]
+    return (
+        values.join(F.broadcast(wide) if small else wide, "g")
+        .withColumn("sides", F.array(*sides))
+        .groupBy("g", "sides", F.when(F.array_contains("sides", 0), x).alias("value"))
+        .agg(F.count("*").alias("c"), F.min("x").alias("least"), F.max("x").alias("most"))
+    )
+
+
+def _values_at_ranks(values: DataFrame, brackets: DataFrame, n_brackets: int) -> DataFrame:
     """``brackets`` with the values v_lo and v_hi at their ranks; NULL for a rank too far outside."""
     small = brackets.count() <= BROADCAST_BRACKETS
-    x = F.col("x")
     counted = (
-        values.join(F.broadcast(brackets) if small else brackets, "g")
-        .withColumn("side", F.when(x < F.col("lo"), -1).when(x > F.col("hi"), 1).otherwise(0))
-        .groupBy("g", "qi", "side", F.when(F.col("side") == 0, x).alias("inside"))
-        .agg(F.count("*").alias("c"), F.min("x").alias("least"), F.max("x").alias("most"))
+        _count_by_zone(values, brackets, n_brackets, small)
+        .select("g", F.posexplode("sides").alias("qi", "side"), "value", "c", "least", "most")
+        .where("side IS NOT NULL")
+        .groupBy("g", "qi", "side", F.when(F.col("side") == 0, F.col("value")).alias("inside"))
+        .agg(F.sum("c").alias("c"), F.min("least").alias("least"), F.max("most").alias("most"))
     )
     order = ["g", "qi", "side", "inside"]
     ranged = checkpoint_or_persist(counted.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))

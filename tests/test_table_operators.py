@@ -235,6 +235,17 @@ def test_a_flag_column_takes_no_more_passes_than_a_unique_one(spark, monkeypatch
     assert len(passes) == 2
 
 
+def test_values_outside_the_brackets_create_no_rows(spark):
+    from shipshape.operators import quantiles
+
+    values = spark.range(20_000).selectExpr("id % 2 AS g", "CAST(id AS double) AS x")
+    brackets = quantiles._brackets(values, (0.25, 0.5, 0.75), 0.001, 10_000)
+    counts = quantiles._count_by_zone(values, brackets, 3, True).collect()
+    assert sum(r["c"] for r in counts) == 20_000  # each value counts once
+    outside = [r for r in counts if r["value"] is None]
+    assert len(outside) == 2 * 4 and len(counts) < 200
+
+
 def test_read_csv_with_schema_and_row_ids(spark, tmp_path):
     folder = tmp_path / "many"
     folder.mkdir()
