@@ -199,14 +199,23 @@ def learn_languages(
     snippet_chars: int = 300,
     seed: int = 7,
 ) -> LanguageModel:
-    """Fit on at most ``per_language`` snippets of each language, taken at random places of random texts."""
+    """Fit on at most ``per_language`` snippets of each language, taken at random places of random texts.
+
+    The texts with the smallest hashes of their ids are taken. Counting the
+    languages first tells how small these are, so that few others are ranked.
+    """
     draw = F.xxhash64(F.lit(seed), F.col(id_col))
     place = 1 + F.pmod(draw, F.greatest(F.length(text_col) - snippet_chars, F.lit(1)))
-    snippets = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
+    usable = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
+    # One row a language, as many as the model has columns of weights.
+    counts = usable.groupBy(F.col(lang_col).alias("lang")).agg(F.count("*").alias("texts"), F.min(draw).alias("smallest"))
+    share = F.least(F.lit(1.0), F.lit(4.0 * per_language + 100) / F.col("texts"))
+    snippets = usable.select(
         F.substring(F.col(text_col), place.cast("int"), F.lit(snippet_chars)).alias("snippet"), F.col(lang_col).alias("lang"), draw.alias("draw")
     )
+    near_start = snippets.join(F.broadcast(counts), "lang").where((F.col("draw") <= -(2.0**63) + 2.0**64 * share) | (F.col("draw") == F.col("smallest")))
     order = Window.partitionBy("lang").orderBy("draw", "snippet")
-    chosen = snippets.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).orderBy("lang", "n")
+    chosen = near_start.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).orderBy("lang", "n")
     rows = chosen.select("snippet", "lang").toArrow().to_pylist()
     return fit_language_model([(r["snippet"], r["lang"]) for r in rows])
 

@@ -19,7 +19,7 @@ from shipshape.llm.components import connected_components
 from shipshape.llm.conversations import format_chats
 from shipshape.llm.jaccard_join import jaccard_components
 from shipshape.llm.language import fit_language_model, forward_backward, label_languages, learn_languages
-from shipshape.llm.licenses import NOTICES, NoticeScanner, find_licenses
+from shipshape.llm.licenses import NOTICES, NoticeScanner, find_licenses, word_spans
 from shipshape.llm.mixing import mix_sources, word_count
 from shipshape.llm.pieces import SPACE, PieceEncoder, Vocabulary, encode_pieces
 from shipshape.llm.quality import fit_quality, score_quality
@@ -369,12 +369,60 @@ def test_license_notices_need_the_exact_wording(spark):
         ("Released under the MIT License", "MIT"),
         ("The code, made by hand, is released under the MIT License, as always", "MIT"),
         ("\n".join(f"// {line}" for line in textwrap.wrap(NOTICES[3][1], 40)), "MIT"),
+        ("// SPDX-License-Identifier: MIT OR Apache-2.0", "MIT OR Apache-2.0"),
+        ("SPDX-License-Identifier: (MIT OR Apache-2.0) AND BSD-3-Clause", "(MIT OR Apache-2.0) AND BSD-3-Clause"),
+        ("SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0", "GPL-2.0 WITH Classpath-exception-2.0"),
+        ("SPDX-License-Identifier: BSD-2-Clause", "BSD-2-Clause"),
+        ("SPDX-License-Identifier: MPL-2.0", "MPL-2.0"),
+        ("License: MIT", "MIT"),
+        ('"license": "MIT-0",', "MIT-0"),
+        ("Licensed under MIT.", "MIT"),
+        ("Licensed under MIT/Apache-2.0", "MIT OR Apache-2.0"),
+        ("Licensed under the Apache License 2.0.", "Apache-2.0"),
+        ("Distributed under the Apache License, Version 2.0.", "Apache-2.0"),
+        ("Released under the GNU GPLv3.", "GPL-3.0"),
+        ("licensed under the terms of the\n# GNU Lesser General Public License v2.1 or later.", "LGPL-2.1"),
+        ("licensed under version 3 of the GNU General Public License", "GPL-3.0"),
+        ("Released under the 3-clause BSD license", "BSD-3-Clause"),
     ],
 )
 def test_license_notices_in_comments_and_sentences(text, license):
     assert [found[2] for found in NoticeScanner(NOTICES, 0.1).find(text)] == [license]
 
 
+@pytest.mark.parametrize("text", ["License: mittens", "Licensed under the GPL 9.", "available under a bridge", "Licensed under ", "license: ("])
+def test_other_words_after_licensed_under_name_no_license(text):
+    assert not list(NoticeScanner(NOTICES, 0.1).find(text))
+
+
+def test_cue_words_lead_to_every_notice_that_a_search_from_every_word_finds():
+    rng, scanner = random.Random(3), NoticeScanner(NOTICES, 0.1)
+    for license, notice in NOTICES:
+        words = notice.split()
+        if len(words) > 30:  # a changed word, as in edited notices, but none that names the license
+            words[rng.choice([k for k in range(1, 20) if words[k].islower()])] = "thing"
+        text = f"{prose(rng, 12)}. {' '.join(words)} {prose(rng, 12)}"
+        everywhere = {found[:3] for a, _ in word_spans(text) if (found := scanner.best(text, a))}
+        assert {found[2] for found in scanner.find(text)} == {license} == {name for _, _, name in everywhere}
+
+
+def test_clauses_tell_the_bsd_licenses_apart():
+    """The numbered lists are laid out as in source files."""
+    for name, notice in NOTICES:
+        if name.startswith("BSD") and len(notice) > 99:
+            first, *clauses = notice.replace("met: ", "met:|").replace("disclaimer. ", "disclaimer.|").replace("distribution. ", "distribution.|").split("|")
+            text = "\n".join([f" * {first}", *(f" * {n}. {clause}" for n, clause in enumerate(clauses, 1))])
+            assert [found[2] for found in NoticeScanner(NOTICES, 0.1).find(text)] == [name]
+
+
+def test_license_search_takes_odd_tables(spark, docs, nothing):
+    assert find_licenses(nothing).count() == find_licenses(docs).count() == 0
+    long = "word " * 200_000 + "License: MIT"
+    rows = [(1, long, "x"), (1, "License: MIT", "x"), (1, "License: MIT", "x"), (None, "License: ISC", "x")]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string, license string")).collect()
+    assert sorted((r["doc_id"] or 0, r["start"], r["license"]) for r in found) == [(0, 0, "ISC"), (1, 0, "MIT"), (1, 0, "MIT"), (1, 1_000_000, "MIT")]
+
+
 @pytest.mark.parametrize(
     ("kind", "version", "license"),
     [
