@@ -16,20 +16,18 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Checkpoints, job outputs and stream state go below it, so that they
-    survive the loss of any executor. The setting is read from the session;
-    only when it is unset does a folder below the session's warehouse
-    directory (the cluster's shared table storage) take its place, and it is
-    then registered as the checkpoint folder too.
+    survive the loss of any executor. The setting is read from the session.
+    Where it is unset, a local session uses a folder below its warehouse
+    directory, which is then registered as the checkpoint folder too; a
+    cluster's machines may not share that directory, so there it is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set: name a shared folder for checkpoints and job output"
-            )
-        root = f"{warehouse.rstrip('/')}/shipshape-work"
-        spark.sparkContext.setCheckpointDir(root)
+        if not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set: name a folder that all machines share, for checkpoints and job output")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/shipshape-work"
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
