@@ -12,6 +12,8 @@ from frames import duckdb_result
 from shipshape.operators import rows as row_ops
 from shipshape.plans import ingest, training
 from shipshape.plans import manifest_profiles as mp
+from shipshape.streaming.ingest import stream_load_manifest_lines
+from shipshape.streaming.scoring import stream_outcome_accuracy
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -157,3 +159,34 @@ def test_sample_does_not_depend_on_the_files(spark, data_dir, tmp_path):
         table.repartition(parts).write.parquet(f"{tmp_path}/{parts}/manifest.parquet")
         draws.append(sorted(map(str, mp.manifest_sample(spark, f"{tmp_path}/{parts}").collect())))
     assert draws[0] == draws[1] and len(draws[0]) == 5
+
+
+def test_streams_end_like_the_batch_jobs(spark, data_dir, tmp_path):
+    batch = training.holdout_accuracy(spark, data_dir).first().asDict()
+    stream = stream_outcome_accuracy(spark, data_dir).first().asDict()
+    shared = batch.keys() & stream.keys()
+    assert "accuracy" in shared and {k: batch[k] for k in shared} == {k: stream[k] for k in shared}
+    ingest.load_manifest(spark, data_dir, str(tmp_path))
+    loaded = ingest.loaded_table(spark, str(tmp_path), "records")
+    streamed = stream_load_manifest_lines(spark, data_dir).select(loaded.columns)
+    assert loaded.count() == streamed.count() > 0
+    assert loaded.exceptAll(streamed).isEmpty()
+
+
+def test_pruned_trees_are_parts_of_the_full_one(spark, data_dir):
+    full = training.fit_full_tree(spark, data_dir)
+    assert sorted(map(str, training.fit_pruned_tree(spark, data_dir, 0.0).collect())) == sorted(map(str, full.collect()))
+    study = training.pruning_study(spark, data_dir).orderBy("step").collect()
+    for r in (study[0], study[-1]):
+        assert training.fit_pruned_tree(spark, data_dir, r["ccp_alpha"]).count() == r["node_count"] <= full.count()
+    assert [r["node_count"] for r in study] == sorted((r["node_count"] for r in study), reverse=True)
+
+
+def test_importance_is_shared_out_whole(spark, data_dir):
+    shares = training.limited_tree_importance(spark, data_dir).collect()
+    assert math.isclose(sum(r["importance"] for r in shares), 1.0)
+
+
+def test_csv_reader_keeps_the_lines_that_the_loader_keeps(spark, data_dir):
+    read = ingest.read_manifest_csv(spark, data_dir)
+    assert read.count() == ingest.load_manifest(spark, data_dir).groupBy().sum("n_loaded").first()[0]

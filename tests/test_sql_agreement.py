@@ -9,6 +9,7 @@ from frames import assert_same, duckdb_result
 from shipshape.plans import manifest_profiles as mp
 from shipshape.plans import manifest_rates as mr
 from shipshape.plans import training as tr
+from shipshape.streaming import aggregates as streams
 
 CASES = [
     (mp.manifest_missing_values, mp.MISSING_VALUES_SQL, False),
@@ -45,6 +46,8 @@ CASES = [
     (tr.sex_levels, tr.SEX_LEVELS_SQL, True),
     (tr.holdout_codes, tr.HOLDOUT_CODES_SQL, False),
     (tr.encode_features, tr.ENCODE_FEATURES_SQL, False),
+    (streams.stream_missing_values, mp.MISSING_VALUES_SQL, False),
+    (streams.stream_rate_by_group, mr.SURVIVAL_BY_SEX_CLASS_SQL, False),
 ]
 
 
