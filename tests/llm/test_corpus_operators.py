@@ -3,6 +3,7 @@
 All texts are made up for the tests.
 """
 
+import gc
 import hashlib
 import os
 import random
@@ -11,6 +12,7 @@ import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shipshape.llm import exact_copies as copies
@@ -293,6 +295,16 @@ def test_encoder_remembers_a_bounded_number_of_characters(vocabulary, monkeypatc
         assert sum(map(len, encoder.words)) <= 20_000 and max(map(len, encoder.words), default=0) <= 64
 
 
+def test_later_jobs_get_the_encoders_memory_back(spark, docs, vocabulary):
+    def encoders(batches):
+        gc.collect()
+        held = sum(isinstance(x, PieceEncoder) for x in gc.get_objects())
+        yield from (pa.RecordBatch.from_pydict({"n": [held] * len(batch)}) for batch in batches)
+
+    encode_pieces(docs.repartition(8), vocabulary).write.format("noop").mode("overwrite").save()
+    assert spark.range(0, 8, 1, 8).mapInArrow(encoders, "n long").agg({"n": "max"}).first()[0] == 0
+
+
 def test_every_document_is_encoded(docs, texts, vocabulary):
     rows = encode_pieces(docs, vocabulary).collect()
     assert len(rows) == len(texts) and all(r["restored"] and r["n_tokens"] == len(r["ids"]) for r in rows)
