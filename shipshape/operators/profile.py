@@ -2,14 +2,16 @@
 
 Every whole-table profile is one aggregation over all columns at once, never
 one job per column, and is reshaped into a long table keyed by
-``column_name``. Missing means NULL, and also NaN in a floating column; an
-empty string is a value.
+``column_name``. Only exact distinct counts aggregate each column by itself,
+within one job, to bound a task's memory. Missing means NULL, and also NaN in
+a floating column; an empty string is a value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,22 +86,35 @@ def missing_values(df: DataFrame) -> DataFrame:
     return agg.select(_long(rows)).orderBy("position").drop("position")
 
 
-def distinct_counts(df: DataFrame) -> DataFrame:
-    """column_name and n_unique, the exact number of distinct present values."""
+def _counts_by_column(df: DataFrame) -> DataFrame:
+    """position, column_name, dtype, missing_count and n_unique of every column.
+
+    Each column is aggregated by itself, and a columnar source reads no other
+    for it. Exact distinct counts of several columns at once would copy every
+    row for every column, and a task would hold all their values together.
+    """
     _check_flat(df)
-    fields = df.schema.fields
-    agg = df.agg(
-        *[F.count_distinct(nan_to_null(col(f.name), f.dataType)).alias(f"d{i}") for i, f in enumerate(fields)]
+    return reduce(
+        DataFrame.unionAll,
+        [
+            df.agg(
+                F.count_if(is_missing(col(f.name), f.dataType)).alias("missing_count"),
+                F.count_distinct(nan_to_null(col(f.name), f.dataType)).alias("n_unique"),
+            ).select(
+                F.lit(i).alias("position"),
+                F.lit(f.name).alias("column_name"),
+                F.lit(f.dataType.simpleString()).alias("dtype"),
+                "missing_count",
+                "n_unique",
+            )
+            for i, f in enumerate(df.schema.fields)
+        ],
     )
-    rows = [
-        F.struct(
-            F.lit(i).alias("position"),
-            F.lit(f.name).alias("column_name"),
-            F.col(f"d{i}").alias("n_unique"),
-        )
-        for i, f in enumerate(fields)
-    ]
-    return agg.select(_long(rows)).orderBy("position").drop("position")
+
+
+def distinct_counts(df: DataFrame) -> DataFrame:
+    """column_name and n_unique, the exact number of distinct present values."""
+    return _counts_by_column(df).orderBy("position").select("column_name", "n_unique")
 
 
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -137,29 +152,7 @@ def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def incomplete_columns(df: DataFrame) -> DataFrame:
     """dtype, missing_count and n_unique of the columns with a missing value."""
-    _check_flat(df)
-    fields = df.schema.fields
-    aggs = []
-    for i, f in enumerate(fields):
-        aggs.append(F.count_if(is_missing(col(f.name), f.dataType)).alias(f"m{i}"))
-        aggs.append(F.count_distinct(nan_to_null(col(f.name), f.dataType)).alias(f"d{i}"))
-    agg = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(i).alias("position"),
-            F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("dtype"),
-            F.col(f"m{i}").alias("missing_count"),
-            F.col(f"d{i}").alias("n_unique"),
-        )
-        for i, f in enumerate(fields)
-    ]
-    return (
-        agg.select(_long(rows))
-        .where(F.col("missing_count") > 0)
-        .orderBy("position")
-        .drop("position")
-    )
+    return _counts_by_column(df).where("missing_count > 0").orderBy("position").drop("position")
 
 
 def _numeric_fields(df: DataFrame, cols: Sequence[str] | None) -> list[T.StructField]:

@@ -68,6 +68,11 @@ def test_distinct_counts_in_column_order(edge):
     assert got == [10, 2, 3, 2, 7, 4, 1, 9, 2, 3]
 
 
+@pytest.mark.parametrize("counts", [profile.distinct_counts, profile.incomplete_columns])
+def test_distinct_counts_copy_no_row_for_each_column(edge, counts):
+    assert "Expand" not in counts(edge)._jdf.queryExecution().toString()
+
+
 def test_distinct_values_in_first_seen_order(edge):
     got = [r["value"] for r in profile.distinct_values(edge, "embarked", ["row_id"]).collect()]
     assert got == ["S", "C", "Q", None]
