@@ -8,7 +8,9 @@ import hashlib
 import os
 import random
 import re
+import sys
 import textwrap
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -24,7 +26,7 @@ from shipshape.llm.language import fit_language_model, forward_backward, label_l
 from shipshape.llm.licenses import NOTICES, NoticeScanner, find_licenses, word_spans
 from shipshape.llm.mixing import mix_sources, word_count
 from shipshape.llm.pieces import SPACE, PieceEncoder, Vocabulary, encode_pieces
-from shipshape.llm.quality import fit_quality, score_quality
+from shipshape.llm.quality import _feature_rows, fit_quality, score_quality
 from shipshape.llm.repeats import remove_repeats, suffix_array
 from shipshape.llm.top_k import top_k
 from shipshape.llm.work import possible_rows, without_ids
@@ -295,6 +297,27 @@ def test_encoder_remembers_a_bounded_number_of_characters(vocabulary, monkeypatc
         assert sum(map(len, encoder.words)) <= 20_000 and max(map(len, encoder.words), default=0) <= 64
 
 
+def test_encoder_holds_few_megabytes_of_words(vocabulary):
+    encoder, most = PieceEncoder(vocabulary), 0
+    for start in range(0, 120_000, 20_000):
+        encoder.encode([" ".join(f"w{i}" for i in range(start, start + 20_000))])
+        most = max(most, sum(map(sys.getsizeof, (encoder.words, *encoder.words, *encoder.words.values()))))
+    assert most < 15 << 20
+
+
+def test_features_of_many_texts_take_little_memory_at_once():
+    text = prose(random.Random(21), 400)
+    batch = pa.RecordBatch.from_arrays([pa.array([True] * 1500), pa.array([text] * 1500)], names=["trusted", "text"])
+    tracemalloc.start()
+    try:
+        rows = sum(len(part) for part in _feature_rows(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 1500
+    assert peak < 40 << 20
+
+
 def test_later_jobs_get_the_encoders_memory_back(spark, docs, vocabulary):
     def encoders(batches):
         gc.collect()
