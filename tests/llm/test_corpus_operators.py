@@ -28,7 +28,7 @@ from shipshape.llm.mixing import mix_sources, word_count
 from shipshape.llm.pieces import SPACE, PieceEncoder, Vocabulary, encode_pieces
 from shipshape.llm.quality import _feature_rows, fit_quality, score_quality
 from shipshape.llm.repeats import remove_repeats, suffix_array
-from shipshape.llm.top_k import top_k
+from shipshape.llm.top_k import DEPTHS, SortedLists, top_k
 from shipshape.llm.work import possible_rows, without_ids
 
 DOC = "doc_id long, text string, source string, id string, size string"
@@ -150,6 +150,33 @@ def test_top_k_equals_brute_force(spark):
     assert top_k(df.limit(0), df.limit(0)).count() == 0
 
 
+def best_by_sorting(matrix, queries, k):
+    """Rows of the form (query, vector, score); ids are places in the matrix."""
+    scores = matrix[:queries] @ matrix.T
+    found = []
+    for q, row in enumerate(scores.tolist()):
+        found += [(q, i, -s) for s, i in sorted((-s, i) for i, s in enumerate(row) if i != q)[:k]]
+    return found
+
+
+def test_queries_of_a_block_read_its_lists_together():
+    matrix = np.random.default_rng(4).integers(-500, 500, (4000, 16))
+    lists, reads = SortedLists(np.arange(4000), matrix), []
+    bounds = lists._bounds
+    lists._bounds = lambda *args: reads.append(len(args[0])) or bounds(*args)
+    got = lists.top(np.arange(1000), matrix[:1000], 10)
+    assert sorted(zip(*(column.tolist() for column in got), strict=True)) == sorted(best_by_sorting(matrix, 1000, 10))
+    assert len(reads) <= 12
+
+
+def test_lists_are_read_no_deeper_than_needed():
+    matrix = (np.random.default_rng(5).normal(0, 1, (4000, 4)) * [100_000, 100, 1, 1]).astype(np.int64)
+    lists = SortedLists(np.arange(4000), matrix)
+    got = lists.top(np.arange(300), matrix[:300], 10)
+    assert sorted(zip(*(column.tolist() for column in got), strict=True)) == sorted(best_by_sorting(matrix, 300, 10))
+    assert np.mean(np.array(lists.depths) < len(DEPTHS) - 1) > 0.9
+
+
 def jaccard_by_hand(texts: list[str | None], n: int, percent: int) -> list[tuple[int, int, int]]:
     sets = []
     for text in texts:
