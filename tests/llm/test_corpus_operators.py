@@ -311,6 +311,23 @@ def test_pieces_equal_the_public_encoder_and_restore_the_text(vocabulary, texts)
     assert encoder.decode(encoder.encode([f"a {SPACE} b"])[0]) == f"a {SPACE} b"
 
 
+def test_neighbours_fit_if_merging_their_joined_text_gives_them(vocabulary):
+    rng, ids = np.random.default_rng(15), np.array(list(vocabulary.ids.values()))
+    left, right = rng.choice(ids, (2, 5000))
+    merged = [list(vocabulary.merges(vocabulary.pieces[a] + vocabulary.pieces[b]))[-1][1] for a, b in zip(left, right, strict=True)]
+    want = [parts == [vocabulary.pieces[a], vocabulary.pieces[b]] for parts, a, b in zip(merged, left, right, strict=True)]
+    assert vocabulary.fitting(left, right).tolist() == want and 0 < sum(want) < len(want)
+
+
+def test_words_of_all_lengths_advance_together(vocabulary, monkeypatch):
+    calls, viterbi = [], PieceEncoder._viterbi
+    monkeypatch.setattr(PieceEncoder, "_viterbi", lambda *args: calls.append(args) or viterbi(*args))
+    text = " ".join("wordsofmanylengths"[:n] for n in range(1, 19))
+    encoder = PieceEncoder(vocabulary)
+    assert encoder.decode(encoder.encode([text])[0]) == text
+    assert len(calls) == 1
+
+
 def test_encoder_remembers_a_bounded_number_of_characters(vocabulary, monkeypatch):
     monkeypatch.setattr("shipshape.llm.pieces.REMEMBERED_CHARS", 20_000)
     rng, encoder = random.Random(12), PieceEncoder(vocabulary)
